@@ -1,0 +1,59 @@
+WITH
+params AS (SELECT max(snapshot_date) AS as_of FROM job_export),
+latest AS (SELECT * FROM job_export WHERE snapshot_date = (SELECT as_of FROM params)),
+clean AS (
+    SELECT
+        job_number,
+        division,
+        CAST(NULLIF(date_received, 'null') AS TIMESTAMP) AS date_received,
+        CAST(NULLIF(date_contacted, 'null') AS TIMESTAMP) AS date_contacted,
+        CAST(NULLIF(date_inspected, 'null') AS TIMESTAMP) AS date_inspected,
+        CAST(NULLIF(date_estimate_sent, 'null') AS TIMESTAMP) AS date_estimate_sent,
+        CAST(NULLIF(date_started, 'null') AS TIMESTAMP) AS date_started,
+        CAST(NULLIF(date_closed, 'null') AS TIMESTAMP) AS date_closed,
+        CAST(NULLIF(replace(replace(total_invoiced, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_invoiced,
+        CAST(NULLIF(replace(replace(total_job_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_job_cost,
+        CAST(NULLIF(replace(replace(working_gp, '$', ''), ',', ''), 'null') AS DOUBLE) AS working_gp_pct,
+        NULLIF(estimator_name, 'null') AS estimator,
+        CAST(NULLIF(replace(replace(total_estimates, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_estimates,
+        loss_category,
+        CAST(NULLIF(date_estimate_approved, 'null') AS TIMESTAMP) AS date_estimate_approved,
+        CAST(NULLIF(date_invoiced, 'null') AS TIMESTAMP) AS date_invoiced,
+        CAST(NULLIF(date_of_cos, 'null') AS TIMESTAMP) AS date_of_cos,
+        CAST(NULLIF(date_of_loss, 'null') AS TIMESTAMP) AS date_of_loss,
+        CAST(NULLIF(date_of_majority_completion, 'null') AS TIMESTAMP) AS date_of_majority_completion,
+        CAST(NULLIF(date_of_work_authorization, 'null') AS TIMESTAMP) AS date_of_work_authorization,
+        foreman,
+        insurance_carrier,
+        job_name,
+        loss_address,
+        loss_city AS city,
+        loss_state AS state_province,
+        type_of_loss,
+        loss_zip AS zip_postal_code,
+        marketing_person,
+        referred_by_marketing_campaign,
+        referred_by_contact,
+        referred_by,
+        referred_by_company,
+        referred_by_contact_category,
+        referred_by_contact_type,
+        CAST(NULLIF(replace(replace(total_work_order_budget, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_work_order_budget,
+        CAST(NULLIF(replace(replace(subtrade_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS subtrade_cost,
+        CAST(NULLIF(replace(replace(materials_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS materials_cost,
+        CAST(NULLIF(replace(replace(other_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS other_cost,
+        CAST(NULLIF(replace(replace(referral_fee_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS referral_fee_cost,
+        CAST(NULLIF(replace(replace(total_collected, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_collected,
+        CAST(NULLIF(lien_rights_expiration, 'null') AS TIMESTAMP) AS lien_rights_expiration,
+        CAST(NULLIF(replace(replace(labor_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS labor_cost,
+        class,
+        invoice_number,
+        CAST(NULLIF(updated_date, 'null') AS TIMESTAMP) AS updated_date,
+        job_status,
+        secondary_loss_type,
+        CAST(NULLIF(job_completion_percentage, 'null') AS DOUBLE) AS job_completion_percentage,
+        CAST(NULLIF(referral_fee_date_paid, 'null') AS TIMESTAMP) AS referral_fee_date_paid
+    FROM latest
+),
+retained AS (SELECT * FROM clean WHERE year(date_received) >= year((SELECT as_of FROM params)) - 5)
+SELECT job_number, invoice_number, date_received FROM retained

@@ -1,0 +1,91 @@
+WITH
+params AS (SELECT max(snapshot_date) AS as_of FROM job_export),
+latest AS (SELECT * FROM job_export WHERE snapshot_date = (SELECT as_of FROM params)),
+clean AS (
+    SELECT
+        job_number,
+        division,
+        CAST(NULLIF(date_received, 'null') AS TIMESTAMP) AS date_received,
+        CAST(NULLIF(date_contacted, 'null') AS TIMESTAMP) AS date_contacted,
+        CAST(NULLIF(date_inspected, 'null') AS TIMESTAMP) AS date_inspected,
+        CAST(NULLIF(date_estimate_sent, 'null') AS TIMESTAMP) AS date_estimate_sent,
+        CAST(NULLIF(date_started, 'null') AS TIMESTAMP) AS date_started,
+        CAST(NULLIF(date_closed, 'null') AS TIMESTAMP) AS date_closed,
+        CAST(NULLIF(replace(replace(total_invoiced, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_invoiced,
+        CAST(NULLIF(replace(replace(total_job_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_job_cost,
+        CAST(NULLIF(replace(replace(working_gp, '$', ''), ',', ''), 'null') AS DOUBLE) AS working_gp_pct,
+        NULLIF(estimator_name, 'null') AS estimator,
+        CAST(NULLIF(replace(replace(total_estimates, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_estimates,
+        loss_category,
+        CAST(NULLIF(date_estimate_approved, 'null') AS TIMESTAMP) AS date_estimate_approved,
+        CAST(NULLIF(date_invoiced, 'null') AS TIMESTAMP) AS date_invoiced,
+        CAST(NULLIF(date_of_cos, 'null') AS TIMESTAMP) AS date_of_cos,
+        CAST(NULLIF(date_of_loss, 'null') AS TIMESTAMP) AS date_of_loss,
+        CAST(NULLIF(date_of_majority_completion, 'null') AS TIMESTAMP) AS date_of_majority_completion,
+        CAST(NULLIF(date_of_work_authorization, 'null') AS TIMESTAMP) AS date_of_work_authorization,
+        foreman,
+        insurance_carrier,
+        job_name,
+        loss_address,
+        loss_city AS city,
+        loss_state AS state_province,
+        type_of_loss,
+        loss_zip AS zip_postal_code,
+        marketing_person,
+        referred_by_marketing_campaign,
+        referred_by_contact,
+        referred_by,
+        referred_by_company,
+        referred_by_contact_category,
+        referred_by_contact_type,
+        CAST(NULLIF(replace(replace(total_work_order_budget, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_work_order_budget,
+        CAST(NULLIF(replace(replace(subtrade_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS subtrade_cost,
+        CAST(NULLIF(replace(replace(materials_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS materials_cost,
+        CAST(NULLIF(replace(replace(other_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS other_cost,
+        CAST(NULLIF(replace(replace(referral_fee_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS referral_fee_cost,
+        CAST(NULLIF(replace(replace(total_collected, '$', ''), ',', ''), 'null') AS DOUBLE) AS total_collected,
+        CAST(NULLIF(lien_rights_expiration, 'null') AS TIMESTAMP) AS lien_rights_expiration,
+        CAST(NULLIF(replace(replace(labor_cost, '$', ''), ',', ''), 'null') AS DOUBLE) AS labor_cost,
+        class,
+        invoice_number,
+        CAST(NULLIF(updated_date, 'null') AS TIMESTAMP) AS updated_date,
+        job_status,
+        secondary_loss_type,
+        CAST(NULLIF(job_completion_percentage, 'null') AS DOUBLE) AS job_completion_percentage,
+        CAST(NULLIF(referral_fee_date_paid, 'null') AS TIMESTAMP) AS referral_fee_date_paid
+    FROM latest
+),
+retained AS (SELECT * FROM clean WHERE year(date_received) >= year((SELECT as_of FROM params)) - 5),
+report AS (
+    SELECT
+        job_number, division, date_received, date_contacted, date_inspected, date_estimate_sent,
+        date_started, date_closed, total_invoiced, total_job_cost, working_gp_pct, estimator,
+        secondary_loss_type, job_completion_percentage,
+        (date_diff('day', CAST(date_received AS DATE), CAST(date_contacted AS DATE)) * 24 + hour(date_contacted) - hour(date_received)) AS days_to_contact,
+        (date_diff('day', CAST(date_contacted AS DATE), CAST(date_inspected AS DATE)) * 24 + hour(date_inspected) - hour(date_contacted)) AS days_to_inspect,
+        (date_diff('day', CAST(date_inspected AS DATE), CAST(date_estimate_sent AS DATE)) * 24 + hour(date_estimate_sent) - hour(date_inspected)) AS days_to_send_estimate,
+        (date_diff('day', CAST(date_of_work_authorization AS DATE), CAST(date_started AS DATE)) * 24 + hour(date_started) - hour(date_of_work_authorization)) AS days_to_start,
+        (date_diff('day', CAST(date_invoiced AS DATE), CAST(date_closed AS DATE)) * 24 + hour(date_closed) - hour(date_invoiced)) AS days_to_close,
+        (date_diff('day', CAST(date_received AS DATE), CAST(coalesce(date_closed, date_invoiced, referral_fee_date_paid, date_of_majority_completion, date_started, date_of_work_authorization, date_estimate_sent, date_inspected, date_contacted) AS DATE)) * 24 + hour(coalesce(date_closed, date_invoiced, referral_fee_date_paid, date_of_majority_completion, date_started, date_of_work_authorization, date_estimate_sent, date_inspected, date_contacted)) - hour(date_received)) AS consecutive_days,
+        NOT (date_started IS NOT NULL) AND NOT (date_of_work_authorization IS NOT NULL) AND NOT (date_closed IS NOT NULL) AS is_pending,
+        (date_started IS NOT NULL) AND NOT (date_closed IS NOT NULL) AS is_inprogress,
+        (date_received IS NULL OR date_contacted IS NULL OR date_inspected IS NULL OR date_estimate_sent IS NULL) AND (date_started IS NOT NULL) AS is_incomplete,
+        date_received IS NOT NULL AND date_contacted IS NOT NULL AS lead_to_contact,
+        date_received IS NOT NULL AND date_inspected IS NOT NULL AS lead_to_inspect,
+        coalesce(CASE WHEN division = 'reconstruction' THEN job_completion_percentage = 55 ELSE starts_with(secondary_loss_type, 'bad') END, false) AS bad_lead,
+        date_of_work_authorization,
+        (date_started IS NOT NULL) OR (date_of_work_authorization IS NOT NULL) AS is_win,
+        (NOT (date_started IS NOT NULL) OR NOT (date_of_work_authorization IS NOT NULL)) AND (date_closed IS NOT NULL) AS is_loss,
+        'Report' AS source
+    FROM retained
+),
+jobs AS (
+    SELECT division, job_number, max(date_started) AS date_started, sum(total_invoiced) AS total_invoiced,
+        max(total_job_cost) AS total_job_cost, bool_or(bad_lead) AS bad_lead
+    FROM report WHERE is_win GROUP BY division, job_number
+)
+SELECT CAST(date_trunc('month', date_started) AS TIMESTAMP) AS month_date, division, bad_lead,
+    count(job_number) AS starts_in_month,
+    sum(total_invoiced) AS total_invoiced_in_month,
+    sum(total_invoiced - total_job_cost) AS gp_in_month
+FROM jobs WHERE date_started IS NOT NULL GROUP BY ALL
