@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnel_kpi.functions.parsing import (
     NULL_TOKEN,
@@ -224,7 +225,7 @@ def snapshot_milestone_changes(export: DataFrame) -> DataFrame:
     ).select(SNAPSHOT_COL, "milestone", "v.newly_set", "v.cleared", "v.changed")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_label(values: pd.Series) -> pd.Series:
     """Unicode NFC form, surrounding white space removed, lower case."""
     return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
