@@ -47,6 +47,7 @@ from funnel_kpi.schema import (
 )
 from funnel_kpi.sources import tables as S
 from funnel_kpi.sources.export import ingest_export, newest_snapshot_date, read_export
+from funnel_kpi.streaming import export_stream as ST
 
 
 # ---------------------------------------------------------------- inputs
@@ -951,3 +952,57 @@ def approx_phase_hours_quantiles(spark: SparkSession, data_dir: str, as_of: dt.d
         F.col("_q")[2].alias("p99_hours"),
     )
 
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _landing(data_dir: str) -> tuple[str, str]:
+    """Export files landing in ``data_dir``: every ``job_export*.parquet`` file or folder there."""
+    base = data_dir.rstrip("/")
+    return f"{base}/job_export*.parquet", base
+
+
+def stream_ingest_job_export(
+    spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Ingest export files as they land into the partitioned export table, exactly once.
+
+    Rerunning with the same ``checkpoint`` picks up only files not yet ingested.
+    """
+    run_dir = S.new_run_dir(spark, "stream-ingest")
+    target = target or f"{run_dir}/job_export"
+    checkpoint = checkpoint or f"{run_dir}/checkpoint"
+    source, base = _landing(data_dir)
+    ST.ingest_stream(ST.export_stream(spark, source, base), target, checkpoint)
+    return ST.read_ingested(spark, target)
+
+
+def stream_quarantine_export(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Validate arriving export rows: accepted rows to one table, the rest (with ``bad_columns``) to quarantine.
+
+    Returns the quarantined rows.
+    """
+    work_dir = work_dir or S.new_run_dir(spark, "stream-quarantine")
+    source, base = _landing(data_dir)
+    accepted, quarantine = f"{work_dir}/accepted", f"{work_dir}/quarantine"
+    ST.quarantine_stream(ST.export_stream(spark, source, base), accepted, quarantine, f"{work_dir}/checkpoint")
+    return ST.read_batches(spark, quarantine, list(RAW_COLUMNS) + ["bad_columns"])
+
+
+def stream_monthly_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    branch: str = DEFAULT_BRANCH,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Keep the monthly funnel current from arriving export rows; the result equals the batch funnel."""
+    work_dir = work_dir or S.new_run_dir(spark, "stream-funnel")
+    source, base = _landing(data_dir)
+    state = f"{work_dir}/state"
+    ST.funnel_state_stream(ST.export_stream(spark, source, base), state, f"{work_dir}/checkpoint")
+    as_of = as_of or newest_snapshot_date(export_table(spark, data_dir))
+    return ST.funnel_from_state(spark, state, as_of, branch)
