@@ -80,15 +80,18 @@ def start_cohorts(jobs: DataFrame) -> DataFrame:
     )
 
 
-def exact_medians(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Exact interpolated median of each value column per group, NULLs ignored.
-
-    Returns one row per group having a non-NULL value, with ``med_<value>``
-    columns (NULL when that value has none in the group). Memory stays bounded
-    under a hot group: values are first counted per (group, value), spreading
-    the shuffle by value, then each group's distinct values are ranked with a
-    running count in a window, which sorts and spills instead of holding a hash
-    map of the whole group. The middle rank(s) are then picked per group.
+def group_statistics(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per group of ``keys``: exact interpolated median, mean and count of each value column.
+
+    Returns one row per group present in ``df`` with ``rows`` (all rows of the
+    group) and, for each value column ``v``, ``med_<v>``, ``avg_<v>`` and
+    ``n_<v>`` (non-NULL count); median and mean are NULL when ``n_<v>`` is 0.
+
+    Memory stays bounded under a hot group: values are first counted per
+    (group, value), which combines repeats map-side and spreads the shuffle by
+    value; each group's distinct values are then ranked with a running count in
+    a window, which sorts and spills rather than holding the group in a hash
+    map, and the middle rank(s) are picked. Means come from the same counts.
     """
     stacked = df.select(
         *keys,
@@ -100,35 +103,46 @@ def exact_medians(df: DataFrame, keys: list[str], values: list[str]) -> DataFram
                 ]
             )
         ),
-    ).where(F.col("_value").isNotNull())
+    )
     counts = stacked.groupBy(*keys, "_measure", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    present = F.when(F.col("_value").isNotNull(), F.col("_n"))
     group = Window.partitionBy(*keys, "_measure")
-    running = group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_cum", F.sum("_n").over(running)).withColumn(
-        "_total", F.sum("_n").over(group)
+    running = group.orderBy(F.col("_value").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counts.withColumn("_cum", F.sum(present).over(running)).withColumn(
+        "_total", F.sum(present).over(group)
     )
     low_rank = F.floor((F.col("_total") + 1) / 2)
     high_rank = F.floor(F.col("_total") / 2) + 1
+    valued = F.col("_value").isNotNull()
     per_measure = ranked.groupBy(*keys, "_measure").agg(
-        F.min(F.when(F.col("_cum") >= low_rank, F.col("_value"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= high_rank, F.col("_value"))).alias("_hi"),
+        F.sum("_n").alias("_rows"),
+        F.coalesce(F.sum(present), F.lit(0)).alias("_count"),
+        F.min(F.when(valued & (F.col("_cum") >= low_rank), F.col("_value"))).alias("_lo"),
+        F.min(F.when(valued & (F.col("_cum") >= high_rank), F.col("_value"))).alias("_hi"),
+        F.try_divide(F.sum(F.col("_value") * F.col("_n")), F.sum(present).cast("double")).alias("_avg"),
     )
     med = (F.col("_lo") + F.col("_hi")) / 2
+
+    def pick(v: str, c):
+        return F.max(F.when(F.col("_measure") == v, c))
+
     return per_measure.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_measure") == v, med)).alias(f"med_{v}") for v in values]
+        F.max("_rows").alias("rows"),
+        *[
+            agg
+            for v in values
+            for agg in (
+                pick(v, med).alias(f"med_{v}"),
+                pick(v, F.col("_avg")).alias(f"avg_{v}"),
+                pick(v, F.col("_count")).alias(f"n_{v}"),
+            )
+        ],
     )
 
 
 def median_and_mean(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """One row per group of ``keys``: ``med_<v>`` and ``avg_<v>`` for every value column.
-
-    Every group present in ``df`` gets a row; statistics of a value with no
-    non-NULL entry in the group are NULL.
-    """
-    means = df.groupBy(*keys).agg(*[F.avg(v).alias(f"avg_{v}") for v in values])
-    meds = exact_medians(df, keys, values)
-    cond = [means[k].eqNullSafe(meds[k]) for k in keys]
-    return means.join(meds, cond, "left").select(
-        *[means[k] for k in keys],
-        *[c for v in values for c in (meds[f"med_{v}"], means[f"avg_{v}"])],
-    )
+    """One row per group of ``keys``: ``med_<v>`` and ``avg_<v>`` for every value column."""
+    stats = group_statistics(df, keys, values)
+    return stats.select(*keys, *[c for v in values for c in (f"med_{v}", f"avg_{v}")])

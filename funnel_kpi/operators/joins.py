@@ -1,0 +1,24 @@
+"""Joining a small derived table back to wide rows without shuffling the wide side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows broadcast to every executor (a few tens of MB for narrow statistic rows).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def checked_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """``small`` materialized in the shared checkpoint folder, and whether it may be broadcast.
+
+    The table is written once (cutting its lineage, so it is not recomputed
+    for every join that uses it) and counted; it may be broadcast only when it
+    holds at most ``max_rows`` rows. Beyond that, joins fall back to shuffle joins.
+    """
+    stored = small.checkpoint(eager=True)
+    return stored, stored.count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, fits: bool) -> DataFrame:
+    return F.broadcast(df) if fits else df

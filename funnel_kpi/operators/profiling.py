@@ -127,12 +127,22 @@ def with_bad_columns(export: DataFrame) -> DataFrame:
     return export.select(*RAW_COLUMNS, names.alias("bad_columns"))
 
 
-def split_quarantine(export: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows with the 51 input columns, quarantined rows with ``bad_columns``)."""
-    marked = with_bad_columns(export)
-    good = marked.where(F.col("bad_columns") == "").select(*RAW_COLUMNS)
-    bad = marked.where(F.col("bad_columns") != "")
-    return good, bad
+# Partition column that separates accepted from quarantined rows in a split export table.
+ROW_STATUS = "row_status"
+
+
+def write_split(export: DataFrame, path: str) -> tuple[str, str]:
+    """Validate the export once and write accepted and quarantined rows in one pass.
+
+    Rows land in ``row_status=accepted`` and ``row_status=quarantined`` folders of
+    one table, so the checks run once per row and no row is read twice.
+    Returns the (accepted, quarantined) folders.
+    """
+    marked = with_bad_columns(export).withColumn(
+        ROW_STATUS, F.when(F.col("bad_columns") == "", F.lit("accepted")).otherwise(F.lit("quarantined"))
+    )
+    marked.write.mode("overwrite").partitionBy(ROW_STATUS).parquet(path)
+    return f"{path}/{ROW_STATUS}=accepted", f"{path}/{ROW_STATUS}=quarantined"
 
 
 def jobs_missing_from_latest(export: DataFrame) -> DataFrame:

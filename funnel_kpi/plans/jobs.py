@@ -21,13 +21,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnel_kpi.functions import dates as D
 from funnel_kpi.functions import flags as FL
 from funnel_kpi.operators import approx as A
 from funnel_kpi.operators import profiling as P
 from funnel_kpi.operators import quality as Q
-from funnel_kpi.operators.cohorts import distinct_job_counts, median_and_mean, rollup_jobs, start_cohorts
+from funnel_kpi.operators.cohorts import distinct_job_counts, group_statistics, rollup_jobs, start_cohorts
 from funnel_kpi.operators.forecast import rank_months, scenario_rates
 from funnel_kpi.operators.reshape import month_filler
 from funnel_kpi.operators.snapshots import exports_up_to, latest_snapshot, retain_years, trailing_months
@@ -43,6 +44,7 @@ from funnel_kpi.schema import (
     FORECAST_MONTH_SCHEMA,
     PROD_DATASET,
     RAW_COLUMNS,
+    RAW_SCHEMA,
     SNAPSHOT_COL,
 )
 from funnel_kpi.sources import tables as S
@@ -218,20 +220,26 @@ def validate_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_export_rows(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Write accepted export rows and quarantined rows (with ``bad_columns``) to two tables.
+    """Write accepted export rows and quarantined rows (with ``bad_columns``) as two tables.
 
-    Returns the quarantined rows as stored.
+    One pass validates and writes both; returns the quarantined rows as stored.
     """
     run = Run(spark, data_dir, warehouse=warehouse)
-    marked = P.with_bad_columns(run.export)
-    path = run.path("export_marked")
-    S.write_table(marked, path)
-    stored = spark.read.parquet(path)
-    S.write_table(
-        stored.where(F.col("bad_columns") == "").select(*RAW_COLUMNS), run.path("export_accepted")
-    )
-    S.write_table(stored.where(F.col("bad_columns") != ""), run.path("export_quarantine"))
-    return spark.read.parquet(run.path("export_quarantine")).select(*RAW_COLUMNS, "bad_columns")
+    _, quarantined = P.write_split(run.export, run.path("export_checked"))
+    return _read_folder(spark, quarantined, list(RAW_COLUMNS) + ["bad_columns"])
+
+
+def accepted_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted rows of a split export table, with the 51 export columns."""
+    return _read_folder(spark, folder, list(RAW_COLUMNS))
+
+
+def _read_folder(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Rows of one partition folder of a split table (empty when no row landed there)."""
+    if not S.folder_exists(spark, folder):
+        fields = RAW_SCHEMA.fields + [T.StructField("bad_columns", T.StringType(), True)]
+        return spark.createDataFrame([], T.StructType(fields)).select(*columns)
+    return spark.read.parquet(folder).select(*columns)
 
 
 # ---------------------------------------------------------------- export monitoring
@@ -392,23 +400,16 @@ def cohort_ticket_stats(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
 ) -> DataFrame:
     """Median and mean positive invoice per received-week and received-month cohort."""
-    run = Run(spark, data_dir, as_of, branch)
-    base = run.base()
-    parts = []
-    for period in ("week", "month"):
-        stats = M.cohort_ticket_stats(base, period)
-        parts.append(
-            stats.select(
-                "branch",
-                F.lit(period).alias("period"),
-                F.col(f"{period}_date_received").alias("period_start"),
-                F.col("med_total_invoiced_norm").alias("med_total_invoiced"),
-                F.col("avg_total_invoiced_norm").alias("avg_total_invoiced"),
-                F.col("med_win_total_invoiced_norm").alias("win_med_total_invoiced"),
-                F.col("avg_win_total_invoiced_norm").alias("win_avg_total_invoiced"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    stats = M.cohort_ticket_stats(Run(spark, data_dir, as_of, branch).base())
+    return stats.select(
+        "branch",
+        "period",
+        "period_start",
+        F.col("med_total_invoiced_norm").alias("med_total_invoiced"),
+        F.col("avg_total_invoiced_norm").alias("avg_total_invoiced"),
+        F.col("med_win_total_invoiced_norm").alias("win_med_total_invoiced"),
+        F.col("avg_win_total_invoiced_norm").alias("win_avg_total_invoiced"),
+    )
 
 
 def cohort_ticket_columns(
@@ -574,16 +575,13 @@ def start_month_cohorts(spark: SparkSession, data_dir: str, as_of: dt.date | Non
 def phase_duration_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Exact median and mean hours per received week, division and phase."""
     phases = M.phase_durations(Run(spark, data_dir, as_of).report())
-    keys = ["week_date", "division", "phase"]
-    stats = median_and_mean(phases, keys, ["days"])
-    sizes = phases.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.count("days").alias("measured")
-    )
-    cond = [sizes[k].eqNullSafe(stats[k]) for k in keys]
-    return sizes.join(stats, cond).select(
-        *[sizes[k] for k in keys],
+    stats = group_statistics(phases, ["week_date", "division", "phase"], ["days"])
+    return stats.select(
+        "week_date",
+        "division",
+        "phase",
         "rows",
-        "measured",
+        F.col("n_days").alias("measured"),
         F.col("med_days").alias("median_hours"),
         F.col("avg_days").alias("avg_hours"),
     )

@@ -33,10 +33,11 @@ from funnel_kpi.functions.parsing import (
 )
 from funnel_kpi.operators.cohorts import (
     distinct_job_counts,
-    median_and_mean,
+    group_statistics,
     rollup_jobs,
     start_cohorts,
 )
+from funnel_kpi.operators.joins import checked_small, maybe_broadcast
 from funnel_kpi.operators.forecast import forecast_current_month, rank_months, scenario_rates
 from funnel_kpi.operators.reshape import month_filler, phase_empty_indicator, unpivot_phases
 from funnel_kpi.operators.snapshots import latest_snapshot, retain_years, trailing_months
@@ -144,47 +145,60 @@ def job_base(clean: DataFrame, as_of: dt.date, branch: str = DEFAULT_BRANCH, yea
 
 TICKET_VALUES = ["win_total_invoiced_norm", "total_invoiced_norm"]
 
+# Cohort periods: name and the job_base column holding the period start.
+COHORT_PERIODS = (("week", "week_date_received"), ("month", "month_date_received"))
 
-def cohort_ticket_stats(base: DataFrame, period: str) -> DataFrame:
-    """Exact median and mean of positive invoice amounts per branch and received week or month."""
-    key = f"{period}_date_received"
-    return median_and_mean(base, ["branch", key], TICKET_VALUES)
+
+def cohort_ticket_stats(base: DataFrame) -> DataFrame:
+    """Exact median and mean of positive invoice amounts per branch and received week and month.
+
+    Both periods are computed in one pass: each row is counted once under its
+    week and once under its month. Columns: branch, period, period_start, rows,
+    and med_/avg_/n_ of each ticket value.
+    """
+    periods = F.array(
+        *[F.struct(F.lit(p).alias("period"), F.col(c).alias("period_start")) for p, c in COHORT_PERIODS]
+    )
+    stacked = base.select("branch", F.inline(periods), *TICKET_VALUES)
+    return group_statistics(stacked, ["branch", "period", "period_start"], TICKET_VALUES)
+
+
+# Stored names of the eight cohort columns, in table order: (period, statistic, value column).
+COHORT_COLUMNS = (
+    ("week_win_med_total_invoiced", "week", "med", "win_total_invoiced_norm"),
+    ("month_win_med_total_invoiced", "month", "med", "win_total_invoiced_norm"),
+    ("week_med_total_invoiced", "week", "med", "total_invoiced_norm"),
+    ("month_med_total_invoiced", "month", "med", "total_invoiced_norm"),
+    ("week_win_avg_total_invoiced", "week", "avg", "win_total_invoiced_norm"),
+    ("month_win_avg_total_invoiced", "month", "avg", "win_total_invoiced_norm"),
+    ("week_avg_total_invoiced", "week", "avg", "total_invoiced_norm"),
+    ("month_avg_total_invoiced", "month", "avg", "total_invoiced_norm"),
+)
 
 
 def attach_cohort_stats(base: DataFrame) -> DataFrame:
     """Add each row's week and month cohort medians and means (8 columns).
 
-    Statistics are computed once per cohort and joined back; the cohort tables
-    hold one row per week or month, so the join is broadcast at run time when
-    they are small, and never shuffles the wide job rows by week.
+    The statistics hold one row per cohort; they are materialized once and,
+    when their size allows, broadcast, so the wide job rows are never shuffled
+    by week or month (a busy week cannot pile its rows into one task).
     """
+    stats, fits = checked_small(cohort_ticket_stats(base))
     out = base
-    for period in ("week", "month"):
-        key = f"{period}_date_received"
-        stats = cohort_ticket_stats(base, period).select(
+    for period, key in COHORT_PERIODS:
+        side = stats.where(F.col("period") == period).select(
             F.col("branch").alias("_b"),
-            F.col(key).alias("_k"),
+            F.col("period_start").alias("_k"),
             *[
-                F.col(f"{s}_{v}").alias(f"{period}_{s}_{v}")
-                for v in TICKET_VALUES
-                for s in ("med", "avg")
+                F.col(f"{stat}_{value}").alias(name)
+                for name, p, stat, value in COHORT_COLUMNS
+                if p == period
             ],
         )
-        out = out.join(
-            stats, (out["branch"] == stats["_b"]) & out[key].eqNullSafe(stats["_k"]), "left"
-        ).drop("_b", "_k")
-    # Stored names of the eight cohort columns, in table order.
-    final_names = {
-        "week_med_win_total_invoiced_norm": "week_win_med_total_invoiced",
-        "month_med_win_total_invoiced_norm": "month_win_med_total_invoiced",
-        "week_med_total_invoiced_norm": "week_med_total_invoiced",
-        "month_med_total_invoiced_norm": "month_med_total_invoiced",
-        "week_avg_win_total_invoiced_norm": "week_win_avg_total_invoiced",
-        "month_avg_win_total_invoiced_norm": "month_win_avg_total_invoiced",
-        "week_avg_total_invoiced_norm": "week_avg_total_invoiced",
-        "month_avg_total_invoiced_norm": "month_avg_total_invoiced",
-    }
-    return out.select(*base.columns, *[F.col(c).alias(n) for c, n in final_names.items()])
+        side = maybe_broadcast(side, fits)
+        out = out.join(side, (out["branch"] == side["_b"]) & out[key].eqNullSafe(side["_k"]), "left")
+        out = out.drop("_b", "_k")
+    return out.select(*base.columns, *[name for name, *_ in COHORT_COLUMNS])
 
 
 def enriched_jobs(clean: DataFrame, as_of: dt.date, branch: str = DEFAULT_BRANCH) -> DataFrame:

@@ -59,6 +59,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -115,9 +122,9 @@ def upsert_table(
     """
     if partition_by not in keys:
         raise ValueError("the partition column must be part of the key")
-    new = new.select(*schema.fieldNames())
-    dup = new.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
+    # The new rows are computed once and kept in the shared folder for every step below.
+    new = new.select(*schema.fieldNames()).checkpoint(eager=True)
+    if new.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError("new rows repeat a key; an upsert needs unique new keys")
     if not table_exists(spark, path):
         write_table(new, path, partition_by)

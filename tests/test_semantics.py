@@ -226,7 +226,7 @@ def test_cohort_median_and_mean(spark):
         for i, (a, started) in enumerate(amounts)
     ]
     base = M.job_base(M.clean_jobs(export_rows(spark, rows)), AS_OF)
-    stats = M.cohort_ticket_stats(base, "month").first()
+    stats = M.cohort_ticket_stats(base).where(F.col("period") == "month").first()
     assert stats["med_total_invoiced_norm"] == 200.0
     assert stats["avg_total_invoiced_norm"] == 400.0
     assert stats["med_win_total_invoiced_norm"] == 150.0
