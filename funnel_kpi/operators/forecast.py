@@ -24,10 +24,14 @@ def win_rate(wins: str = "wins", jobs: str = "jobs") -> Column:
     return F.try_divide(F.col(wins).cast("double"), F.col(jobs).cast("double"))
 
 
-def rank_months(df: DataFrame, source: str = "source", month: str = "week_date") -> DataFrame:
+def _as_column(as_of: dt.date | Column) -> Column:
+    return as_of if isinstance(as_of, Column) else F.lit(as_of)
+
+
+def rank_months(df: DataFrame, keys: tuple[str, ...] = ("source",), month: str = "week_date") -> DataFrame:
     """Add ``win_pct``, ``best_month`` (rank by rate, NULL last, ties shared) and ``last_month``
-    (0 for the newest month, future ones included, 1 for the one before, ...)."""
-    by_source = Window.partitionBy(source)
+    (0 for the newest month, future ones included, 1 for the one before, ...), per group of ``keys``."""
+    by_source = Window.partitionBy(*keys)
     return (
         df.withColumn("win_pct", win_rate())
         .withColumn(
@@ -41,7 +45,7 @@ def rank_months(df: DataFrame, source: str = "source", month: str = "week_date")
     )
 
 
-def scenario_rates(ranked: DataFrame, source: str = "source", month: str = "week_date") -> DataFrame:
+def scenario_rates(ranked: DataFrame, keys: tuple[str, ...] = ("source",), month: str = "week_date") -> DataFrame:
     """Three rows per source: the picked months' count, mean win rate and mean ticket.
 
     ``Last Month`` picks last_month = 1; ``Best Month`` picks the latest month
@@ -51,7 +55,7 @@ def scenario_rates(ranked: DataFrame, source: str = "source", month: str = "week
     last = F.col("last_month") == 1
     best = F.col("best_month") == 1
     trailing = F.col("last_month").between(1, 3)
-    per_source = ranked.groupBy(source).agg(
+    per_source = ranked.groupBy(*keys).agg(
         F.count_if(last).alias("last_n"),
         F.avg(F.when(last, F.col("win_pct"))).alias("last_rate"),
         F.avg(F.when(last, F.col("avg_total_invoiced"))).alias("last_ticket"),
@@ -73,25 +77,33 @@ def scenario_rates(ranked: DataFrame, source: str = "source", month: str = "week
             for mode, p in ((LAST_MONTH, "last"), (BEST_MONTH, "best"), (TRAILING_3, "trail"))
         ]
     )
-    return per_source.select(source, F.inline(scenarios))
+    return per_source.select(*keys, F.inline(scenarios))
 
 
 def forecast_current_month(
-    ranked: DataFrame, rates: DataFrame, as_of: dt.date, source: str = "source", month: str = "week_date"
+    ranked: DataFrame,
+    rates: DataFrame,
+    as_of: dt.date | Column,
+    keys: tuple[str, ...] = ("source",),
+    month: str = "week_date",
 ) -> DataFrame:
-    """Each source's newest month (last_month = 0) under the three scenarios, with projections."""
+    """Each source's newest month (last_month = 0) under the three scenarios, with projections.
+
+    ``as_of`` is the run date, or a column holding it when several runs are computed together.
+    """
+    day = F.dayofmonth(_as_column(as_of)).cast("long")
     current = ranked.where(F.col("last_month") == 0).select(
         *[c for c in ranked.columns],
         F.col(month).alias("new_month"),
         days_in_month(month).alias("days_in_month"),
-        F.lit(as_of.day).cast("long").alias("days_to_date"),
-        (F.col("jobs") / F.lit(float(as_of.day))).alias("leads_per_day"),
+        day.alias("days_to_date"),
+        (F.col("jobs") / day.cast("double")).alias("leads_per_day"),
     )
-    joined = current.join(rates.drop("months_picked"), source, "inner")
+    joined = current.join(rates.drop("months_picked"), list(keys), "inner")
     per_day = F.col("leads_per_day") * F.col("previous_win_pct")
     in_month = per_day * F.col("days_in_month")
     return joined.select(
-        source,
+        *keys,
         month,
         "jobs",
         "wins",

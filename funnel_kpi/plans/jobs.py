@@ -31,7 +31,7 @@ from funnel_kpi.operators import quality as Q
 from funnel_kpi.operators.cohorts import distinct_job_counts, group_statistics, rollup_jobs, start_cohorts
 from funnel_kpi.operators.forecast import rank_months, scenario_rates
 from funnel_kpi.operators.reshape import month_filler
-from funnel_kpi.operators.snapshots import exports_up_to, latest_snapshot, retain_years, trailing_months
+from funnel_kpi.operators.snapshots import latest_snapshot, retain_years, trailing_months
 from funnel_kpi.plans import models as M
 from funnel_kpi.schema import (
     AMOUNT_COLUMNS,
@@ -719,11 +719,18 @@ def _replay(
 ) -> None:
     """Upsert each export date's forecast in date order, resuming after the last finished date.
 
-    Each step sees only the exports taken on or before its date. A finished
-    date is recorded in ``progress`` after its upsert; an interrupted step is
-    simply redone, which the idempotent upsert allows.
+    The forecasts of all export dates, each seeing only the exports taken on or
+    before its date, are computed together in one distributed pass and stored
+    once; the loop then applies one small upsert per date. A finished date is
+    recorded in ``progress`` after its upsert; an interrupted step is simply
+    redone, which the idempotent upsert allows.
     """
     spark = run.spark
+    stored = f"{progress}_forecasts"
+    if not S.table_exists(spark, stored):
+        funnels = M.monthly_funnel_by_run_date(run.export, run.branch)
+        S.write_table(M.run_rate_forecast_by_run_date(funnels), stored)
+    forecasts = spark.read.parquet(stored)
     done: set[dt.date] = set()
     if S.table_exists(spark, progress):
         done = {r[0] for r in spark.read.parquet(progress).collect()}
@@ -731,8 +738,7 @@ def _replay(
     for d in dates:
         if d in done:
             continue
-        visible = exports_up_to(run.export, d)
-        forecast = M.run_rate_forecast(M.monthly_funnel(visible, d, run.branch), d)
+        forecast = forecasts.where(F.col("as_of") == F.lit(d)).drop("as_of")
         S.upsert_table(spark, new_rows(forecast, d), path, schema, keys, partition_by)
         spark.createDataFrame([(d,)], "finished date").write.mode("append").parquet(progress)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.functions import dates as D
@@ -369,16 +369,18 @@ def job_detail(report: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- monthly funnel and forecast
 
 
-def funnel_rows(export: DataFrame) -> DataFrame:
+def funnel_rows(export: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     """Export rows reduced to what the monthly funnel needs: activity month, job, win, amount.
 
-    Reads five export columns; the received date is checked but not used.
+    Reads five export columns (and ``snapshot_date`` when asked); the received
+    date is checked but not used.
     """
     checked = require_parseable(export, ["date_received"])
     closed = parse_datetime("date_closed")
     started = parse_datetime("date_started")
     authorized = parse_datetime("date_of_work_authorization")
     return checked.select(
+        *([SNAPSHOT_COL] if keep_snapshot else []),
         D.month_start(F.coalesce(closed, started)).alias("week_date"),
         F.col("job_number"),
         (started.isNotNull() | authorized.isNotNull()).alias("is_win"),
@@ -423,6 +425,118 @@ def monthly_funnel(
     return counts.unionByName(month_filler(counts, as_of, guard))
 
 
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def monthly_funnel_by_run_date(export: DataFrame, source: str = DEFAULT_BRANCH) -> DataFrame:
+    """The monthly funnel as a run on each export date would compute it, for all dates at once.
+
+    A run on date d sees only the exports taken on or before d. Instead of
+    recomputing the funnel per date, one pass finds, per (month, job), the first
+    export holding the job and the first holding a won row, and per (month,
+    export) the revenue and positive-ticket increments. Running sums over export
+    dates then give every date's counts, exactly. Rows: ``as_of`` plus the funnel
+    columns, the run-month filler included (``sum`` guard).
+    """
+    rows = funnel_rows(export, keep_snapshot=True)
+    s = F.col(SNAPSHOT_COL)
+    won = F.col("is_win")
+    amt = F.col("total_invoiced")
+    month_keys = ["week_date", SNAPSHOT_COL]
+    firsts = (
+        rows.where(F.col("job_number").isNotNull())
+        .groupBy("week_date", "job_number")
+        .agg(F.min(s).alias("_first"), F.min(F.when(won, s)).alias("_first_won"))
+    )
+    new_jobs = firsts.groupBy("week_date", F.col("_first").alias(SNAPSHOT_COL)).agg(
+        F.count(F.lit(1)).alias("new_jobs")
+    )
+    new_wins = (
+        firsts.where(F.col("_first_won").isNotNull())
+        .groupBy("week_date", F.col("_first_won").alias(SNAPSHOT_COL))
+        .agg(F.count(F.lit(1)).alias("new_wins"))
+    )
+    contribution = F.when(won, amt).otherwise(F.lit(0.0))
+    positive = won & (amt > 0)
+    money = rows.groupBy(*month_keys).agg(
+        F.sum(contribution).alias("rev"),
+        F.count(contribution).alias("rev_n"),
+        F.sum(F.when(positive, amt)).alias("pos_sum"),
+        F.count_if(positive).alias("pos_n"),
+    )
+    inc = money
+    for part in (new_jobs, new_wins):
+        inc = inc.join(part, _null_safe_keys(inc, part, month_keys), "left").select(
+            *[inc[c] for c in inc.columns], *[part[c] for c in part.columns if c not in month_keys]
+        )
+    measures = ["new_jobs", "new_wins", "rev", "rev_n", "pos_sum", "pos_n"]
+    dates = export.select(F.col(SNAPSHOT_COL).alias("as_of")).distinct()
+    first_export = inc.groupBy("week_date").agg(F.min(SNAPSHOT_COL).alias("_since"))
+    # One grid row per month and every export date from the month's first export on.
+    grid = first_export.join(F.broadcast(dates), F.col("as_of") >= F.col("_since")).select(
+        "week_date", F.col("as_of").alias("_t"), F.lit(1).alias("_kind"), *[F.lit(None).alias(m) for m in measures]
+    )
+    events = inc.select(
+        "week_date", F.col(SNAPSHOT_COL).alias("_t"), F.lit(0).alias("_kind"), *measures
+    ).unionByName(grid)
+    upto = (
+        Window.partitionBy("week_date")
+        .orderBy("_t", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = events.select(
+        "week_date", "_t", "_kind", *[F.sum(m).over(upto).alias(m) for m in measures]
+    ).where(F.col("_kind") == 1)
+    counts = totals.select(
+        F.col("_t").alias("as_of"),
+        F.lit(source).alias("source"),
+        "week_date",
+        F.coalesce(F.col("new_jobs"), F.lit(0)).cast("long").alias("jobs"),
+        F.coalesce(F.col("new_wins"), F.lit(0)).cast("long").alias("wins"),
+        F.when(F.col("rev_n") > 0, F.col("rev")).alias("total_invoiced"),
+        F.try_divide(F.col("pos_sum"), F.col("pos_n").cast("double")).alias("avg_total_invoiced"),
+    )
+    return counts.unionByName(_fillers_by_run_date(counts))
+
+
+def _fillers_by_run_date(counts: DataFrame) -> DataFrame:
+    """Run-month filler rows for every run date (``sum`` guard), from the funnel of each date."""
+    wk = F.col("week_date")
+    run_month = F.trunc(F.col("as_of"), "month").cast("timestamp_ntz")
+    flags = counts.groupBy("as_of").agg(
+        F.max(wk).alias("_latest"),
+        (
+            F.count_if(wk.isNull())
+            + F.count_if(F.year(wk) + F.month(wk) == F.year("as_of") + F.month("as_of"))
+        ).alias("_blocks"),
+    )
+    candidates = counts.join(flags, "as_of").where((wk == F.col("_latest")) & (F.col("_blocks") == 0))
+    return candidates.select(
+        "as_of",
+        "source",
+        run_month.alias("week_date"),
+        F.lit(0).cast("long").alias("jobs"),
+        F.lit(0).cast("long").alias("wins"),
+        F.lit(0.0).alias("total_invoiced"),
+        F.lit(0.0).alias("avg_total_invoiced"),
+    ).distinct()
+
+
+def run_rate_forecast_by_run_date(funnels: DataFrame) -> DataFrame:
+    """Run-rate forecasts for every run date at once, from :func:`monthly_funnel_by_run_date`."""
+    keys = ("as_of", "source")
+    recent = funnels.where(
+        F.col("week_date") >= F.add_months(F.col("as_of"), -12).cast("timestamp_ntz")
+    )
+    ranked = rank_months(recent, keys)
+    return forecast_current_month(ranked, scenario_rates(ranked, keys), F.col("as_of"), keys)
+
+
 def run_rate_forecast(funnel: DataFrame, as_of: dt.date) -> DataFrame:
     """Each source's newest month of the last 12, projected under the three scenarios."""
     ranked = rank_months(trailing_months(funnel, as_of, 12))
