@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnel_kpi.functions.dates import first_of_month, ntz_literal
 
 # Phase rows of the phase-duration table: label, report column holding its hours,
 # and the milestone whose absence marks the phase as empty.
@@ -57,6 +56,56 @@ def phase_empty_indicator(phase: str = "phase") -> Column:
     return expr
 
 
+FUNNEL_VALUES = (
+    ("jobs", "long"),
+    ("wins", "long"),
+    ("total_invoiced", "double"),
+    ("avg_total_invoiced", "double"),
+)
+
+
+def _filler_flag(
+    funnel: DataFrame, as_of: dt.date, guard: str, source: str, month: str, by: tuple[str, ...]
+) -> Column:
+    """True on each row after which a zero row for the run month is due.
+
+    Candidates are the rows of the latest non-NULL month (one per source).
+
+    * ``guard="sum"``: every candidate qualifies only when no month is NULL and
+      year + month of the run month, as a sum, differs from that sum for every
+      month present (so 2023-07 hides 2024-06). This is how the published funnel
+      has always behaved.
+    * ``guard="calendar"``: a candidate qualifies when its own source has no row
+      for the run month; NULL months do not matter.
+
+    The flags are windows over the funnel (one row per source and month, so a
+    small table), partitioned by ``by`` when several funnels are stacked.
+    """
+    wk = F.col(month)
+    scope = Window.partitionBy(*by)
+    latest = F.max(wk).over(scope)
+    if guard == "sum":
+        clash = wk.isNull() | (F.year(wk) + F.month(wk) == F.year(as_of_col(as_of)) + F.month(as_of_col(as_of)))
+        return (wk == latest) & (F.sum(clash.cast("int")).over(scope) == 0)
+    if guard == "calendar":
+        run_month = F.trunc(as_of_col(as_of), "month").cast("timestamp_ntz")
+        has_run_month = F.max(F.coalesce(wk == run_month, F.lit(False))).over(Window.partitionBy(*by, source))
+        return (wk == latest) & ~has_run_month
+    raise ValueError("guard must be 'sum' or 'calendar'")
+
+
+def as_of_col(as_of) -> Column:
+    return as_of if isinstance(as_of, Column) else F.lit(as_of)
+
+
+def _filler_row(as_of, source: str, month: str) -> list[Column]:
+    return [
+        F.col(source).alias(source),
+        F.trunc(as_of_col(as_of), "month").cast("timestamp_ntz").alias(month),
+        *[F.lit(0).cast(t).alias(c) for c, t in FUNNEL_VALUES],
+    ]
+
+
 def month_filler(
     funnel: DataFrame,
     as_of: dt.date,
@@ -64,39 +113,30 @@ def month_filler(
     source: str = "source",
     month: str = "week_date",
 ) -> DataFrame:
-    """Zero rows standing in for ``as_of``'s month when the funnel has none yet.
+    """Zero rows standing in for ``as_of``'s month when the funnel has none yet (see :func:`with_filler`)."""
+    flagged = funnel.withColumn("_due", _filler_flag(funnel, as_of, guard, source, month, ()))
+    return flagged.where(F.col("_due")).select(*_filler_row(as_of, source, month))
 
-    Candidates are the sources with a row in the latest non-NULL month.
 
-    * ``guard="sum"``: every candidate is emitted only when no month is NULL and
-      year + month of the run month, as a sum, differs from that sum for every
-      month present (so 2023-07 hides 2024-06). This is how the published funnel
-      has always behaved.
-    * ``guard="calendar"``: a candidate is emitted when its own source has no
-      row for the run month; NULL months do not matter.
+def with_filler(
+    funnel: DataFrame,
+    as_of: dt.date | Column,
+    guard: str = "sum",
+    source: str = "source",
+    month: str = "week_date",
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The funnel plus its run-month zero rows, in one pass over the funnel.
 
-    The guard scalars are lazy scalar subqueries over the (small) funnel.
+    Each funnel row emits itself and, when due, the zero row after it, so the
+    funnel is computed once. ``as_of`` may be a column (with ``by`` naming the
+    columns that separate several stacked funnels, such as the run date).
     """
-    m = first_of_month(as_of)
-    wk = F.col(month)
-    latest = funnel.where(wk.isNotNull()).agg(F.max(month)).scalar()
-    candidates = funnel.where(wk == latest).select(source).distinct()
-    if guard == "sum":
-        blocked = funnel.agg(
-            (F.count_if(wk.isNull()) + F.count_if(F.year(wk) + F.month(wk) == F.lit(m.year + m.month)))
-            > 0
-        ).scalar()
-        chosen = candidates.where(~blocked)
-    elif guard == "calendar":
-        present = funnel.where(wk == ntz_literal(m)).select(source)
-        chosen = candidates.join(present, source, "left_anti")
-    else:
-        raise ValueError("guard must be 'sum' or 'calendar'")
-    return chosen.select(
-        F.col(source),
-        ntz_literal(m).alias(month),
-        F.lit(0).cast("long").alias("jobs"),
-        F.lit(0).cast("long").alias("wins"),
-        F.lit(0.0).alias("total_invoiced"),
-        F.lit(0.0).alias("avg_total_invoiced"),
-    )
+    cols = [c for c in funnel.columns]
+    flagged = funnel.withColumn("_due", _filler_flag(funnel, as_of, guard, source, month, by))
+    keep = F.struct(*[F.col(c) for c in cols])
+    extra = {c: F.col(c) for c in by}
+    zero = dict(zip([source, month] + [c for c, _ in FUNNEL_VALUES], _filler_row(as_of, source, month)))
+    zero.update(extra)
+    filler = F.when(F.col("_due"), F.struct(*[zero[c].alias(c) for c in cols]))
+    return flagged.select(F.inline(F.array_compact(F.array(keep, filler)))).select(*cols)

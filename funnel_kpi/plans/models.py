@@ -39,7 +39,7 @@ from funnel_kpi.operators.cohorts import (
 )
 from funnel_kpi.operators.joins import checked_small, maybe_broadcast
 from funnel_kpi.operators.forecast import forecast_current_month, rank_months, scenario_rates
-from funnel_kpi.operators.reshape import month_filler, phase_empty_indicator, unpivot_phases
+from funnel_kpi.operators.reshape import phase_empty_indicator, unpivot_phases, with_filler
 from funnel_kpi.operators.snapshots import latest_snapshot, retain_years, trailing_months
 from funnel_kpi.schema import (
     AMOUNT_COLUMNS,
@@ -421,8 +421,7 @@ def monthly_funnel(
     guard: str = "sum",
 ) -> DataFrame:
     """The monthly funnel over every export, plus the zero row for an absent run month."""
-    counts = monthly_funnel_counts(export, source)
-    return counts.unionByName(month_filler(counts, as_of, guard))
+    return with_filler(monthly_funnel_counts(export, source), as_of, guard)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -501,30 +500,7 @@ def monthly_funnel_by_run_date(export: DataFrame, source: str = DEFAULT_BRANCH)
         F.when(F.col("rev_n") > 0, F.col("rev")).alias("total_invoiced"),
         F.try_divide(F.col("pos_sum"), F.col("pos_n").cast("double")).alias("avg_total_invoiced"),
     )
-    return counts.unionByName(_fillers_by_run_date(counts))
-
-
-def _fillers_by_run_date(counts: DataFrame) -> DataFrame:
-    """Run-month filler rows for every run date (``sum`` guard), from the funnel of each date."""
-    wk = F.col("week_date")
-    run_month = F.trunc(F.col("as_of"), "month").cast("timestamp_ntz")
-    flags = counts.groupBy("as_of").agg(
-        F.max(wk).alias("_latest"),
-        (
-            F.count_if(wk.isNull())
-            + F.count_if(F.year(wk) + F.month(wk) == F.year("as_of") + F.month("as_of"))
-        ).alias("_blocks"),
-    )
-    candidates = counts.join(flags, "as_of").where((wk == F.col("_latest")) & (F.col("_blocks") == 0))
-    return candidates.select(
-        "as_of",
-        "source",
-        run_month.alias("week_date"),
-        F.lit(0).cast("long").alias("jobs"),
-        F.lit(0).cast("long").alias("wins"),
-        F.lit(0.0).alias("total_invoiced"),
-        F.lit(0.0).alias("avg_total_invoiced"),
-    ).distinct()
+    return with_filler(counts, F.col("as_of"), "sum", by=("as_of",))
 
 
 def run_rate_forecast_by_run_date(funnels: DataFrame) -> DataFrame:

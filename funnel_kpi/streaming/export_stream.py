@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnel_kpi.operators.profiling import with_bad_columns
-from funnel_kpi.operators.reshape import month_filler
+from funnel_kpi.operators.reshape import with_filler
 from funnel_kpi.plans.models import funnel_rows
 from funnel_kpi.schema import DEFAULT_BRANCH, RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COL
 
@@ -129,4 +129,4 @@ def funnel_from_state(
         F.sum("revenue").alias("total_invoiced"),
         F.try_divide(F.sum("positive_sum"), F.sum("positive_n").cast("double")).alias("avg_total_invoiced"),
     ).select("source", "week_date", "jobs", "wins", "total_invoiced", "avg_total_invoiced")
-    return counts.unionByName(month_filler(counts, as_of, guard))
+    return with_filler(counts, as_of, guard)
