@@ -80,19 +80,24 @@ def start_cohorts(jobs: DataFrame) -> DataFrame:
     )
 
 
-def group_statistics(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per group of ``keys``: exact interpolated median, mean and count of each value column.
+def group_statistics(
+    df: DataFrame, keys: list[str], values: list[str], percentiles: dict[str, float] | None = None
+) -> DataFrame:
+    """Per group of ``keys``: exact interpolated percentiles, mean and count of each value column.
 
     Returns one row per group present in ``df`` with ``rows`` (all rows of the
-    group) and, for each value column ``v``, ``med_<v>``, ``avg_<v>`` and
-    ``n_<v>`` (non-NULL count); median and mean are NULL when ``n_<v>`` is 0.
+    group) and, for each value column ``v``, ``avg_<v>``, ``n_<v>`` (non-NULL
+    count) and one ``<name>_<v>`` per entry of ``percentiles`` (name -> fraction;
+    the default is the median as ``med``). Percentiles interpolate between the
+    two nearest ranks, like ``percentile_cont``; all are NULL when ``n_<v>`` is 0.
 
     Memory stays bounded under a hot group: values are first counted per
     (group, value), which combines repeats map-side and spreads the shuffle by
     value; each group's distinct values are then ranked with a running count in
     a window, which sorts and spills rather than holding the group in a hash
-    map, and the middle rank(s) are picked. Means come from the same counts.
+    map, and the needed ranks are picked. Means come from the same counts.
     """
+    percentiles = percentiles or {"med": 0.5}
     stacked = df.select(
         *keys,
         F.inline(
@@ -113,28 +118,37 @@ def group_statistics(df: DataFrame, keys: list[str], values: list[str]) -> DataF
     ranked = counts.withColumn("_cum", F.sum(present).over(running)).withColumn(
         "_total", F.sum(present).over(group)
     )
-    low_rank = F.floor((F.col("_total") + 1) / 2)
-    high_rank = F.floor(F.col("_total") / 2) + 1
     valued = F.col("_value").isNotNull()
+    picks = []
+    for name, q in percentiles.items():
+        # 1-based position q * (n - 1) + 1 between the ranks floor and ceil of it.
+        pos = F.lit(float(q)) * (F.col("_total") - 1) + 1
+        picks += [
+            F.min(F.when(valued & (F.col("_cum") >= F.floor(pos)), F.col("_value"))).alias(f"_lo_{name}"),
+            F.min(F.when(valued & (F.col("_cum") >= F.ceil(pos)), F.col("_value"))).alias(f"_hi_{name}"),
+            F.max(pos - F.floor(pos)).alias(f"_frac_{name}"),
+        ]
     per_measure = ranked.groupBy(*keys, "_measure").agg(
         F.sum("_n").alias("_rows"),
         F.coalesce(F.sum(present), F.lit(0)).alias("_count"),
-        F.min(F.when(valued & (F.col("_cum") >= low_rank), F.col("_value"))).alias("_lo"),
-        F.min(F.when(valued & (F.col("_cum") >= high_rank), F.col("_value"))).alias("_hi"),
         F.try_divide(F.sum(F.col("_value") * F.col("_n")), F.sum(present).cast("double")).alias("_avg"),
+        *picks,
     )
-    med = (F.col("_lo") + F.col("_hi")) / 2
 
     def pick(v: str, c):
         return F.max(F.when(F.col("_measure") == v, c))
 
+    def interpolated(name: str):
+        lo, hi, frac = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_frac_{name}")
+        return F.when(hi == lo, lo).otherwise(lo + (hi - lo) * frac)
+
     return per_measure.groupBy(*keys).agg(
         F.max("_rows").alias("rows"),
         *[
             agg
             for v in values
             for agg in (
-                pick(v, med).alias(f"med_{v}"),
+                *[pick(v, interpolated(name)).alias(f"{name}_{v}") for name in percentiles],
                 pick(v, F.col("_avg")).alias(f"avg_{v}"),
                 pick(v, F.col("_count")).alias(f"n_{v}"),
             )

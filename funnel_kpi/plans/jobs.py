@@ -30,6 +30,7 @@ from funnel_kpi.operators import profiling as P
 from funnel_kpi.operators import quality as Q
 from funnel_kpi.operators.cohorts import distinct_job_counts, group_statistics, rollup_jobs, start_cohorts
 from funnel_kpi.operators.forecast import rank_months, scenario_rates
+from funnel_kpi.operators.joins import checked_small, maybe_broadcast
 from funnel_kpi.operators.reshape import month_filler
 from funnel_kpi.operators.snapshots import latest_snapshot, retain_years, trailing_months
 from funnel_kpi.plans import models as M
@@ -42,6 +43,7 @@ from funnel_kpi.schema import (
     FORECAST_MODES,
     FORECAST_MONTH_KEYS,
     FORECAST_MONTH_SCHEMA,
+    MILESTONES,
     PROD_DATASET,
     RAW_COLUMNS,
     RAW_SCHEMA,
@@ -1010,3 +1012,97 @@ def stream_monthly_funnel(
     ST.funnel_state_stream(ST.export_stream(spark, source, base), state, f"{work_dir}/checkpoint")
     as_of = as_of or newest_snapshot_date(export_table(spark, data_dir))
     return ST.funnel_from_state(spark, state, as_of, branch)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
+) -> DataFrame:
+    """Stored monthly forecasts of closed months beside the wins and revenue those months brought.
+
+    Actuals come from the newest export (the best knowledge of each month, not
+    inflated by counting every export); a month with no activity has zero wins
+    and revenue. Only forecasts of this branch and of months before the run
+    month are compared; stored rows are taken as they are, dirty ones included.
+    """
+    run = Run(spark, data_dir, as_of, branch)
+    run_month = D.ntz_literal(D.first_of_month(run.as_of))
+    stored = forecast_month_store(spark, data_dir).where(
+        (F.col("source") == F.lit(branch)) & (F.col("week_date") < run_month)
+    )
+    actual = M.monthly_funnel_counts(run.latest(), branch).select(
+        "week_date", F.col("wins").alias("_wins"), F.col("total_invoiced").alias("_revenue")
+    )
+    joined = stored.join(actual, "week_date", "left")
+    actual_wins = F.coalesce(F.col("_wins"), F.lit(0)).cast("long")
+    actual_revenue = F.coalesce(F.col("_revenue"), F.lit(0.0))
+    return joined.select(
+        "source",
+        "forecast_mode",
+        "week_date",
+        F.col("wins_in_month").alias("forecast_wins"),
+        actual_wins.alias("actual_wins"),
+        (F.col("wins_in_month") - actual_wins).alias("wins_error"),
+        F.col("total_invoiced_in_month").alias("forecast_revenue"),
+        actual_revenue.alias("actual_revenue"),
+        (F.col("total_invoiced_in_month") - actual_revenue).alias("revenue_error"),
+    )
+
+
+def division_normalized_kpi(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The operations KPI with division labels folded (Unicode NFC, surrounding space, case).
+
+    The text ``null`` folds to a NULL division. Only the distinct labels pass
+    through the normalizer; the resulting label map is materialized, size-checked
+    and broadcast, so the report rows are not shuffled for it.
+    """
+    report = Run(spark, data_dir, as_of).report()
+    labels = report.select("division").where(F.col("division").isNotNull()).distinct()
+    folded = P.normalize_label("division")
+    label_map = labels.select(
+        F.col("division").alias("_raw"), F.when(folded != F.lit("null"), folded).alias("_folded")
+    )
+    label_map, fits = checked_small(label_map)
+    side = maybe_broadcast(label_map, fits)
+    mapped = report.join(side, report["division"] == side["_raw"], "left")
+    return M.operations_kpi(mapped.withColumn("division", F.col("_folded")).drop("_raw", "_folded"))
+
+
+# Milestones measured from received by the cycle-time report.
+CYCLE_MILESTONES = MILESTONES[1:]
+
+
+def cycle_time_by_division(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Exact median, 90th percentile and mean hours from received to each milestone.
+
+    Per received month, division and milestone, over retained job rows (each
+    invoice row counts); ``reached`` is the number of rows with the milestone set.
+    """
+    base = Run(spark, data_dir, as_of).base()
+    hours = base.select(
+        F.col("month_date_received").alias("month_date"),
+        "division",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("milestone"), D.hour_gap("date_received", m).alias("hours"))
+                    for m in CYCLE_MILESTONES
+                ]
+            )
+        ),
+    )
+    stats = group_statistics(
+        hours, ["month_date", "division", "milestone"], ["hours"], {"median": 0.5, "p90": 0.9}
+    )
+    return stats.select(
+        "month_date",
+        "division",
+        "milestone",
+        "rows",
+        F.col("n_hours").alias("reached"),
+        F.col("median_hours"),
+        F.col("p90_hours"),
+        F.col("avg_hours"),
+    )

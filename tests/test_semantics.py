@@ -429,3 +429,22 @@ def test_forecast_single_month(spark):
     assert got[("S", "Last Month")].wins_in_month is None
     assert got[("S", "Trailing 3 Months")].wins_in_month is None
     assert got[("S", "Best Month")].wins_in_month == pytest.approx(3.0)
+
+
+def test_exact_percentiles_interpolate_like_percentile_cont(spark):
+    import random
+
+    from funnel_kpi.operators.cohorts import group_statistics
+
+    rng = random.Random(11)
+    data = [(g, float(rng.randint(-20, 300))) for g in range(4) for _ in range(rng.randint(1, 30))]
+    df = spark.createDataFrame(data, "g int, v double")
+    qs = {"p10": 0.1, "med": 0.5, "p90": 0.9}
+    got = {r.g: r for r in group_statistics(df, ["g"], ["v"], qs).collect()}
+    for g in {g for g, _ in data}:
+        vals = sorted(v for k, v in data if k == g)
+        for name, q in qs.items():
+            pos = q * (len(vals) - 1)
+            lo, hi = vals[int(pos)], vals[min(int(pos) + 1, len(vals) - 1)]
+            want = lo + (hi - lo) * (pos - int(pos))
+            assert got[g][f"{name}_v"] == pytest.approx(want), (g, name)
