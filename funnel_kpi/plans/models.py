@@ -338,15 +338,41 @@ def operations_kpi(report: DataFrame) -> DataFrame:
     Per month, division and bad-lead flag. Start figures come from the group of
     equal month, division and flag (plain equality: a NULL division never
     matches), else NULL; start groups without a lead group are dropped.
+
+    Both sides derive from one aggregate per (received month, division,
+    bad-lead flag, job), partial-aggregated map-side and stored once in the
+    shared checkpoint folder, so the report rows are read once: the lead side
+    counts its jobs, the start side rolls the won rows of each job up.
     """
     keys = ["month_date", "division", "bad_lead"]
-    leads = distinct_job_counts(
-        report.withColumn("month_date", D.month_start("date_received")),
-        keys,
-        count_name="leads",
-        flags={"wins": "is_win"},
+    won = F.col("is_win")
+    per_job = (
+        report.withColumn("month_date", D.month_start("date_received"))
+        .groupBy(*keys, "job_number")
+        .agg(
+            F.bool_or(won).alias("_won"),
+            F.max(F.when(won, F.col("date_started"))).alias("_started"),
+            F.sum(F.when(won, F.col("total_invoiced"))).alias("_invoiced"),
+            F.max(F.when(won, F.col("total_job_cost"))).alias("_cost"),
+        )
+        .checkpoint(eager=True)
+    )
+    has_job = F.col("job_number").isNotNull()
+    leads = per_job.groupBy(*keys).agg(
+        F.count("job_number").alias("leads"),
+        F.count_if(has_job & F.col("_won")).alias("wins"),
+    )
+    jobs = (
+        per_job.where(F.col("_won"))
+        .groupBy("division", "job_number")
+        .agg(
+            F.max("_started").alias("date_started"),
+            F.sum("_invoiced").alias("total_invoiced"),
+            F.max("_cost").alias("total_job_cost"),
+            F.bool_or("bad_lead").alias("bad_lead"),
+        )
     )
-    starts = start_cohorts(rollup_jobs(report.where(F.col("is_win"))))
+    starts = start_cohorts(jobs)
     return leads.join(starts, keys, "left").select(
         *keys, "leads", "wins", "starts_in_month", "total_invoiced_in_month", "gp_in_month"
     )
