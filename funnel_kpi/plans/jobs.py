@@ -1106,3 +1106,23 @@ def cycle_time_by_division(spark: SparkSession, data_dir: str, as_of: dt.date |
         F.col("p90_hours"),
         F.col("avg_hours"),
     )
+
+
+def referral_channel_mix(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Leads, wins and won invoice total per received month and referral category and type.
+
+    Over retained job rows; labels are compared as exported (the text ``null``
+    and a real NULL are separate groups). Wins are jobs with a won row.
+    """
+    base = Run(spark, data_dir, as_of).base()
+    keys = ["month_date", "referred_by_contact_category", "referred_by_contact_type"]
+    rows = base.withColumnRenamed("month_date_received", "month_date")
+    counts = distinct_job_counts(rows, keys, count_name="leads", flags={"wins": "is_win"})
+    sums = rows.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced")
+    )
+    cond = None
+    for k in keys:
+        c = counts[k].eqNullSafe(sums[k])
+        cond = c if cond is None else cond & c
+    return counts.join(sums, cond).select(*[counts[k] for k in keys], "leads", "wins", "won_invoiced")
