@@ -1,4 +1,4 @@
-"""Runnable reporting jobs.
+"""Every runnable reporting job, under one name space.
 
 Each job takes a Spark session and the folder holding the input tables
 (``job_export.parquet``, ``build_log.parquet``, ``forecast_month_store.parquet``,
@@ -13,1116 +13,100 @@ Common parameters:
   rerun over the same exports gives the same report.
 * ``branch``: the branch label written on funnel and lead rows.
 * ``now``: the build time recorded in the audit log; defaults to the UTC clock.
-"""
-
-from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+The jobs live in modules by concern: ``run`` (shared inputs), ``export_jobs``,
+``job_measures``, ``report_jobs``, ``forecast_jobs``, ``quality_jobs``,
+``estimate_jobs`` and ``stream_jobs``.
+"""
 
-from funnel_kpi.functions import dates as D
-from funnel_kpi.functions import flags as FL
-from funnel_kpi.operators import approx as A
-from funnel_kpi.operators import profiling as P
-from funnel_kpi.operators import quality as Q
-from funnel_kpi.operators.cohorts import distinct_job_counts, group_statistics, rollup_jobs, start_cohorts
-from funnel_kpi.operators.forecast import rank_months, scenario_rates
-from funnel_kpi.operators.joins import checked_small, maybe_broadcast
-from funnel_kpi.operators.reshape import month_filler
-from funnel_kpi.operators.snapshots import latest_snapshot, retain_years, trailing_months
-from funnel_kpi.plans import models as M
-from funnel_kpi.schema import (
-    AMOUNT_COLUMNS,
-    DATETIME_COLUMNS,
-    DEFAULT_BRANCH,
-    FORECAST_DAY_KEYS,
-    FORECAST_DAY_SCHEMA,
-    FORECAST_MODES,
-    FORECAST_MONTH_KEYS,
-    FORECAST_MONTH_SCHEMA,
-    MILESTONES,
-    PROD_DATASET,
-    RAW_COLUMNS,
-    RAW_SCHEMA,
-    SNAPSHOT_COL,
+from funnel_kpi.plans.run import (
+    table_path,
+    export_table,
+    build_log_table,
+    forecast_month_store,
+    forecast_day_store,
+    Run,
+)
+from funnel_kpi.plans.export_jobs import (
+    ingest_job_export,
+    latest_snapshot_rows,
+    clean_jobs,
+    parse_export_datetimes,
+    parse_export_amounts,
+    validate_export_values,
+    quarantine_bad_export_rows,
+    accepted_export_rows,
+    snapshot_inventory,
+    jobs_missing_from_latest,
+    late_arriving_jobs,
+    export_grain_duplicates,
+    export_null_profile,
+    label_variants,
+    snapshot_milestone_changes,
+)
+from funnel_kpi.plans.job_measures import (
+    milestone_phase_gaps,
+    calendar_buckets,
+    activity_month,
+    job_status_flags,
+    milestone_completeness,
+    bad_lead_flag,
+    positive_invoice_amounts,
+    retain_recent_years,
+)
+from funnel_kpi.plans.report_jobs import (
+    enriched_jobs,
+    job_report,
+    lead_list,
+    cohort_ticket_stats,
+    cohort_ticket_columns,
+    phase_durations,
+    phase_durations_matched,
+    operations_kpi,
+    job_detail,
+    published_leads,
+    build_audit,
+    estimator_scorecard,
+    referral_contact_funnel,
+    lead_conversion_funnel,
+    in_progress_backlog,
+    start_month_cohorts,
+    phase_duration_summary,
+    forecast_accuracy,
+    division_normalized_kpi,
+    cycle_time_by_division,
+    referral_channel_mix,
+)
+from funnel_kpi.plans.forecast_jobs import (
+    monthly_funnel,
+    monthly_funnel_latest_only,
+    current_month_filler,
+    trailing_twelve_months,
+    month_rankings,
+    scenario_rates_by_source,
+    run_rate_forecast,
+    seed_store,
+    forecast_by_month,
+    forecast_history,
+    full_refresh_forecast,
+    replay_forecast_history,
+    replay_forecast_by_month,
+)
+from funnel_kpi.plans.quality_jobs import (
+    check_not_null,
+    check_accepted_values,
+    check_composite_unique,
+    quality_tests,
+    quality_report,
+    refresh_reporting_tables,
+)
+from funnel_kpi.plans.estimate_jobs import (
+    approx_monthly_distinct_jobs,
+    approx_cohort_median_ticket,
+    approx_phase_hours_quantiles,
+)
+from funnel_kpi.plans.stream_jobs import (
+    stream_ingest_job_export,
+    stream_quarantine_export,
+    stream_monthly_funnel,
 )
-from funnel_kpi.sources import tables as S
-from funnel_kpi.sources.export import ingest_export, newest_snapshot_date, read_export
-from funnel_kpi.streaming import export_stream as ST
-
-
-# ---------------------------------------------------------------- inputs
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot of the raw export, with its declared schema."""
-    return read_export(spark, table_path(data_dir, "job_export"))
-
-
-def build_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_table(spark, table_path(data_dir, "build_log"), S.BUILD_LOG_SCHEMA)
-
-
-def forecast_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_table(spark, table_path(data_dir, "forecast_month_store"), FORECAST_MONTH_SCHEMA)
-
-
-def forecast_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_table(spark, table_path(data_dir, "forecast_day_store"), FORECAST_DAY_SCHEMA)
-
-
-class Run:
-    """Inputs and settings shared by the steps of one job run."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        as_of: dt.date | None = None,
-        branch: str = DEFAULT_BRANCH,
-        warehouse: str | None = None,
-        now: dt.datetime | None = None,
-    ):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.export = export_table(spark, data_dir)
-        self._newest: dt.date | None = None
-        self._as_of = as_of
-        self.branch = branch
-        self._warehouse = warehouse
-        self.now = now or S.utc_now()
-
-    @property
-    def newest(self) -> dt.date:
-        if self._newest is None:
-            self._newest = newest_snapshot_date(self.export)
-        return self._newest
-
-    @property
-    def as_of(self) -> dt.date:
-        return self._as_of or self.newest
-
-    @property
-    def warehouse(self) -> str:
-        if self._warehouse is None:
-            self._warehouse = S.new_run_dir(self.spark, "warehouse")
-        return self._warehouse
-
-    def path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}"
-
-    def latest(self) -> DataFrame:
-        return latest_snapshot(self.export, self.newest)
-
-    def clean(self) -> DataFrame:
-        return M.clean_jobs(self.export, self.newest)
-
-    def base(self) -> DataFrame:
-        return M.job_base(self.clean(), self.as_of, self.branch)
-
-    def report(self) -> DataFrame:
-        return M.job_report(self.base())
-
-    def leads(self) -> DataFrame:
-        return M.lead_list(self.base())
-
-    def funnel(self, export: DataFrame | None = None, as_of: dt.date | None = None) -> DataFrame:
-        return M.monthly_funnel(
-            self.export if export is None else export, as_of or self.as_of, self.branch
-        )
-
-    def forecast(self) -> DataFrame:
-        return M.run_rate_forecast(self.funnel(), self.as_of)
-
-    def log_path(self) -> str:
-        return self.path("build_log")
-
-    def record(self, table: str, rows: int) -> None:
-        """Record one build of a published table in the audit log."""
-        S.record_build(
-            self.spark,
-            self.log_path(),
-            PROD_DATASET,
-            table,
-            rows,
-            self.now,
-            seed_log=build_log_table(self.spark, self.data_dir),
-        )
-
-    def publish(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace ``table`` in full, record the build, return the stored table."""
-        path = self.path(table)
-        S.write_table(df, path)
-        stored = self.spark.read.parquet(path).select(*df.columns)
-        self.record(table, stored.count())
-        return stored
-
-
-# ---------------------------------------------------------------- ingest and typing
-
-
-def ingest_job_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the raw export, values untouched, as a table partitioned by ``snapshot_date``.
-
-    Rerunning, also after a stop part way, rewrites the same export partitions
-    with the same rows.
-    """
-    target = target or f"{S.new_run_dir(spark, 'ingest')}/job_export"
-    ingest_export(export_table(spark, data_dir), target)
-    return read_export(spark, target)
-
-
-def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the newest export only (the table-wide latest ``snapshot_date``)."""
-    return latest_snapshot(export_table(spark, data_dir))
-
-
-def clean_jobs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Type the newest export into the clean job table (replaced in full; a bad value fails the run)."""
-    run = Run(spark, data_dir, warehouse=warehouse)
-    path = run.path("clean_jobs")
-    S.write_table(run.clean(), path)
-    return spark.read.parquet(path)
-
-
-def parse_export_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 datetime columns of the newest export as zoneless timestamps."""
-    run = Run(spark, data_dir)
-    return run.latest().select(
-        SNAPSHOT_COL,
-        "job_number",
-        "invoice_number",
-        *[M.typed_column(c) for c in RAW_COLUMNS if c in DATETIME_COLUMNS],
-    )
-
-
-def parse_export_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 11 money columns of every export as doubles (names as exported)."""
-    export = export_table(spark, data_dir)
-    return export.select(
-        SNAPSHOT_COL,
-        "job_number",
-        "invoice_number",
-        *[M.parse_amount(c).alias(c) for c in RAW_COLUMNS if c in AMOUNT_COLUMNS],
-    )
-
-
-def validate_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export and parsed column, the number of values the typing step would reject."""
-    return P.validate_export_values(export_table(spark, data_dir))
-
-
-def quarantine_bad_export_rows(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
-) -> DataFrame:
-    """Write accepted export rows and quarantined rows (with ``bad_columns``) as two tables.
-
-    One pass validates and writes both; returns the quarantined rows as stored.
-    """
-    run = Run(spark, data_dir, warehouse=warehouse)
-    _, quarantined = P.write_split(run.export, run.path("export_checked"))
-    return _read_folder(spark, quarantined, list(RAW_COLUMNS) + ["bad_columns"])
-
-
-def accepted_export_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted rows of a split export table, with the 51 export columns."""
-    return _read_folder(spark, folder, list(RAW_COLUMNS))
-
-
-def _read_folder(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Rows of one partition folder of a split table (empty when no row landed there)."""
-    if not S.folder_exists(spark, folder):
-        fields = RAW_SCHEMA.fields + [T.StructField("bad_columns", T.StringType(), True)]
-        return spark.createDataFrame([], T.StructType(fields)).select(*columns)
-    return spark.read.parquet(folder).select(*columns)
-
-
-# ---------------------------------------------------------------- export monitoring
-
-
-def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.snapshot_inventory(export_table(spark, data_dir))
-
-
-def jobs_missing_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.jobs_missing_from_latest(export_table(spark, data_dir))
-
-
-def late_arriving_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.late_arriving_jobs(export_table(spark, data_dir))
-
-
-def export_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.export_grain_duplicates(export_table(spark, data_dir))
-
-
-def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.export_null_profile(export_table(spark, data_dir))
-
-
-def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.label_variants(Run(spark, data_dir).latest())
-
-
-def snapshot_milestone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.snapshot_milestone_changes(export_table(spark, data_dir))
-
-
-# ---------------------------------------------------------------- row-level job measures
-
-
-# Columns that identify a clean job row in row-level outputs.
-ROW_IDS = ["job_number", "invoice_number"]
-
-
-def milestone_phase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine milestone gaps and received-to-furthest, in day and hour boundaries crossed."""
-    clean = Run(spark, data_dir).clean()
-    return clean.select(*ROW_IDS, *[v.alias(k) for k, v in M.phase_gaps().items()])
-
-
-def calendar_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sunday week, month and year of the received and started dates."""
-    clean = Run(spark, data_dir).clean()
-    return clean.select(
-        *ROW_IDS,
-        D.week_start("date_received").alias("week_date_received"),
-        D.week_start("date_started").alias("week_date_started"),
-        D.month_start("date_received").alias("month_date_received"),
-        D.month_start("date_started").alias("month_date_started"),
-        D.year_of("date_received").alias("year_date_received"),
-        D.year_of("date_started").alias("year_date_started"),
-    )
-
-
-def activity_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month each export row counts in for the monthly funnel: closing month, else start month."""
-    export = export_table(spark, data_dir)
-    return export.select(
-        SNAPSHOT_COL,
-        "job_number",
-        "invoice_number",
-        D.month_start(
-            F.coalesce(M.parse_datetime("date_closed"), M.parse_datetime("date_started"))
-        ).alias("activity_month"),
-    )
-
-
-def job_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win, loss, pending, in-progress and incomplete flags under the three rule sets."""
-    clean = Run(spark, data_dir).clean()
-    base, report, monthly = (FL.status_flags(r) for r in ("base", "report", "monthly"))
-    return clean.select(
-        *ROW_IDS,
-        base["is_win"].alias("is_win"),
-        base["is_loss"].alias("is_loss_base"),
-        report["is_loss"].alias("is_loss_report"),
-        monthly["is_loss"].alias("is_loss_monthly"),
-        base["is_pending"].alias("is_pending"),
-        base["is_inprogress"].alias("is_inprogress_base"),
-        monthly["is_inprogress"].alias("is_inprogress_monthly"),
-        base["is_incomplete"].alias("is_incomplete_base"),
-        monthly["is_incomplete"].alias("is_incomplete_monthly"),
-    )
-
-
-def milestone_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion steps reached, the data-issue flag and five missing-milestone indicators."""
-    clean = Run(spark, data_dir).clean()
-    conv = FL.conversion_flags()
-    return clean.select(
-        *ROW_IDS,
-        conv["lead_to_contact"].alias("lead_to_contact"),
-        conv["lead_to_inspect"].alias("lead_to_inspect"),
-        FL.data_issue_flag().alias("data_issue"),
-        *[v.alias(k) for k, v in FL.empty_indicators().items()],
-    )
-
-
-def bad_lead_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads that were never real jobs (completion code in reconstruction, ``bad`` loss type elsewhere)."""
-    clean = Run(spark, data_dir).clean()
-    return clean.select(
-        *ROW_IDS,
-        "division",
-        "job_completion_percentage",
-        "secondary_loss_type",
-        FL.bad_lead_flag().alias("bad_lead"),
-    )
-
-
-def positive_invoice_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive invoice amounts, overall and for started jobs, for ticket statistics."""
-    clean = Run(spark, data_dir).clean()
-    return clean.select(
-        *ROW_IDS,
-        "total_invoiced",
-        FL.positive_amount().alias("total_invoiced_norm"),
-        FL.won_positive_amount().alias("win_total_invoiced_norm"),
-    )
-
-
-def retain_recent_years(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Clean rows received in the run year or the five before it."""
-    run = Run(spark, data_dir, as_of)
-    return retain_years(run.clean(), run.as_of).select("job_number", "invoice_number", "date_received")
-
-
-# ---------------------------------------------------------------- enriched, report and leads
-
-
-def enriched_jobs(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """The 96-column enriched job table (durations, flags, buckets, cohort statistics)."""
-    run = Run(spark, data_dir, as_of, branch)
-    return M.enriched_jobs(run.clean(), run.as_of, branch)
-
-
-def job_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The 30-column job report of retained jobs."""
-    return Run(spark, data_dir, as_of).report()
-
-
-def lead_list(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Distinct lead records of retained jobs."""
-    return Run(spark, data_dir, as_of, branch).leads()
-
-
-def cohort_ticket_stats(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Median and mean positive invoice per received-week and received-month cohort."""
-    stats = M.cohort_ticket_stats(Run(spark, data_dir, as_of, branch).base())
-    return stats.select(
-        "branch",
-        "period",
-        "period_start",
-        F.col("med_total_invoiced_norm").alias("med_total_invoiced"),
-        F.col("avg_total_invoiced_norm").alias("avg_total_invoiced"),
-        F.col("med_win_total_invoiced_norm").alias("win_med_total_invoiced"),
-        F.col("avg_win_total_invoiced_norm").alias("win_avg_total_invoiced"),
-    )
-
-
-def cohort_ticket_columns(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Each retained row with its week and month cohort medians and means attached."""
-    run = Run(spark, data_dir, as_of, branch)
-    enriched = M.attach_cohort_stats(run.base())
-    return enriched.select(
-        "job_number",
-        "invoice_number",
-        "week_date_received",
-        "month_date_received",
-        "week_win_med_total_invoiced",
-        "week_win_avg_total_invoiced",
-        "week_med_total_invoiced",
-        "week_avg_total_invoiced",
-        "month_win_med_total_invoiced",
-        "month_win_avg_total_invoiced",
-        "month_med_total_invoiced",
-        "month_avg_total_invoiced",
-    )
-
-
-def phase_durations(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, warehouse: str | None = None
-) -> DataFrame:
-    """Publish the phase-duration table (five phase rows per report row) and log the build."""
-    run = Run(spark, data_dir, as_of, warehouse=warehouse)
-    return run.publish("phase_durations", M.phase_durations(run.report()))
-
-
-def phase_durations_matched(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Phase rows with the intended per-phase missing-milestone indicator."""
-    report = Run(spark, data_dir, as_of).report()
-    return M.phase_durations(report, match_labels=True).select(
-        "job_number", "week_date", "phase", "days", "empty_phase"
-    )
-
-
-def operations_kpi(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, warehouse: str | None = None
-) -> DataFrame:
-    """Publish the operations KPI table (leads and wins beside starts, revenue, profit) and log it."""
-    run = Run(spark, data_dir, as_of, warehouse=warehouse)
-    return run.publish("operations_kpi", M.operations_kpi(run.report()))
-
-
-def job_detail(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, warehouse: str | None = None
-) -> DataFrame:
-    """Publish the per-job detail table and log the build."""
-    run = Run(spark, data_dir, as_of, warehouse=warehouse)
-    return run.publish("job_detail", M.job_detail(run.report()))
-
-
-def published_leads(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-    now: dt.datetime | None = None,
-) -> DataFrame:
-    """Publish the lead list (replaced in full) and record its build in the audit log."""
-    run = Run(spark, data_dir, as_of, branch, warehouse, now)
-    return run.publish("published_leads", run.leads())
-
-
-def build_audit(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    now: dt.datetime | None = None,
-    warehouse: str | None = None,
-) -> DataFrame:
-    """Record one build of the published lead table in the audit log; return the whole log."""
-    run = Run(spark, data_dir, as_of, branch, warehouse, now)
-    run.record("published_leads", run.leads().count())
-    return S.read_table(spark, run.log_path(), S.BUILD_LOG_SCHEMA)
-
-
-def estimator_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Per estimator: leads, wins, won invoice total and mean hours to first contact."""
-    report = Run(spark, data_dir, as_of).report()
-    counts = distinct_job_counts(report, ["estimator"], count_name="leads", flags={"wins": "is_win"})
-    sums = report.groupBy("estimator").agg(
-        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced"),
-        F.avg("days_to_contact").alias("avg_hours_to_contact"),
-    )
-    return counts.join(sums, counts["estimator"].eqNullSafe(sums["estimator"])).select(
-        counts["estimator"], "leads", "wins", "won_invoiced", "avg_hours_to_contact"
-    )
-
-
-def referral_contact_funnel(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Per referring contact on the lead list: leads sent, leads won, won invoice total."""
-    leads = Run(spark, data_dir, as_of, branch).leads()
-    key = "referredby_contactname"
-    counts = distinct_job_counts(leads, [key], count_name="leads", flags={"wins": "is_win"})
-    sums = leads.groupBy(key).agg(
-        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced")
-    )
-    return counts.join(sums, counts[key].eqNullSafe(sums[key])).select(
-        counts[key], "leads", "wins", "won_invoiced"
-    )
-
-
-# Milestones counted by the lead conversion funnel, by output column.
-CONVERSION_STEPS = {
-    "received": "date_received",
-    "contacted": "date_contacted",
-    "inspected": "date_inspected",
-    "estimate_sent": "date_estimate_sent",
-    "authorized": "date_of_work_authorization",
-    "started": "date_started",
-    "closed": "date_closed",
-}
-
-
-def lead_conversion_funnel(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Distinct jobs per received month and division that reached each milestone."""
-    run = Run(spark, data_dir, as_of)
-    kept = retain_years(run.clean(), run.as_of).withColumn("month_date", D.month_start("date_received"))
-    flagged = kept.select(
-        "month_date",
-        "division",
-        "job_number",
-        *[F.col(c).isNotNull().alias(f"has_{n}") for n, c in CONVERSION_STEPS.items()],
-    )
-    counts = distinct_job_counts(
-        flagged,
-        ["month_date", "division"],
-        count_name="_jobs",
-        flags={n: f"has_{n}" for n in CONVERSION_STEPS},
-    )
-    return counts.select("month_date", "division", *CONVERSION_STEPS)
-
-
-def in_progress_backlog(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Open work per division: started, not closed jobs, their invoiced amount and oldest start."""
-    report = Run(spark, data_dir, as_of).report().where(F.col("is_inprogress"))
-    counts = distinct_job_counts(report, ["division"], count_name="jobs")
-    sums = report.groupBy("division").agg(
-        F.sum("total_invoiced").alias("invoiced"), F.min("date_started").alias("oldest_start")
-    )
-    return counts.join(sums, counts["division"].eqNullSafe(sums["division"])).select(
-        counts["division"], "jobs", "invoiced", "oldest_start"
-    )
-
-
-def start_month_cohorts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Started jobs, revenue and gross profit per start month, division and bad-lead flag."""
-    report = Run(spark, data_dir, as_of).report()
-    return start_cohorts(rollup_jobs(report.where(F.col("is_win")))).select(
-        "month_date", "division", "bad_lead", "starts_in_month", "total_invoiced_in_month", "gp_in_month"
-    )
-
-
-def phase_duration_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Exact median and mean hours per received week, division and phase."""
-    phases = M.phase_durations(Run(spark, data_dir, as_of).report())
-    stats = group_statistics(phases, ["week_date", "division", "phase"], ["days"])
-    return stats.select(
-        "week_date",
-        "division",
-        "phase",
-        "rows",
-        F.col("n_days").alias("measured"),
-        F.col("med_days").alias("median_hours"),
-        F.col("avg_days").alias("avg_hours"),
-    )
-
-
-# ---------------------------------------------------------------- monthly funnel and forecast
-
-
-def monthly_funnel(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Jobs, wins and won revenue per activity month over every export, with the run-month filler."""
-    return Run(spark, data_dir, as_of, branch).funnel()
-
-
-def monthly_funnel_latest_only(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """The monthly funnel over the newest export only, so revenue is not counted once per export."""
-    run = Run(spark, data_dir, as_of, branch)
-    return run.funnel(run.latest())
-
-
-def current_month_filler(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    guard: str = "sum",
-) -> DataFrame:
-    """The zero row standing in for the run month when the funnel has none yet."""
-    run = Run(spark, data_dir, as_of, branch)
-    return month_filler(M.monthly_funnel_counts(run.export, branch), run.as_of, guard)
-
-
-def trailing_twelve_months(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Monthly funnel rows from 12 calendar months before the run date on."""
-    run = Run(spark, data_dir, as_of, branch)
-    return trailing_months(run.funnel(), run.as_of)
-
-
-def month_rankings(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Each source's recent months ranked by win rate and by recency."""
-    run = Run(spark, data_dir, as_of, branch)
-    return rank_months(trailing_months(run.funnel(), run.as_of)).select(
-        "source", "week_date", "jobs", "wins", "win_pct", "best_month", "last_month"
-    )
-
-
-def scenario_rates_by_source(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Per source and scenario: months picked, their mean win rate and mean ticket."""
-    run = Run(spark, data_dir, as_of, branch)
-    return scenario_rates(rank_months(trailing_months(run.funnel(), run.as_of)))
-
-
-def run_rate_forecast(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Each source's newest month projected under the three scenarios."""
-    return Run(spark, data_dir, as_of, branch).forecast()
-
-
-def _seed_store(run: Run, name: str, store: DataFrame, partition_by: str) -> str:
-    """Copy a stored forecast table into this run's warehouse as the upsert target."""
-    path = run.path(name)
-    if not S.table_exists(run.spark, path):
-        S.write_table(store, path, partition_by)
-    return path
-
-
-def forecast_by_month(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-    target: str | None = None,
-) -> DataFrame:
-    """Upsert the run-rate forecast into the monthly forecast table, keyed by source, mode and month.
-
-    Without ``target``, the stored table of the input folder is copied into the
-    warehouse first and upserted there. Only months receiving new rows are rewritten.
-    """
-    run = Run(spark, data_dir, as_of, branch, warehouse)
-    path = target or _seed_store(run, "forecast_by_month", forecast_month_store(spark, data_dir), "week_date")
-    new = trailing_months(run.forecast(), run.as_of)
-    S.upsert_table(spark, new, path, FORECAST_MONTH_SCHEMA, FORECAST_MONTH_KEYS, "week_date")
-    return S.read_table(spark, path, FORECAST_MONTH_SCHEMA)
-
-
-def forecast_history(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-    target: str | None = None,
-) -> DataFrame:
-    """Upsert today's forecast per source and mode into the daily forecast log."""
-    run = Run(spark, data_dir, as_of, branch, warehouse)
-    path = target or _seed_store(run, "forecast_history", forecast_day_store(spark, data_dir), "day_forecast")
-    new = M.forecast_log_rows(run.forecast(), run.as_of)
-    S.upsert_table(spark, new, path, FORECAST_DAY_SCHEMA, FORECAST_DAY_KEYS, "day_forecast")
-    return S.read_table(spark, path, FORECAST_DAY_SCHEMA)
-
-
-def full_refresh_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-) -> DataFrame:
-    """Rebuild the monthly forecast table from this run alone, discarding stored history."""
-    run = Run(spark, data_dir, as_of, branch, warehouse)
-    path = run.path("forecast_by_month")
-    S.write_table(run.forecast().select(*FORECAST_MONTH_SCHEMA.fieldNames()), path, "week_date")
-    return S.read_table(spark, path, FORECAST_MONTH_SCHEMA)
-
-
-def _replay(
-    run: Run,
-    path: str,
-    progress: str,
-    schema,
-    keys: list[str],
-    partition_by: str,
-    new_rows,
-) -> None:
-    """Upsert each export date's forecast in date order, resuming after the last finished date.
-
-    The forecasts of all export dates, each seeing only the exports taken on or
-    before its date, are computed together in one distributed pass and stored
-    once; the loop then applies one small upsert per date. A finished date is
-    recorded in ``progress`` after its upsert; an interrupted step is simply
-    redone, which the idempotent upsert allows.
-    """
-    spark = run.spark
-    stored = f"{progress}_forecasts"
-    if not S.table_exists(spark, stored):
-        funnels = M.monthly_funnel_by_run_date(run.export, run.branch)
-        S.write_table(M.run_rate_forecast_by_run_date(funnels), stored)
-    forecasts = spark.read.parquet(stored)
-    done: set[dt.date] = set()
-    if S.table_exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).collect()}
-    dates = sorted(r[0] for r in run.export.select(SNAPSHOT_COL).distinct().collect())
-    for d in dates:
-        if d in done:
-            continue
-        forecast = forecasts.where(F.col("as_of") == F.lit(d)).drop("as_of")
-        S.upsert_table(spark, new_rows(forecast, d), path, schema, keys, partition_by)
-        spark.createDataFrame([(d,)], "finished date").write.mode("append").parquet(progress)
-
-
-def replay_forecast_history(
-    spark: SparkSession,
-    data_dir: str,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-) -> DataFrame:
-    """Backfill the daily forecast log by replaying every export date in order."""
-    run = Run(spark, data_dir, branch=branch, warehouse=warehouse)
-    path = _seed_store(run, "forecast_history", forecast_day_store(spark, data_dir), "day_forecast")
-    _replay(
-        run,
-        path,
-        run.path("forecast_history_replayed"),
-        FORECAST_DAY_SCHEMA,
-        FORECAST_DAY_KEYS,
-        "day_forecast",
-        lambda f, d: M.forecast_log_rows(f, d),
-    )
-    return S.read_table(spark, path, FORECAST_DAY_SCHEMA)
-
-
-def replay_forecast_by_month(
-    spark: SparkSession,
-    data_dir: str,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-) -> DataFrame:
-    """Backfill the monthly forecast table by replaying every export date in order."""
-    run = Run(spark, data_dir, branch=branch, warehouse=warehouse)
-    path = _seed_store(run, "forecast_by_month", forecast_month_store(spark, data_dir), "week_date")
-    _replay(
-        run,
-        path,
-        run.path("forecast_by_month_replayed"),
-        FORECAST_MONTH_SCHEMA,
-        FORECAST_MONTH_KEYS,
-        "week_date",
-        lambda f, d: trailing_months(f, d),
-    )
-    return S.read_table(spark, path, FORECAST_MONTH_SCHEMA)
-
-
-# ---------------------------------------------------------------- data tests
-
-
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL counts of every column of the stored forecast tables and the audit log."""
-    return (
-        Q.null_counts(forecast_month_store(spark, data_dir), "forecast_month_store")
-        .unionByName(Q.null_counts(forecast_day_store(spark, data_dir), "forecast_day_store"))
-        .unionByName(Q.null_counts(build_log_table(spark, data_dir), "build_log"))
-    )
-
-
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast modes outside the three accepted names, with row counts, in both stored tables."""
-    return Q.accepted_values_violations(
-        forecast_month_store(spark, data_dir), "forecast_month_store"
-    ).unionByName(Q.accepted_values_violations(forecast_day_store(spark, data_dir), "forecast_day_store"))
-
-
-def check_composite_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated dash-joined composite keys in both stored forecast tables."""
-    return Q.composite_key_duplicates(
-        forecast_month_store(spark, data_dir), "forecast_month_store", FORECAST_MONTH_KEYS
-    ).unionByName(
-        Q.composite_key_duplicates(forecast_day_store(spark, data_dir), "forecast_day_store", FORECAST_DAY_KEYS)
-    )
-
-
-MODES = {"forecast_mode": FORECAST_MODES}
-
-
-def quality_tests(tables: dict[str, DataFrame]) -> DataFrame:
-    """The eighteen declared tests over the published tables, one failure count each."""
-    specs = [
-        ("phase_durations", dict(not_null=["job_number"])),
-        (
-            "forecast_by_month",
-            dict(not_null=["source", "forecast_mode"], accepted=MODES, unique=FORECAST_MONTH_KEYS),
-        ),
-        (
-            "forecast_history",
-            dict(not_null=["source", "forecast_mode"], accepted=MODES, unique=FORECAST_DAY_KEYS),
-        ),
-        (
-            "operations_kpi",
-            dict(
-                not_null=["month_date", "division", "bad_lead"],
-                unique=["month_date", "division", "bad_lead"],
-            ),
-        ),
-        ("job_detail", dict(not_null=["division", "job_number"], unique=["division", "job_number"])),
-        ("published_leads", dict(not_null=["job_number", "branch"])),
-    ]
-    out = None
-    for model, spec in specs:
-        part = Q.data_tests(tables[model], model, **spec)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def quality_report(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Run the declared data tests on freshly built published tables; report, never block."""
-    run = Run(spark, data_dir, as_of, branch)
-    report = run.report()
-    forecast = run.forecast()
-    tables = {
-        "phase_durations": M.phase_durations(report),
-        "operations_kpi": M.operations_kpi(report),
-        "job_detail": M.job_detail(report),
-        "published_leads": run.leads(),
-        "forecast_by_month": S.upsert_rows(
-            forecast_month_store(spark, data_dir),
-            trailing_months(forecast, run.as_of).select(*FORECAST_MONTH_SCHEMA.fieldNames()),
-            FORECAST_MONTH_KEYS,
-        ),
-        "forecast_history": S.upsert_rows(
-            forecast_day_store(spark, data_dir), M.forecast_log_rows(forecast, run.as_of), FORECAST_DAY_KEYS
-        ),
-    }
-    return quality_tests(tables)
-
-
-def refresh_reporting_tables(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    warehouse: str | None = None,
-    now: dt.datetime | None = None,
-) -> DataFrame:
-    """The whole reporting refresh; returns the data-test results of the published tables.
-
-    The clean table is written once and every report reads it back, so the
-    newest export is parsed once. Each published table is replaced in full and
-    logged; both forecasts are upserted and logged; then the tests run on the
-    stored tables.
-    """
-    run = Run(spark, data_dir, as_of, branch, warehouse, now)
-    clean_path = run.path("clean_jobs")
-    S.write_table(run.clean(), clean_path)
-    clean = spark.read.parquet(clean_path)
-    base = M.job_base(clean, run.as_of, branch)
-    S.write_table(M.attach_cohort_stats(base), run.path("enriched_jobs"))
-    report = M.job_report(base)
-    stored = {
-        "phase_durations": run.publish("phase_durations", M.phase_durations(report)),
-        "operations_kpi": run.publish("operations_kpi", M.operations_kpi(report)),
-        "job_detail": run.publish("job_detail", M.job_detail(report)),
-        "published_leads": run.publish("published_leads", M.lead_list(base)),
-    }
-    forecast_path = run.path("forecast_run_rate")
-    S.write_table(run.forecast(), forecast_path)
-    forecast = spark.read.parquet(forecast_path)
-    month_path = _seed_store(run, "forecast_by_month", forecast_month_store(spark, data_dir), "week_date")
-    S.upsert_table(
-        spark,
-        trailing_months(forecast, run.as_of),
-        month_path,
-        FORECAST_MONTH_SCHEMA,
-        FORECAST_MONTH_KEYS,
-        "week_date",
-    )
-    day_path = _seed_store(run, "forecast_history", forecast_day_store(spark, data_dir), "day_forecast")
-    S.upsert_table(
-        spark, M.forecast_log_rows(forecast, run.as_of), day_path, FORECAST_DAY_SCHEMA, FORECAST_DAY_KEYS, "day_forecast"
-    )
-    stored["forecast_by_month"] = S.read_table(spark, month_path, FORECAST_MONTH_SCHEMA)
-    stored["forecast_history"] = S.read_table(spark, day_path, FORECAST_DAY_SCHEMA)
-    run.record("forecast_by_month", stored["forecast_by_month"].count())
-    run.record("forecast_history", stored["forecast_history"].count())
-    return quality_tests(stored)
-
-
-# ---------------------------------------------------------------- estimates
-
-
-def approx_monthly_distinct_jobs(
-    spark: SparkSession, data_dir: str, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Estimated distinct jobs and winning jobs per activity month (within a few percent)."""
-    rows = M.funnel_rows(export_table(spark, data_dir))
-    return A.approx_distinct_jobs(rows, ["week_date"]).select(
-        F.lit(branch).alias("source"), "week_date", "approx_jobs", "approx_wins"
-    )
-
-
-def approx_cohort_median_ticket(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Estimated median positive invoice per received-month cohort, with the exact value count."""
-    base = Run(spark, data_dir, as_of).base()
-    q = A.approx_quantiles(base, ["month_date_received"], "total_invoiced_norm", [0.5])
-    return q.select(
-        F.col("month_date_received").alias("month_start"),
-        F.col("_count").alias("values"),
-        F.col("_q")[0].alias("approx_median"),
-    )
-
-
-def approx_phase_hours_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Estimated 50th, 90th and 99th percentile hours of each phase."""
-    phases = M.phase_durations(Run(spark, data_dir, as_of).report())
-    q = A.approx_quantiles(phases, ["phase"], "days", [0.5, 0.9, 0.99])
-    return q.select(
-        "phase",
-        F.col("_count").alias("measured"),
-        F.col("_q")[0].alias("p50_hours"),
-        F.col("_q")[1].alias("p90_hours"),
-        F.col("_q")[2].alias("p99_hours"),
-    )
-
-
-
-# ---------------------------------------------------------------- streaming
-
-
-def _landing(data_dir: str) -> tuple[str, str]:
-    """Export files landing in ``data_dir``: every ``job_export*.parquet`` file or folder there."""
-    base = data_dir.rstrip("/")
-    return f"{base}/job_export*.parquet", base
-
-
-def stream_ingest_job_export(
-    spark: SparkSession, data_dir: str, target: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    """Ingest export files as they land into the partitioned export table, exactly once.
-
-    Rerunning with the same ``checkpoint`` picks up only files not yet ingested.
-    """
-    run_dir = S.new_run_dir(spark, "stream-ingest")
-    target = target or f"{run_dir}/job_export"
-    checkpoint = checkpoint or f"{run_dir}/checkpoint"
-    source, base = _landing(data_dir)
-    ST.ingest_stream(ST.export_stream(spark, source, base), target, checkpoint)
-    return ST.read_ingested(spark, target)
-
-
-def stream_quarantine_export(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
-    """Validate arriving export rows: accepted rows to one table, the rest (with ``bad_columns``) to quarantine.
-
-    Returns the quarantined rows.
-    """
-    work_dir = work_dir or S.new_run_dir(spark, "stream-quarantine")
-    source, base = _landing(data_dir)
-    accepted, quarantine = f"{work_dir}/accepted", f"{work_dir}/quarantine"
-    ST.quarantine_stream(ST.export_stream(spark, source, base), accepted, quarantine, f"{work_dir}/checkpoint")
-    return ST.read_batches(spark, quarantine, list(RAW_COLUMNS) + ["bad_columns"])
-
-
-def stream_monthly_funnel(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: dt.date | None = None,
-    branch: str = DEFAULT_BRANCH,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Keep the monthly funnel current from arriving export rows; the result equals the batch funnel."""
-    work_dir = work_dir or S.new_run_dir(spark, "stream-funnel")
-    source, base = _landing(data_dir)
-    state = f"{work_dir}/state"
-    ST.funnel_state_stream(ST.export_stream(spark, source, base), state, f"{work_dir}/checkpoint")
-    as_of = as_of or newest_snapshot_date(export_table(spark, data_dir))
-    return ST.funnel_from_state(spark, state, as_of, branch)
-
-
-# ---------------------------------------------------------------- further reports
-
-
-def forecast_accuracy(
-    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
-) -> DataFrame:
-    """Stored monthly forecasts of closed months beside the wins and revenue those months brought.
-
-    Actuals come from the newest export (the best knowledge of each month, not
-    inflated by counting every export); a month with no activity has zero wins
-    and revenue. Only forecasts of this branch and of months before the run
-    month are compared; stored rows are taken as they are, dirty ones included.
-    """
-    run = Run(spark, data_dir, as_of, branch)
-    run_month = D.ntz_literal(D.first_of_month(run.as_of))
-    stored = forecast_month_store(spark, data_dir).where(
-        (F.col("source") == F.lit(branch)) & (F.col("week_date") < run_month)
-    )
-    actual = M.monthly_funnel_counts(run.latest(), branch).select(
-        "week_date", F.col("wins").alias("_wins"), F.col("total_invoiced").alias("_revenue")
-    )
-    joined = stored.join(actual, "week_date", "left")
-    actual_wins = F.coalesce(F.col("_wins"), F.lit(0)).cast("long")
-    actual_revenue = F.coalesce(F.col("_revenue"), F.lit(0.0))
-    return joined.select(
-        "source",
-        "forecast_mode",
-        "week_date",
-        F.col("wins_in_month").alias("forecast_wins"),
-        actual_wins.alias("actual_wins"),
-        (F.col("wins_in_month") - actual_wins).alias("wins_error"),
-        F.col("total_invoiced_in_month").alias("forecast_revenue"),
-        actual_revenue.alias("actual_revenue"),
-        (F.col("total_invoiced_in_month") - actual_revenue).alias("revenue_error"),
-    )
-
-
-def division_normalized_kpi(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The operations KPI with division labels folded (Unicode NFC, surrounding space, case).
-
-    The text ``null`` folds to a NULL division. Only the distinct labels pass
-    through the normalizer; the resulting label map is materialized, size-checked
-    and broadcast, so the report rows are not shuffled for it.
-    """
-    report = Run(spark, data_dir, as_of).report()
-    labels = report.select("division").where(F.col("division").isNotNull()).distinct()
-    folded = P.normalize_label("division")
-    label_map = labels.select(
-        F.col("division").alias("_raw"), F.when(folded != F.lit("null"), folded).alias("_folded")
-    )
-    label_map, fits = checked_small(label_map)
-    side = maybe_broadcast(label_map, fits)
-    mapped = report.join(side, report["division"] == side["_raw"], "left")
-    return M.operations_kpi(mapped.withColumn("division", F.col("_folded")).drop("_raw", "_folded"))
-
-
-# Milestones measured from received by the cycle-time report.
-CYCLE_MILESTONES = MILESTONES[1:]
-
-
-def cycle_time_by_division(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Exact median, 90th percentile and mean hours from received to each milestone.
-
-    Per received month, division and milestone, over retained job rows (each
-    invoice row counts); ``reached`` is the number of rows with the milestone set.
-    """
-    base = Run(spark, data_dir, as_of).base()
-    hours = base.select(
-        F.col("month_date_received").alias("month_date"),
-        "division",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("milestone"), D.hour_gap("date_received", m).alias("hours"))
-                    for m in CYCLE_MILESTONES
-                ]
-            )
-        ),
-    )
-    stats = group_statistics(
-        hours, ["month_date", "division", "milestone"], ["hours"], {"median": 0.5, "p90": 0.9}
-    )
-    return stats.select(
-        "month_date",
-        "division",
-        "milestone",
-        "rows",
-        F.col("n_hours").alias("reached"),
-        F.col("median_hours"),
-        F.col("p90_hours"),
-        F.col("avg_hours"),
-    )
-
-
-def referral_channel_mix(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Leads, wins and won invoice total per received month and referral category and type.
-
-    Over retained job rows; labels are compared as exported (the text ``null``
-    and a real NULL are separate groups). Wins are jobs with a won row.
-    """
-    base = Run(spark, data_dir, as_of).base()
-    keys = ["month_date", "referred_by_contact_category", "referred_by_contact_type"]
-    rows = base.withColumnRenamed("month_date_received", "month_date")
-    counts = distinct_job_counts(rows, keys, count_name="leads", flags={"wins": "is_win"})
-    sums = rows.groupBy(*keys).agg(
-        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced")
-    )
-    cond = None
-    for k in keys:
-        c = counts[k].eqNullSafe(sums[k])
-        cond = c if cond is None else cond & c
-    return counts.join(sums, cond).select(*[counts[k] for k in keys], "leads", "wins", "won_invoiced")

@@ -32,7 +32,6 @@ from funnel_kpi.functions.parsing import (
     parse_plain_number,
 )
 from funnel_kpi.operators.cohorts import (
-    distinct_job_counts,
     group_statistics,
     rollup_jobs,
     start_cohorts,

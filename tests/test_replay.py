@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnel_kpi.operators.snapshots import exports_up_to
 from funnel_kpi.plans import jobs
 from funnel_kpi.plans import models as M
-from funnel_kpi.schema import FORECAST_DAY_SCHEMA
+from funnel_kpi.schema import FORECAST_DAY_KEYS, FORECAST_DAY_SCHEMA
 from funnel_kpi.sources import tables as S
 from tests.compare import compare_rows
 
@@ -44,7 +44,7 @@ def test_replay_history_equals_step_by_step_and_resumes(spark, data_root, scratc
     for d in sorted(r[0] for r in run.export.select("snapshot_date").distinct().collect()):
         forecast = M.run_rate_forecast(M.monthly_funnel(exports_up_to(run.export, d), d), d)
         S.upsert_table(
-            spark, M.forecast_log_rows(forecast, d), path, FORECAST_DAY_SCHEMA, jobs.FORECAST_DAY_KEYS, "day_forecast"
+            spark, M.forecast_log_rows(forecast, d), path, FORECAST_DAY_SCHEMA, FORECAST_DAY_KEYS, "day_forecast"
         )
     assert _same(replayed, S.read_table(spark, path, FORECAST_DAY_SCHEMA))
     again = jobs.replay_forecast_history(spark, data_dir, warehouse=f"{scratch}/a")

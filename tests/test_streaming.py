@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnel_kpi.plans import jobs
 from funnel_kpi.schema import RAW_COLUMNS, SNAPSHOT_COL
+from funnel_kpi.sources.export import newest_snapshot_date
 from tests.compare import compare_rows
 
 
@@ -48,7 +49,7 @@ def test_stream_funnel_and_quarantine_equal_batch(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     landing = f"{scratch}/landing"
     export, _ = _land_exports(spark, data_dir, landing)
-    as_of = jobs.newest_snapshot_date(export)
+    as_of = newest_snapshot_date(export)
     funnel = jobs.stream_monthly_funnel(spark, landing, as_of, work_dir=f"{scratch}/funnel")
     batch = jobs.monthly_funnel(spark, data_dir, as_of)
     assert not compare_rows(funnel.columns, funnel.collect(), batch.columns, batch.collect())
