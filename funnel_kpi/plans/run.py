@@ -15,7 +15,7 @@ from funnel_kpi.schema import (
     PROD_DATASET,
 )
 from funnel_kpi.sources import tables as S
-from funnel_kpi.sources.export import newest_snapshot_date, read_export
+from funnel_kpi.sources.export import newest_snapshot_date, partition_dates, read_export
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -62,8 +62,11 @@ class Run:
 
     @property
     def newest(self) -> dt.date:
+        """The newest export date: from partition folder names when the export is partitioned,
+        else from a one-column aggregate."""
         if self._newest is None:
-            self._newest = newest_snapshot_date(self.export)
+            listed = partition_dates(self.spark, table_path(self.data_dir, "job_export"))
+            self._newest = listed[-1] if listed else newest_snapshot_date(self.export)
         return self._newest
 
     @property

@@ -30,6 +30,29 @@ def newest_snapshot_date(export: DataFrame) -> dt.date | None:
     return None if row is None else row["d"]
 
 
+def partition_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """Export dates of a table partitioned by ``snapshot_date``, from its folder names alone.
+
+    Empty for a plain file or a folder without ``snapshot_date=`` partitions.
+    No data file is opened.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return []
+    prefix = f"{SNAPSHOT_COL}="
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                out.append(dt.date.fromisoformat(name[len(prefix):]))
+            except ValueError:
+                continue
+    return sorted(out)
+
+
 def ingest_export(export: DataFrame, target: str) -> None:
     """Store export rows as a Parquet table partitioned by ``snapshot_date``.
 

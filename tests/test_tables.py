@@ -19,7 +19,7 @@ from funnel_kpi.schema import (
     FORECAST_MONTH_SCHEMA,
 )
 from funnel_kpi.sources import tables as S
-from funnel_kpi.sources.export import ingest_export, read_export
+from funnel_kpi.sources.export import ingest_export, partition_dates, read_export
 from tests.builders import export_rows, funnel_rows
 
 JUNE = [
@@ -149,3 +149,15 @@ def test_stored_forecast_checks(spark, data_root):
     assert all(m not in ("Last Month", "Best Month", "Trailing 3 Months") for _, m in modes)
     nulls = jobs.check_not_null(spark, data_dir)
     assert nulls.count() == 20 + 6 + 5
+
+
+def test_newest_export_from_partition_folders(spark, scratch):
+    rows = [
+        {"job_number": "J1", "snapshot_date": dt.date(2024, 5, 1)},
+        {"job_number": "J2", "snapshot_date": dt.date(2024, 6, 1)},
+    ]
+    target = f"{scratch}/job_export.parquet"
+    ingest_export(export_rows(spark, rows), target)
+    assert partition_dates(spark, target) == [dt.date(2024, 5, 1), dt.date(2024, 6, 1)]
+    assert jobs.Run(spark, scratch).newest == dt.date(2024, 6, 1)
+    assert partition_dates(spark, f"{scratch}/missing") == []
