@@ -15,8 +15,18 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` may be one Parquet file, a folder of files, or a table partitioned by
     ``snapshot_date``; filters on ``snapshot_date`` prune partitions or row groups.
+
+    Typing the export is CPU work per value. When the scan yields fewer splits
+    than the cluster has task slots (a small export written as one row group),
+    rows are spread round-robin first so every slot parses; filters and column
+    pruning still reach the scan. Large exports already have more splits than
+    slots and are read without that shuffle.
     """
-    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    export = spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    slots = spark.sparkContext.defaultParallelism
+    if export.rdd.getNumPartitions() < slots:
+        export = export.repartition(slots)
+    return export
 
 
 def snapshot_dates(export: DataFrame) -> DataFrame:
