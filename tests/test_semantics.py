@@ -448,3 +448,24 @@ def test_exact_percentiles_interpolate_like_percentile_cont(spark):
             lo, hi = vals[int(pos)], vals[min(int(pos) + 1, len(vals) - 1)]
             want = lo + (hi - lo) * (pos - int(pos))
             assert got[g][f"{name}_v"] == pytest.approx(want), (g, name)
+
+
+def test_clean_jobs_fails_on_a_malformed_value(spark, scratch):
+    export = export_rows(spark, [{"job_number": "J1", "total_job_cost": "$12.00"}, {"job_number": "J2", "total_job_cost": "12%"}])
+    with pytest.raises(PySparkException):
+        M.clean_jobs(export).write.parquet(f"{scratch}/clean")
+    import os
+
+    assert not os.path.exists(f"{scratch}/clean/_SUCCESS")
+
+
+def test_monthly_funnel_checks_received_dates_of_every_export(spark):
+    export = export_rows(
+        spark,
+        [
+            {"job_number": "J1", "snapshot_date": dt.date(2024, 5, 1), "date_received": "05/01/2024"},
+            {"job_number": "J2", "snapshot_date": dt.date(2024, 6, 1), "date_received": "2024-05-01"},
+        ],
+    )
+    with pytest.raises(PySparkException):
+        M.monthly_funnel(export, AS_OF).collect()
