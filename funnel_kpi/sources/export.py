@@ -10,22 +10,27 @@ from pyspark.sql import functions as F
 from funnel_kpi.schema import RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COL
 
 
+# A scan with at most this many splits counts as small enough to spread over the task slots.
+SMALL_SCAN_SPLITS = 16
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Every snapshot of the export, read with the declared all-text schema (no inference).
 
     ``path`` may be one Parquet file, a folder of files, or a table partitioned by
     ``snapshot_date``; filters on ``snapshot_date`` prune partitions or row groups.
 
-    Typing the export is CPU work per value. When the scan yields fewer splits
-    than the cluster has task slots (a small export written as one row group),
-    rows are spread round-robin first so every slot parses; filters and column
-    pruning still reach the scan. Large exports already have more splits than
-    slots and are read without that shuffle.
+    Typing the export is CPU work per value. When the scan yields only a few
+    splits (a small export written as one or two row groups) and the cluster
+    has more task slots, rows are spread round-robin first so every slot parses;
+    filters and column pruning still reach the scan. Any export with more than
+    ``SMALL_SCAN_SPLITS`` splits is read as it is, without that shuffle.
     """
     export = spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
     slots = spark.sparkContext.defaultParallelism
-    if export.rdd.getNumPartitions() < slots:
-        export = export.repartition(slots)
+    splits = export.rdd.getNumPartitions()
+    if splits <= SMALL_SCAN_SPLITS and splits < slots:
+        export = export.repartition(min(slots, SMALL_SCAN_SPLITS * 8))
     return export
 
 

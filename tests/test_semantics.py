@@ -6,6 +6,7 @@ All job data in this file is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -454,8 +455,6 @@ def test_clean_jobs_fails_on_a_malformed_value(spark, scratch):
     export = export_rows(spark, [{"job_number": "J1", "total_job_cost": "$12.00"}, {"job_number": "J2", "total_job_cost": "12%"}])
     with pytest.raises(PySparkException):
         M.clean_jobs(export).write.parquet(f"{scratch}/clean")
-    import os
-
     assert not os.path.exists(f"{scratch}/clean/_SUCCESS")
 
 
