@@ -166,10 +166,12 @@ def jobs_missing_from_latest(export: DataFrame) -> DataFrame:
 def export_dates(export: DataFrame) -> DataFrame:
     """Each export date with the export before it (``previous``; NULL for the first).
 
-    One row per export, so the ordering window over all of them is tiny.
+    The dates are one row per export, so they are read once and kept as a small
+    local table; every later join with them is a broadcast.
     """
-    dates = export.select(SNAPSHOT_COL).distinct()
-    return dates.withColumn("previous", F.lag(SNAPSHOT_COL).over(Window.orderBy(SNAPSHOT_COL)))
+    dates = sorted(r[0] for r in export.select(SNAPSHOT_COL).distinct().collect())
+    rows = list(zip(dates, [None] + dates[:-1]))
+    return export.sparkSession.createDataFrame(rows, f"{SNAPSHOT_COL} date, previous date")
 
 
 def late_arriving_jobs(export: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def late_arriving_jobs(export: DataFrame) -> DataFrame:
     )
     dates = export_dates(export).withColumnRenamed(SNAPSHOT_COL, "first_seen")
     return (
-        per_job.join(dates, "first_seen")
+        per_job.join(F.broadcast(dates), "first_seen")
         .where(F.col("previous").isNotNull() & (F.col("received") < F.col("previous").cast("timestamp_ntz")))
         .select("job_number", "first_seen", "previous", "received")
     )
@@ -196,20 +198,26 @@ def snapshot_milestone_changes(export: DataFrame) -> DataFrame:
 
     A job's milestone in an export is its latest non-NULL value there. Only
     jobs present in both exports count; every export gets ten rows, zeros kept.
+    The per-(job, export) state is computed once; a ``lag`` window per job
+    pairs each state with the job's previous appearance, which counts only when
+    it is the table's previous export. A job holds one state row per export, so
+    even the busiest job's window is small.
     """
     state = (
         export.where(F.col("job_number").isNotNull())
         .groupBy("job_number", SNAPSHOT_COL)
         .agg(*[F.max(parse_datetime(m)).alias(m) for m in MILESTONES])
     )
-    dates = export_dates(export)
-    cur = state.join(dates, SNAPSHOT_COL).where(F.col("previous").isNotNull())
-    prev = state.select(
+    by_job = Window.partitionBy("job_number").orderBy(SNAPSHOT_COL)
+    paired = state.select(
         "job_number",
-        F.col(SNAPSHOT_COL).alias("previous"),
-        *[F.col(m).alias(f"p_{m}") for m in MILESTONES],
+        SNAPSHOT_COL,
+        *MILESTONES,
+        F.lag(SNAPSHOT_COL).over(by_job).alias("_seen_before"),
+        *[F.lag(m).over(by_job).alias(f"p_{m}") for m in MILESTONES],
     )
-    both = cur.join(prev, ["job_number", "previous"])
+    dates = export_dates(export)
+    both = paired.join(F.broadcast(dates), SNAPSHOT_COL).where(F.col("_seen_before") == F.col("previous"))
     counts = both.groupBy(SNAPSHOT_COL).agg(
         *[
             agg
