@@ -1,4 +1,4 @@
-"""Run-rate forecast: rank months, pick each scenario's reference months, project the month.
+"""Run-rate forecast: rank months, pick the months each scenario uses, project the month.
 
 All windows partition by source over the monthly funnel, which holds one row
 per source and month, so each window task is small whatever the raw data size.
