@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnel_kpi.operators.joins import BROADCAST_MAX_ROWS, maybe_broadcast
 from funnel_kpi.functions.parsing import (
     NULL_TOKEN,
     datetime_is_bad,
@@ -167,11 +168,12 @@ def export_dates(export: DataFrame) -> DataFrame:
     """Each export date with the export before it (``previous``; NULL for the first).
 
     The dates are one row per export, so they are read once and kept as a small
-    local table; every later join with them is a broadcast.
+    local table, marked for broadcast when their count is within the broadcast bound.
     """
     dates = sorted(r[0] for r in export.select(SNAPSHOT_COL).distinct().collect())
     rows = list(zip(dates, [None] + dates[:-1]))
-    return export.sparkSession.createDataFrame(rows, f"{SNAPSHOT_COL} date, previous date")
+    table = export.sparkSession.createDataFrame(rows, f"{SNAPSHOT_COL} date, previous date")
+    return maybe_broadcast(table, len(rows) <= BROADCAST_MAX_ROWS)
 
 
 def late_arriving_jobs(export: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def late_arriving_jobs(export: DataFrame) -> DataFrame:
     )
     dates = export_dates(export).withColumnRenamed(SNAPSHOT_COL, "first_seen")
     return (
-        per_job.join(F.broadcast(dates), "first_seen")
+        per_job.join(dates, "first_seen")
         .where(F.col("previous").isNotNull() & (F.col("received") < F.col("previous").cast("timestamp_ntz")))
         .select("job_number", "first_seen", "previous", "received")
     )
@@ -217,7 +219,7 @@ def snapshot_milestone_changes(export: DataFrame) -> DataFrame:
         *[F.lag(m).over(by_job).alias(f"p_{m}") for m in MILESTONES],
     )
     dates = export_dates(export)
-    both = paired.join(F.broadcast(dates), SNAPSHOT_COL).where(F.col("_seen_before") == F.col("previous"))
+    both = paired.join(dates, SNAPSHOT_COL).where(F.col("_seen_before") == F.col("previous"))
     counts = both.groupBy(SNAPSHOT_COL).agg(
         *[
             agg

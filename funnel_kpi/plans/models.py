@@ -37,6 +37,7 @@ from funnel_kpi.operators.cohorts import (
     start_cohorts,
 )
 from funnel_kpi.operators.joins import checked_small, maybe_broadcast
+from funnel_kpi.operators.profiling import export_dates
 from funnel_kpi.operators.forecast import forecast_current_month, rank_months, scenario_rates
 from funnel_kpi.operators.reshape import phase_empty_indicator, unpivot_phases, with_filler
 from funnel_kpi.operators.snapshots import latest_snapshot, retain_years, trailing_months
@@ -499,10 +500,10 @@ def monthly_funnel_by_run_date(export: DataFrame, source: str = DEFAULT_BRANCH)
             *[inc[c] for c in inc.columns], *[part[c] for c in part.columns if c not in month_keys]
         )
     measures = ["new_jobs", "new_wins", "rev", "rev_n", "pos_sum", "pos_n"]
-    dates = export.select(F.col(SNAPSHOT_COL).alias("as_of")).distinct()
+    dates = export_dates(export).select(F.col(SNAPSHOT_COL).alias("as_of"))
     first_export = inc.groupBy("week_date").agg(F.min(SNAPSHOT_COL).alias("_since"))
     # One grid row per month and every export date from the month's first export on.
-    grid = first_export.join(F.broadcast(dates), F.col("as_of") >= F.col("_since")).select(
+    grid = first_export.join(dates, F.col("as_of") >= F.col("_since")).select(
         "week_date", F.col("as_of").alias("_t"), F.lit(1).alias("_kind"), *[F.lit(None).alias(m) for m in measures]
     )
     events = inc.select(
