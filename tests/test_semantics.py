@@ -468,3 +468,20 @@ def test_monthly_funnel_checks_received_dates_of_every_export(spark):
     )
     with pytest.raises(PySparkException):
         M.monthly_funnel(export, AS_OF).collect()
+
+
+def test_datetime_parse_round_trip_on_newest_export(spark, data_root):
+    from funnel_kpi.plans import jobs
+    from funnel_kpi.schema import DATETIME_COLUMNS
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    raw = jobs.latest_snapshot_rows(spark, data_dir)
+    parsed = jobs.parse_export_datetimes(spark, data_dir)
+    for c in DATETIME_COLUMNS:
+        text = F.nullif(F.col(c), F.lit("null"))
+        second = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(
+            F.regexp_replace(F.substring(text, 1, 19), "T", " ")
+        )
+        want = sorted((r[0] for r in raw.select(second).collect()), key=str)
+        got = sorted((r[0] for r in parsed.select(F.date_format(c, "yyyy-MM-dd HH:mm:ss")).collect()), key=str)
+        assert got == want, c
