@@ -96,28 +96,35 @@ def _read_folder(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
     return spark.read.parquet(folder).select(*columns)
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: rows, distinct jobs, distinct rows and invoice numbers, to catch drops and repeats."""
     return P.snapshot_inventory(export_table(spark, data_dir))
 
 
 def jobs_missing_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs held by an older export but missing from the newest one, with where they were last seen."""
     return P.jobs_missing_from_latest(export_table(spark, data_dir))
 
 
 def late_arriving_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs first seen in an export although received before the previous export was taken."""
     return P.late_arriving_jobs(export_table(spark, data_dir))
 
 
 def export_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (export, job, invoice) combinations, telling exact repeats from changed values."""
     return P.export_grain_duplicates(export_table(spark, data_dir))
 
 
 def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export and text column: real NULLs and the text ``null``."""
     return P.export_null_profile(export_table(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of the newest export that differ only in case, surrounding space or Unicode form."""
     return P.label_variants(Run(spark, data_dir).latest())
 
 
 def snapshot_milestone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export and milestone: jobs newly set, cleared or changed since the previous export."""
     return P.snapshot_milestone_changes(export_table(spark, data_dir))
