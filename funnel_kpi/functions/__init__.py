@@ -1,0 +1 @@
+"""Column expressions: strict parsing of export text, calendar arithmetic and job flags."""

@@ -1,0 +1 @@
+"""DataFrame operators: snapshot selection, aggregation, statistics, reshaping, forecasting, data tests and export profiling."""

@@ -1,0 +1 @@
+"""Structured Streaming over export files as they land."""
