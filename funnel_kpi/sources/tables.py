@@ -52,11 +52,13 @@ def new_run_dir(spark: SparkSession, prefix: str = "run") -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    """True when a table folder is present at ``path``.
+
+    Any existing folder counts, so an upsert or audit always merges into what is
+    there and never replaces a table it did not write; a first write that was
+    interrupted leaves only hidden files, which read as an empty table.
+    """
+    return folder_exists(spark, path)
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
