@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_kpi.operators.snapshots import exports_up_to
 from funnel_kpi.plans import jobs
 from funnel_kpi.plans import models as M
 
