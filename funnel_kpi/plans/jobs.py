@@ -76,6 +76,7 @@ from funnel_kpi.plans.report_jobs import (
     division_normalized_kpi,
     cycle_time_by_division,
     referral_channel_mix,
+    forecast_scenario_scorecard,
 )
 from funnel_kpi.plans.forecast_jobs import (
     monthly_funnel,

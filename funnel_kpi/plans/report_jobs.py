@@ -337,3 +337,22 @@ def referral_channel_mix(spark: SparkSession, data_dir: str, as_of: dt.date | No
         c = counts[k].eqNullSafe(sums[k])
         cond = c if cond is None else cond & c
     return counts.join(sums, cond).select(*[counts[k] for k in keys], "leads", "wins", "won_invoiced")
+
+
+def forecast_scenario_scorecard(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
+) -> DataFrame:
+    """Per forecast mode: months compared and the mean absolute and mean signed error of wins and revenue.
+
+    Built on :func:`forecast_accuracy`; rows whose forecast is NULL are not
+    compared. A NULL mode is its own group, as stored.
+    """
+    rows = forecast_accuracy(spark, data_dir, as_of, branch)
+    compared_wins = F.col("wins_error").isNotNull()
+    return rows.groupBy("source", "forecast_mode").agg(
+        F.count_if(compared_wins).alias("months_compared"),
+        F.avg(F.abs("wins_error")).alias("mean_abs_wins_error"),
+        F.avg("wins_error").alias("mean_wins_error"),
+        F.avg(F.abs("revenue_error")).alias("mean_abs_revenue_error"),
+        F.avg("revenue_error").alias("mean_revenue_error"),
+    )
