@@ -245,6 +245,39 @@ def snapshot_milestone_changes(export: DataFrame) -> DataFrame:
     ).select(SNAPSHOT_COL, "milestone", "v.newly_set", "v.cleared", "v.changed")
 
 
+def future_dated_milestones(export: DataFrame) -> DataFrame:
+    """Per export and milestone: rows dated after the day the export was taken, and the latest such date.
+
+    An export cannot know a milestone that has not happened yet, so such dates
+    are typing mistakes (a year decades ahead) that push jobs into far-future
+    activity months. One aggregation per export; only milestones with at least
+    one such row are reported.
+    """
+    day_after = F.date_add(F.col(SNAPSHOT_COL), 1).cast("timestamp_ntz")
+    parsed = export.select(SNAPSHOT_COL, *[parse_datetime(m).alias(m) for m in MILESTONES])
+    wide = parsed.groupBy(SNAPSHOT_COL).agg(
+        *[
+            agg
+            for m in MILESTONES
+            for agg in (
+                F.count_if(F.col(m) >= day_after).alias(f"n_{m}"),
+                F.max(F.when(F.col(m) >= day_after, F.col(m))).alias(f"x_{m}"),
+            )
+        ]
+    )
+    return (
+        _stack(
+            wide,
+            [SNAPSHOT_COL],
+            list(MILESTONES),
+            "milestone",
+            lambda m: F.struct(F.col(f"n_{m}").alias("rows"), F.col(f"x_{m}").alias("latest")).alias("v"),
+        )
+        .select(SNAPSHOT_COL, "milestone", "v.rows", "v.latest")
+        .where(F.col("rows") > 0)
+    )
+
+
 @F.pandas_udf(T.StringType())
 def normalize_label(values: pd.Series) -> pd.Series:
     """Unicode NFC form, surrounding white space removed, lower case."""

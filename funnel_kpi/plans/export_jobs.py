@@ -125,6 +125,11 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.label_variants(Run(spark, data_dir).latest())
 
 
+def future_dated_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export and milestone: rows dated after the export was taken, with the latest such date."""
+    return P.future_dated_milestones(export_table(spark, data_dir))
+
+
 def snapshot_milestone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export and milestone: jobs newly set, cleared or changed since the previous export."""
     return P.snapshot_milestone_changes(export_table(spark, data_dir))

@@ -42,6 +42,7 @@ from funnel_kpi.plans.export_jobs import (
     export_grain_duplicates,
     export_null_profile,
     label_variants,
+    future_dated_milestones,
     snapshot_milestone_changes,
 )
 from funnel_kpi.plans.job_measures import (
