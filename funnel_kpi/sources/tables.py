@@ -62,6 +62,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system the session uses for it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
