@@ -485,3 +485,18 @@ def test_datetime_parse_round_trip_on_newest_export(spark, data_root):
         want = sorted((r[0] for r in raw.select(second).collect()), key=str)
         got = sorted((r[0] for r in parsed.select(F.date_format(c, "yyyy-MM-dd HH:mm:ss")).collect()), key=str)
         assert got == want, c
+
+
+def test_label_folding_joins_case_space_and_unicode_variants(spark):
+    from funnel_kpi.operators.profiling import label_variants
+
+    # Made-up division labels: composed and decomposed accents, case and space variants.
+    composed, decomposed = "caf\u00e9", "cafe\u0301"
+    rows = [{"job_number": f"J{i}", "division": d} for i, d in enumerate(
+        [composed, decomposed, "Café ", "water", " WATER", "water", "null", None]
+    )]
+    got = {
+        (r.column_name, r.normalized): (r.variants, r.rows)
+        for r in label_variants(export_rows(spark, rows)).collect()
+    }
+    assert got == {("division", "café"): (3, 3), ("division", "water"): (2, 3)}
