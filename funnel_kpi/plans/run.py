@@ -65,8 +65,12 @@ class Run:
         """The newest export date: from partition folder names when the export is partitioned,
         else from a one-column aggregate."""
         if self._newest is None:
-            listed = partition_dates(self.spark, table_path(self.data_dir, "job_export"))
-            self._newest = listed[-1] if listed else newest_snapshot_date(self.export)
+            path = table_path(self.data_dir, "job_export")
+            listed = partition_dates(self.spark, path)
+            if listed:
+                self._newest = listed[-1]
+            else:
+                self._newest = newest_snapshot_date(read_export(self.spark, path, spread=False))
         return self._newest
 
     @property

@@ -14,7 +14,7 @@ from funnel_kpi.schema import RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COL
 SMALL_SCAN_SPLITS = 16
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """Every snapshot of the export, read with the declared all-text schema (no inference).
 
     ``path`` may be one Parquet file, a folder of files, or a table partitioned by
@@ -24,9 +24,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     splits (a small export written as one or two row groups) and the cluster
     has more task slots, rows are spread round-robin first so every slot parses;
     filters and column pruning still reach the scan. Any export with more than
-    ``SMALL_SCAN_SPLITS`` splits is read as it is, without that shuffle.
+    ``SMALL_SCAN_SPLITS`` splits is read as it is, without that shuffle, and so is
+    any read with ``spread=False`` (for lookups that read a column or two).
     """
     export = spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    if not spread:
+        return export
     slots = spark.sparkContext.defaultParallelism
     splits = export.rdd.getNumPartitions()
     if splits <= SMALL_SCAN_SPLITS and splits < slots:
