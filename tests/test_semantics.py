@@ -16,6 +16,7 @@ from funnel_kpi.functions import dates as D
 from funnel_kpi.functions import flags as FL
 from funnel_kpi.functions.parsing import parse_amount, parse_datetime
 from funnel_kpi.operators.cohorts import median_and_mean
+from funnel_kpi.operators.profiling import future_dated_milestones, label_variants
 from funnel_kpi.operators.reshape import month_filler
 from funnel_kpi.plans import models as M
 from tests.builders import export_rows, funnel_rows
@@ -488,8 +489,6 @@ def test_datetime_parse_round_trip_on_newest_export(spark, data_root):
 
 
 def test_label_folding_joins_case_space_and_unicode_variants(spark):
-    from funnel_kpi.operators.profiling import label_variants
-
     # Made-up division labels: composed and decomposed accents, case and space variants.
     composed, decomposed = "caf\u00e9", "cafe\u0301"
     rows = [{"job_number": f"J{i}", "division": d} for i, d in enumerate(
@@ -500,3 +499,21 @@ def test_label_folding_joins_case_space_and_unicode_variants(spark):
         for r in label_variants(export_rows(spark, rows)).collect()
     }
     assert got == {("division", "café"): (3, 3), ("division", "water"): (2, 3)}
+
+
+def test_future_dated_milestones_boundary(spark):
+    snap = dt.date(2024, 6, 10)
+    rows = [
+        {"job_number": "same-day", "date_closed": "2024-06-10 23:59:59"},
+        {"job_number": "next-day", "date_closed": "2024-06-11 00:00:00"},
+        {"job_number": "typo", "date_closed": "2092-06-01"},
+        {"job_number": "open", "date_contacted": "2024-06-12 08:00:00"},
+    ]
+    got = {
+        r.milestone: (r.rows, r.latest)
+        for r in future_dated_milestones(export_rows(spark, rows, snapshot=snap)).collect()
+    }
+    assert got == {
+        "date_closed": (2, dt.datetime(2092, 6, 1)),
+        "date_contacted": (1, dt.datetime(2024, 6, 12, 8)),
+    }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from funnel_kpi.operators import quality as Q
 from funnel_kpi.plans import jobs
 from funnel_kpi.plans import models as M
+from funnel_kpi.plans.report_jobs import forecast_accuracy
 from funnel_kpi.schema import (
     FORECAST_DAY_KEYS,
     FORECAST_DAY_SCHEMA,
@@ -161,3 +162,43 @@ def test_newest_export_from_partition_folders(spark, scratch):
     assert partition_dates(spark, target) == [dt.date(2024, 5, 1), dt.date(2024, 6, 1)]
     assert jobs.Run(spark, scratch).newest == dt.date(2024, 6, 1)
     assert partition_dates(spark, f"{scratch}/missing") == []
+
+
+def test_forecast_accuracy_against_actual_months(spark, scratch):
+    snap = dt.date(2024, 6, 10)
+    export = export_rows(
+        spark,
+        [
+            {"job_number": "J1", "date_started": "2024-04-02", "date_closed": "2024-04-15", "total_invoiced": "$100.00"},
+            {"job_number": "J2", "date_started": "2024-05-03", "total_invoiced": "$50.00"},
+            {"job_number": "J3", "date_received": "2024-05-20"},
+        ],
+        snapshot=snap,
+    )
+    export.write.parquet(f"{scratch}/job_export.parquet")
+
+    def stored(source, month, mode, wins, revenue):
+        row = dict.fromkeys(FORECAST_MONTH_SCHEMA.fieldNames())
+        row.update(source=source, week_date=dt.datetime.fromisoformat(month), forecast_mode=mode,
+                   wins_in_month=wins, total_invoiced_in_month=revenue)
+        return tuple(row[c] for c in FORECAST_MONTH_SCHEMA.fieldNames())
+
+    spark.createDataFrame(
+        [
+            stored("Northside", "2024-04-01", "Last Month", 2.0, 150.0),
+            stored("Northside", "2024-05-01", "Best Month", 1.0, 40.0),
+            stored("Northside", "2024-03-01", "Trailing 3 Months", 3.0, 10.0),
+            stored("Northside", "2024-06-01", "Last Month", 9.0, 9.0),
+            stored("Lakeshore", "2024-04-01", "Last Month", 5.0, 5.0),
+        ],
+        FORECAST_MONTH_SCHEMA,
+    ).write.parquet(f"{scratch}/forecast_month_store.parquet")
+    got = {
+        (r.forecast_mode, r.week_date.month): (r.actual_wins, r.wins_error, r.actual_revenue, r.revenue_error)
+        for r in forecast_accuracy(spark, scratch, as_of=snap).collect()
+    }
+    assert got == {
+        ("Last Month", 4): (1, 1.0, 100.0, 50.0),
+        ("Best Month", 5): (1, 0.0, 50.0, -10.0),
+        ("Trailing 3 Months", 3): (0, 3.0, 0.0, 10.0),
+    }
