@@ -85,11 +85,16 @@ def _postings(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     return stored(spark, rare.select("p.k", "p.value", "node"))
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(u, v)`` whose signatures agree enough and whose whole sets are similar."""
+def _agreeing(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs ``(u, v)`` whose signatures agree in enough coordinates."""
     left = signatures.select(F.col("node").alias("u"), F.col("signature").alias("a"))
     right = signatures.select(F.col("node").alias("v"), F.col("signature").alias("b"))
-    near = pairs.join(left, "u").join(right, "v").where(_matches("a", "b") >= MATCHES).select("u", "v")
+    near = pairs.join(left, "u").join(right, "v").where(_matches("a", "b") >= MATCHES)
+    return near.select("u", "v")
+
+
+def _confirmed(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(u, v)`` whose whole sets are similar."""
     left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
@@ -175,9 +180,10 @@ def near_duplicate_groups(
                 .groupBy("u")
                 .agg(F.max_by("v", "n").alias("v"))
             )
+            near = _agreeing(pairs, signatures)
         else:
-            pairs = _remaining_pairs(placed, open_lists)
-        found = stored(spark, _confirmed(pairs, signatures, sets, percent))
+            near = _remaining_pairs(placed.join(signatures, "node"), open_lists)
+        found = stored(spark, _confirmed(near, sets, percent))
         if found.isEmpty():
             continue
         links = links.unionByName(found)
@@ -204,9 +210,10 @@ def near_duplicate_groups(
 
 
 def _remaining_pairs(placed: DataFrame, open_lists: DataFrame) -> DataFrame:
-    """All pairs on a posting list whose nodes are in different groups.
+    """All pairs of agreeing signatures on a posting list whose nodes are in different groups.
 
     The list's largest group never meets itself: only nodes outside it look for partners.
+    Signatures are compared while the lists are merged, so other pairs are never written.
     """
     members = placed.join(open_lists.select("k", "value"), ["k", "value"])
     largest = (
@@ -218,13 +225,24 @@ def _remaining_pairs(placed: DataFrame, open_lists: DataFrame) -> DataFrame:
     outside = (
         members.join(largest, ["k", "value"])
         .where(F.col("component") != F.col("main"))
-        .select("k", "value", "main", F.col("node").alias("a"), F.col("component").alias("a_group"))
+        .select(
+            "k",
+            "value",
+            "main",
+            F.col("node").alias("a"),
+            F.col("component").alias("a_group"),
+            F.col("signature").alias("a_signature"),
+        )
     )
+    others = members.withColumnsRenamed({"k": "k2", "value": "value2"})
     return (
-        outside.join(members, ["k", "value"])
-        .where(
-            (F.col("a_group") != F.col("component"))
+        outside.join(
+            others,
+            (F.col("k") == F.col("k2"))
+            & (F.col("value") == F.col("value2"))
+            & (F.col("a_group") != F.col("component"))
             & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node")))
+            & (_matches("a_signature", "signature") >= MATCHES),
         )
         .select(F.greatest("a", "node").alias("u"), F.least("a", "node").alias("v"))
         .distinct()
