@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 NULL_TOKEN = "null"
 
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss with an optional fraction.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
 # An optional sign, digits and an optional fraction (money after removing "$" and ",").
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Characters removed from money text before it is read.
 MONEY_STRIP = "$,"

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnel_kpi.operators.joins import BROADCAST_MAX_ROWS, maybe_broadcast
 from funnel_kpi.functions.parsing import (
     NULL_TOKEN,
     datetime_is_bad,
@@ -42,8 +41,14 @@ def _stack(df: DataFrame, keep: list[str], names: list[str], label: str, value_o
 
 
 def row_multiplicity(export: DataFrame) -> DataFrame:
-    """Distinct export rows over all 51 columns with how often each occurs (NULLs equal)."""
-    return export.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Distinct export rows over all 51 columns with how often each occurs (NULLs equal).
+
+    Rows are told apart by a digest of their JSON text, which names every non-NULL column and
+    escapes its value, so long notes are not shuffled. Returns the grain columns and ``_copies``.
+    """
+    digest = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256).alias("_digest")
+    grain = [SNAPSHOT_COL, "job_number", "invoice_number"]
+    return export.select(*grain, digest).groupBy(*grain, "_digest").agg(F.count("*").alias("_copies"))
 
 
 def snapshot_inventory(export: DataFrame) -> DataFrame:
@@ -172,8 +177,7 @@ def export_dates(export: DataFrame) -> DataFrame:
     """
     dates = sorted(r[0] for r in export.select(SNAPSHOT_COL).distinct().collect())
     rows = list(zip(dates, [None] + dates[:-1]))
-    table = export.sparkSession.createDataFrame(rows, f"{SNAPSHOT_COL} date, previous date")
-    return maybe_broadcast(table, len(rows) <= BROADCAST_MAX_ROWS)
+    return export.sparkSession.createDataFrame(rows, f"{SNAPSHOT_COL} date, previous date")
 
 
 def late_arriving_jobs(export: DataFrame) -> DataFrame:

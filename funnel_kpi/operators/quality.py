@@ -60,7 +60,9 @@ def key_text(df: DataFrame, keys: list[str]) -> Column:
     parts = []
     for k in keys:
         t = types[k]
-        if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
+        if isinstance(t, T.TimestampNTZType):  # its own text, which no time zone touches
+            parts.append(F.substring(F.col(k).cast("string"), 1, 19))
+        elif isinstance(t, T.TimestampType):
             parts.append(F.date_format(F.col(k), "yyyy-MM-dd HH:mm:ss"))
         elif isinstance(t, T.DateType):
             parts.append(F.date_format(F.col(k), "yyyy-MM-dd"))

@@ -39,9 +39,7 @@ def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_jobs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Type the newest export into the clean job table (replaced in full; a bad value fails the run)."""
     run = Run(spark, data_dir, warehouse=warehouse)
-    path = run.path("clean_jobs")
-    S.write_table(run.clean(), path)
-    return spark.read.parquet(path)
+    return S.write_table(run.clean(), run.path("clean_jobs"))
 
 
 def parse_export_datetimes(spark: SparkSession, data_dir: str) -> DataFrame:

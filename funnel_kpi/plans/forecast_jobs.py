@@ -83,6 +83,19 @@ def run_rate_forecast(
     return Run(spark, data_dir, as_of, branch).forecast()
 
 
+def run_month_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    branch: str = DEFAULT_BRANCH,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Publish the run month's forecast, which mistyped future closing dates can't displace."""
+    run = Run(spark, data_dir, as_of, branch, warehouse)
+    funnel = M.monthly_funnel_counts(run.export, branch)
+    return run.publish("run_month_forecast", M.run_month_forecast(funnel, run.as_of, branch))
+
+
 def seed_store(run: Run, name: str, store: DataFrame, partition_by: str) -> str:
     """Copy a stored forecast table into this run's warehouse as the upsert target."""
     path = run.path(name)
@@ -152,25 +165,24 @@ def _replay(
 ) -> None:
     """Upsert each export date's forecast in date order, resuming after the last finished date.
 
-    The forecasts of all export dates, each seeing only the exports taken on or
-    before its date, are computed together in one distributed pass and stored
-    once; the loop then applies one small upsert per date. A finished date is
-    recorded in ``progress`` after its upsert; an interrupted step is simply
-    redone, which the idempotent upsert allows.
+    The forecasts of all unfinished dates, each seeing only the exports taken on or before its
+    date, are computed in one distributed pass of this run and stored; the loop then applies
+    one small upsert per date. A finished date is recorded in ``progress`` after its upsert; an
+    interrupted step is simply redone, which the idempotent upsert allows. Exports that arrive
+    between two runs are replayed by the later one.
     """
     spark = run.spark
-    stored = f"{progress}_forecasts"
-    if not S.table_exists(spark, stored):
-        funnels = M.monthly_funnel_by_run_date(run.export, run.branch)
-        S.write_table(M.run_rate_forecast_by_run_date(funnels), stored)
-    forecasts = spark.read.parquet(stored)
     done: set[dt.date] = set()
     if S.table_exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).collect()}
-    dates = sorted(r[0] for r in run.export.select(SNAPSHOT_COL).distinct().collect())
-    for d in dates:
-        if d in done:
-            continue
+        done = {r[0] for r in spark.read.schema("finished date").parquet(progress).collect()}
+    dates = {r[0] for r in run.export.select(SNAPSHOT_COL).distinct().collect()}
+    todo = sorted(dates - done)
+    if not todo:
+        return
+    funnels = M.monthly_funnel_by_run_date(run.export, run.branch)
+    due = F.col("as_of").isin(todo)
+    forecasts = S.stored(spark, M.run_rate_forecast_by_run_date(funnels).where(due))
+    for d in todo:
         forecast = forecasts.where(F.col("as_of") == F.lit(d)).drop("as_of")
         S.upsert_table(spark, new_rows(forecast, d), path, schema, keys, partition_by)
         spark.createDataFrame([(d,)], "finished date").write.mode("append").parquet(progress)

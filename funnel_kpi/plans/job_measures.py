@@ -41,7 +41,7 @@ def calendar_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month each export row counts in for the monthly funnel: closing month, else start month."""
-    export = export_table(spark, data_dir)
+    export = M.require_parseable(export_table(spark, data_dir), ["date_started"])
     return export.select(
         SNAPSHOT_COL,
         "job_number",

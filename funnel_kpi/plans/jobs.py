@@ -76,6 +76,7 @@ from funnel_kpi.plans.report_jobs import (
     forecast_accuracy,
     division_normalized_kpi,
     cycle_time_by_division,
+    receivables_aging,
     referral_channel_mix,
     forecast_scenario_scorecard,
 )
@@ -86,6 +87,7 @@ from funnel_kpi.plans.forecast_jobs import (
     trailing_twelve_months,
     month_rankings,
     scenario_rates_by_source,
+    run_month_forecast,
     run_rate_forecast,
     seed_store,
     forecast_by_month,

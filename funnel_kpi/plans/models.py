@@ -36,7 +36,6 @@ from funnel_kpi.operators.cohorts import (
     rollup_jobs,
     start_cohorts,
 )
-from funnel_kpi.operators.joins import checked_small, maybe_broadcast
 from funnel_kpi.operators.profiling import export_dates
 from funnel_kpi.operators.forecast import forecast_current_month, rank_months, scenario_rates
 from funnel_kpi.operators.reshape import phase_empty_indicator, unpivot_phases, with_filler
@@ -54,6 +53,7 @@ from funnel_kpi.schema import (
     REPORT_SOURCE,
     SNAPSHOT_COL,
 )
+from funnel_kpi.sources.tables import stored
 
 
 # ---------------------------------------------------------------- typing
@@ -92,11 +92,6 @@ def require_parseable(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def type_export(export: DataFrame) -> DataFrame:
-    """All 50 columns typed and renamed (export order), ``snapshot_date`` kept last."""
-    return export.select(*[typed_column(c) for c in RAW_TEXT_COLUMNS], SNAPSHOT_COL)
-
-
 def clean_jobs(export: DataFrame, snapshot: dt.date | None = None) -> DataFrame:
     """The newest export, typed: 50 columns, five of them renamed; a bad value fails the job."""
     return latest_snapshot(export, snapshot).select(*[typed_column(c) for c in RAW_TEXT_COLUMNS])
@@ -183,7 +178,7 @@ def attach_cohort_stats(base: DataFrame) -> DataFrame:
     when their size allows, broadcast, so the wide job rows are never shuffled
     by week or month (a busy week cannot pile its rows into one task).
     """
-    stats, fits = checked_small(cohort_ticket_stats(base))
+    stats = stored(base.sparkSession, cohort_ticket_stats(base))
     out = base
     for period, key in COHORT_PERIODS:
         side = stats.where(F.col("period") == period).select(
@@ -195,7 +190,6 @@ def attach_cohort_stats(base: DataFrame) -> DataFrame:
                 if p == period
             ],
         )
-        side = maybe_broadcast(side, fits)
         out = out.join(side, (out["branch"] == side["_b"]) & out[key].eqNullSafe(side["_k"]), "left")
         out = out.drop("_b", "_k")
     return out.select(*base.columns, *[name for name, *_ in COHORT_COLUMNS])
@@ -398,10 +392,12 @@ def job_detail(report: DataFrame) -> DataFrame:
 def funnel_rows(export: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     """Export rows reduced to what the monthly funnel needs: activity month, job, win, amount.
 
-    Reads five export columns (and ``snapshot_date`` when asked); the received
-    date is checked but not used.
+    Reads six export columns (and ``snapshot_date`` when asked). Dates that a row's outcome
+    does not depend on are checked all the same.
     """
-    checked = require_parseable(export, ["date_received"])
+    checked = require_parseable(
+        export, ["date_received", "date_started", "date_of_work_authorization"]
+    )
     closed = parse_datetime("date_closed")
     started = parse_datetime("date_started")
     authorized = parse_datetime("date_of_work_authorization")
@@ -545,6 +541,24 @@ def run_rate_forecast(funnel: DataFrame, as_of: dt.date) -> DataFrame:
     return forecast_current_month(ranked, scenario_rates(ranked), as_of)
 
 
+def run_month_forecast(funnel: DataFrame, as_of: dt.date, source: str) -> DataFrame:
+    """The run month projected under the three scenarios, whatever later months hold.
+
+    Months after the run month, which only mistyped dates create, are left out; a run month
+    without activity counts as a month with no jobs.
+    """
+    month = F.trunc(F.lit(as_of), "month").cast("timestamp_ntz")
+    known = trailing_months(funnel, as_of, 12).where(F.col("week_date") <= month)
+    zeros = [F.lit(0).cast(funnel.schema[c].dataType).alias(c) for c in funnel.columns[2:]]
+    idle = (
+        known.agg(F.count_if(F.col("week_date") == month).alias("n"))
+        .where("n = 0")
+        .select(F.lit(source).alias("source"), month.alias("week_date"), *zeros)
+    )
+    ranked = rank_months(known.unionByName(idle))
+    return forecast_current_month(ranked, scenario_rates(ranked), as_of)
+
+
 def forecast_log_rows(forecast: DataFrame, as_of: dt.date) -> DataFrame:
     """Rows of the daily forecast log for a run on ``as_of``."""
     return forecast.select(

@@ -84,13 +84,14 @@ def quality_report(
 ) -> DataFrame:
     """Run the declared data tests on freshly built published tables; report, never block."""
     run = Run(spark, data_dir, as_of, branch)
-    report = run.report()
-    forecast = run.forecast()
+    base = S.stored(spark, run.base())
+    report = S.stored(spark, M.job_report(base))
+    forecast = S.stored(spark, run.forecast())
     tables = {
         "phase_durations": M.phase_durations(report),
         "operations_kpi": M.operations_kpi(report),
         "job_detail": M.job_detail(report),
-        "published_leads": run.leads(),
+        "published_leads": M.lead_list(base),
         "forecast_by_month": S.upsert_rows(
             forecast_month_store(spark, data_dir),
             trailing_months(forecast, run.as_of).select(*FORECAST_MONTH_SCHEMA.fieldNames()),
@@ -119,21 +120,17 @@ def refresh_reporting_tables(
     stored tables.
     """
     run = Run(spark, data_dir, as_of, branch, warehouse, now)
-    clean_path = run.path("clean_jobs")
-    S.write_table(run.clean(), clean_path)
-    clean = spark.read.parquet(clean_path)
+    clean = S.write_table(run.clean(), run.path("clean_jobs"))
     base = M.job_base(clean, run.as_of, branch)
     S.write_table(M.attach_cohort_stats(base), run.path("enriched_jobs"))
-    report = M.job_report(base)
+    report = S.stored(spark, M.job_report(base))
     stored = {
         "phase_durations": run.publish("phase_durations", M.phase_durations(report)),
         "operations_kpi": run.publish("operations_kpi", M.operations_kpi(report)),
         "job_detail": run.publish("job_detail", M.job_detail(report)),
         "published_leads": run.publish("published_leads", M.lead_list(base)),
     }
-    forecast_path = run.path("forecast_run_rate")
-    S.write_table(run.forecast(), forecast_path)
-    forecast = spark.read.parquet(forecast_path)
+    forecast = run.publish("forecast_run_rate", run.forecast())
     month_path = seed_store(run, "forecast_by_month", forecast_month_store(spark, data_dir), "week_date")
     S.upsert_table(
         spark,

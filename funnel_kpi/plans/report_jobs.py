@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from funnel_kpi.functions import dates as D
 from funnel_kpi.operators import profiling as P
 from funnel_kpi.operators.cohorts import distinct_job_counts, group_statistics, rollup_jobs, start_cohorts
-from funnel_kpi.operators.joins import checked_small, maybe_broadcast
 from funnel_kpi.operators.snapshots import retain_years
 from funnel_kpi.plans import models as M
 from funnel_kpi.schema import DEFAULT_BRANCH, MILESTONES
@@ -266,8 +265,8 @@ def division_normalized_kpi(spark: SparkSession, data_dir: str, as_of: dt.date |
     """The operations KPI with division labels folded (Unicode NFC, surrounding space, case).
 
     The text ``null`` folds to a NULL division. Only the distinct labels pass
-    through the normalizer; the resulting label map is materialized, size-checked
-    and broadcast, so the report rows are not shuffled for it.
+    through the normalizer; the resulting label map is stored, so Spark knows its size
+    and broadcasts it only while that is small.
     """
     report = Run(spark, data_dir, as_of).report()
     labels = report.select("division").where(F.col("division").isNotNull()).distinct()
@@ -275,12 +274,32 @@ def division_normalized_kpi(spark: SparkSession, data_dir: str, as_of: dt.date |
     label_map = labels.select(
         F.col("division").alias("_raw"), F.when(folded != F.lit("null"), folded).alias("_folded")
     )
-    label_map, fits = checked_small(label_map)
-    side = maybe_broadcast(label_map, fits)
+    side = S.stored(spark, label_map)
     mapped = report.join(side, report["division"] == side["_raw"], "left")
     return M.operations_kpi(mapped.withColumn("division", F.col("_folded")).drop("_raw", "_folded"))
 
 
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers still owe per division, by age of the invoice in steps of 30 days.
+
+    Reads the newest export. A line exported twice is one debt, so equal rows count once. Rows
+    without an invoiced amount drop out; nothing collected counts as 0; credit notes stay.
+    """
+    run = Run(spark, data_dir)
+    age = F.datediff(F.lit(run.newest), F.col("date_invoiced").cast("date"))
+    lines = run.clean().distinct().where(F.col("total_invoiced").isNotNull())
+    collected = F.coalesce(F.col("total_collected"), F.lit(0.0))
+    return (
+        lines.groupBy("division", (F.floor(age / 30) * 30).cast("long").alias("age_from"))
+        .agg(
+            F.count("*").alias("invoice_rows"),
+            F.round(F.sum("total_invoiced"), 2).alias("invoiced"),
+            F.round(F.sum(collected), 2).alias("collected"),
+        )
+        .withColumn("outstanding", F.round(F.col("invoiced") - F.col("collected"), 2))
+    )
+
+
 # Milestones measured from received by the cycle-time report.
 CYCLE_MILESTONES = MILESTONES[1:]
 

@@ -70,7 +70,7 @@ class Run:
             if listed:
                 self._newest = listed[-1]
             else:
-                self._newest = newest_snapshot_date(read_export(self.spark, path, spread=False))
+                self._newest = newest_snapshot_date(self.export)
         return self._newest
 
     @property
@@ -126,8 +126,6 @@ class Run:
 
     def publish(self, table: str, df: DataFrame) -> DataFrame:
         """Replace ``table`` in full, record the build, return the stored table."""
-        path = self.path(table)
-        S.write_table(df, path)
-        stored = self.spark.read.parquet(path).select(*df.columns)
+        stored = S.write_table(df, self.path(table))
         self.record(table, stored.count())
         return stored

@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnel_kpi.schema import DEFAULT_BRANCH, RAW_COLUMNS
+from funnel_kpi.schema import DEFAULT_BRANCH
 from funnel_kpi.sources import tables as S
-from funnel_kpi.sources.export import newest_snapshot_date
 from funnel_kpi.streaming import export_stream as ST
-from funnel_kpi.plans.run import export_table
+
+# Export files taken into one micro-batch, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 64
 
 
 def _landing(data_dir: str) -> tuple[str, str]:
@@ -30,22 +31,22 @@ def stream_ingest_job_export(
     target = target or f"{run_dir}/job_export"
     checkpoint = checkpoint or f"{run_dir}/checkpoint"
     source, base = _landing(data_dir)
-    ST.ingest_stream(ST.export_stream(spark, source, base), target, checkpoint)
+    ST.ingest_stream(ST.export_stream(spark, source, base, FILES_PER_BATCH), target, checkpoint)
     return ST.read_ingested(spark, target)
 
 
 def stream_quarantine_export(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Validate arriving export rows: accepted rows to one table, the rest (with ``bad_columns``) to quarantine.
+    """Validate arriving export rows: accepted ones go on, the rest (with ``bad_columns``) to quarantine.
 
-    Returns the quarantined rows.
+    Returns the quarantined rows; both kinds are in ``work_dir/checked``.
     """
     work_dir = work_dir or S.new_run_dir(spark, "stream-quarantine")
     source, base = _landing(data_dir)
-    accepted, quarantine = f"{work_dir}/accepted", f"{work_dir}/quarantine"
-    ST.quarantine_stream(ST.export_stream(spark, source, base), accepted, quarantine, f"{work_dir}/checkpoint")
-    return ST.read_batches(spark, quarantine, list(RAW_COLUMNS) + ["bad_columns"])
+    stream = ST.export_stream(spark, source, base, FILES_PER_BATCH)
+    ST.quarantine_stream(stream, f"{work_dir}/checked", f"{work_dir}/checkpoint")
+    return ST.read_checked(spark, f"{work_dir}/checked", "quarantined")
 
 
 def stream_monthly_funnel(
@@ -58,7 +59,6 @@ def stream_monthly_funnel(
     """Keep the monthly funnel current from arriving export rows; the result equals the batch funnel."""
     work_dir = work_dir or S.new_run_dir(spark, "stream-funnel")
     source, base = _landing(data_dir)
-    state = f"{work_dir}/state"
-    ST.funnel_state_stream(ST.export_stream(spark, source, base), state, f"{work_dir}/checkpoint")
-    as_of = as_of or newest_snapshot_date(export_table(spark, data_dir))
-    return ST.funnel_from_state(spark, state, as_of, branch)
+    stream = ST.export_stream(spark, source, base, FILES_PER_BATCH)
+    ST.funnel_parts_stream(stream, f"{work_dir}/parts", f"{work_dir}/checkpoint")
+    return ST.funnel_from_parts(spark, f"{work_dir}/parts", as_of, branch)

@@ -1,14 +1,16 @@
 """Table sinks: full replacement, keyed upsert and the build audit log.
 
-Tables are Parquet folders addressed by path, so the same code runs on a local
-disk, HDFS or an object store. Writes that read their own target first cut the
-lineage with ``checkpoint()`` (stored in the session's checkpoint folder) before
-replacing files, because Spark refuses to overwrite a path the plan still reads.
+Tables are folders addressed by path, so the same code runs on a local disk, HDFS or an
+object store. Every full write makes a new version folder (``v000000001``, ...) inside the
+table's folder. A version counts once Spark has committed it, and readers take the newest
+committed one: a run that fails or stops leaves the table as it was, and a result may read the
+table it replaces. Older versions stay until an operator of the warehouse removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +53,33 @@ def new_run_dir(spark: SparkSession, prefix: str = "run") -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder is present at ``path``.
+VERSION_NAME = re.compile(r"v(\d{9})")
+
+
+def _entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
 
-    Any existing folder counts, so an upsert or audit always merges into what is
-    there and never replaces a table it did not write; a first write that was
-    interrupted leaves only hidden files, which read as an empty table.
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the table's committed rows, or None if there is no table.
+
+    That is the newest committed version, or ``path`` itself for a plain table written by
+    other means. Hidden leftovers of an interrupted write are no table.
     """
-    return folder_exists(spark, path)
+    names = _entries(spark, path)
+    for name in sorted(filter(VERSION_NAME.fullmatch, names), reverse=True):
+        if "_SUCCESS" in _entries(spark, f"{path}/{name}"):
+            return f"{path}/{name}"
+    plain = [n for n in names if n[0] not in "._" and not VERSION_NAME.fullmatch(n)]
+    return path if plain else None
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a committed table is stored at ``path``."""
+    return current_folder(spark, path) is not None
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -71,24 +92,34 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    folder = current_folder(spark, path) or path
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a table in full (never append)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared storage and read it back.
 
+    This cuts the lineage, so a lost executor costs at most its running tasks, and tells Spark
+    the table's size in bytes, from which it chooses how to join it.
+    """
+    path = new_run_dir(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a table with a result that may read the table itself.
 
-    The result is first checkpointed to the shared folder, which cuts its
-    lineage to the old files, then written over the target.
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a table in full (never append) and return its stored rows.
+
+    The new version is visible only once it is complete, so ``df`` may read the table itself.
     """
-    write_table(df.checkpoint(eager=True), path, partition_by)
+    spark = df.sparkSession
+    taken = [int(m[1]) for m in map(VERSION_NAME.fullmatch, _entries(spark, path)) if m]
+    folder = f"{path}/v{max(taken, default=0) + 1:09d}"
+    w = df.write
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
 def upsert_rows(target: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,14 +164,14 @@ def upsert_table(
         write_table(new, path, partition_by)
         return
     target = read_table(spark, path, schema)
-    touched = new.select(partition_by).distinct()
-    in_scope = target.join(touched, [partition_by], "left_semi")
+    touched = new.select(F.col(partition_by).alias("_touched")).distinct()
+    in_scope = target.join(touched, F.col(partition_by).eqNullSafe(F.col("_touched")), "left_semi")
     result = upsert_rows(in_scope, new, keys).checkpoint(eager=True)
     (
         result.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
-        .parquet(path)
+        .parquet(current_folder(spark, path))
     )
 
 
@@ -204,7 +235,7 @@ def record_build(
         log = spark.createDataFrame([], BUILD_LOG_SCHEMA)
     if isinstance(rows, DataFrame):
         rows = rows.count()
-    replace_table(audit_build(log, dataset, table, rows, now).coalesce(1), log_path)
+    write_table(audit_build(log, dataset, table, rows, now).coalesce(1), log_path)
 
 
 def utc_now() -> dt.datetime:

@@ -6,11 +6,10 @@ and restart at any point neither loses nor doubles a row:
 
 * ingestion writes through the file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* quarantine writes each micro-batch to folders named by its batch id with
+* quarantine writes each micro-batch to a folder named by its batch id with
   overwrite, so a replayed batch replaces its own earlier attempt;
-* the monthly funnel keeps exact per-(month, job) state in the state store and
-  rewrites its state table in full each batch, so the final table is the same
-  however rows split across batches.
+* the monthly funnel stores each micro-batch's per-(month, job) sums the same way and
+  merges them when read, so the result is the same however rows split across batches.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from funnel_kpi.operators.profiling import with_bad_columns
+from funnel_kpi.operators.profiling import ROW_STATUS, write_split
 from funnel_kpi.operators.reshape import with_filler
 from funnel_kpi.plans.models import funnel_rows
 from funnel_kpi.schema import DEFAULT_BRANCH, RAW_COLUMNS, RAW_SCHEMA, SNAPSHOT_COL
@@ -60,67 +60,63 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(target).select(*RAW_COLUMNS)
 
 
-def quarantine_stream(stream: DataFrame, accepted: str, quarantine: str, checkpoint: str) -> None:
-    """Route each arriving row to the accepted table or, with ``bad_columns``, to quarantine."""
+def quarantine_stream(stream: DataFrame, checked: str, checkpoint: str) -> None:
+    """Write each arriving row once, marked as accepted or quarantined with its ``bad_columns``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = with_bad_columns(batch).persist()
-        try:
-            (
-                marked.where(F.col("bad_columns") == "")
-                .select(*RAW_COLUMNS)
-                .write.mode("overwrite")
-                .parquet(f"{accepted}/batch_id={batch_id}")
-            )
-            (
-                marked.where(F.col("bad_columns") != "")
-                .write.mode("overwrite")
-                .parquet(f"{quarantine}/batch_id={batch_id}")
-            )
-        finally:
-            marked.unpersist()
+        write_split(batch, f"{checked}/batch_id={batch_id}")
 
     _run_to_end(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
-def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """All rows written by per-batch folders under ``path``."""
-    return spark.read.parquet(path).select(*columns)
+def read_checked(spark: SparkSession, checked: str, status: str) -> DataFrame:
+    """Rows of :func:`quarantine_stream` whose status is ``accepted`` or ``quarantined``."""
+    fields = [*RAW_SCHEMA.fields, *T.StructType.fromDDL("bad_columns string, row_status string")]
+    rows = spark.read.schema(T.StructType(fields)).parquet(checked)
+    return rows.where(F.col(ROW_STATUS) == status).select(*RAW_COLUMNS, "bad_columns")
 
 
-def funnel_state_stream(stream: DataFrame, state_table: str, checkpoint: str) -> None:
-    """Keep exact per-(activity month, job) funnel state from arriving rows.
+def funnel_parts_stream(stream: DataFrame, parts: str, checkpoint: str) -> None:
+    """Store each batch's sums per (activity month, job): wins, revenue and positive won amounts.
 
-    The state store holds one row per month and job (wins flag, won revenue,
-    positive won amounts and their count), so distinct counts stay exact
-    whatever the batch boundaries. Each batch rewrites the state table in full.
+    All of them merge, so no state is kept between batches.
     """
-    rows = funnel_rows(stream)
-    won = F.col("is_win")
-    amt = F.col("total_invoiced")
-    positive_won = won & (amt > 0)
-    state = rows.groupBy("week_date", "job_number").agg(
-        F.bool_or(won).alias("won"),
-        F.sum(F.when(won, amt).otherwise(F.lit(0.0))).alias("revenue"),
-        F.sum(F.when(positive_won, amt)).alias("positive_sum"),
-        F.count_if(positive_won).alias("positive_n"),
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(state_table)
+        won = F.col("is_win")
+        amt = F.col("total_invoiced")
+        positive_won = won & (amt > 0)
+        sums = funnel_rows(batch, keep_snapshot=True).groupBy("week_date", "job_number").agg(
+            F.bool_or(won).alias("won"),
+            F.sum(F.when(won, amt).otherwise(F.lit(0.0))).alias("revenue"),
+            F.sum(F.when(positive_won, amt)).alias("positive_sum"),
+            F.count_if(positive_won).alias("positive_n"),
+            F.max(SNAPSHOT_COL).alias("newest"),
+        )
+        sums.write.mode("overwrite").parquet(f"{parts}/batch_id={batch_id}")
 
-    _run_to_end(
-        state.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    _run_to_end(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
-def funnel_from_state(
-    spark: SparkSession, state_table: str, as_of: dt.date, source: str = DEFAULT_BRANCH, guard: str = "sum"
+FUNNEL_PARTS = (
+    "week_date timestamp_ntz, job_number string, won boolean, revenue double, "
+    "positive_sum double, positive_n long, newest date"
+)
+
+
+def funnel_from_parts(
+    spark: SparkSession, parts: str, as_of: dt.date | None, source: str = DEFAULT_BRANCH, guard: str = "sum"
 ) -> DataFrame:
-    """The monthly funnel from the streamed state, with the run-month filler on the final state."""
-    state = spark.read.parquet(state_table)
+    """The monthly funnel merged from all batches, with the run-month filler on the result.
+
+    Without ``as_of`` the run date is the newest export date among the streamed rows.
+    """
+    stored = spark.read.schema(FUNNEL_PARTS).parquet(parts)
+    as_of = as_of or stored.agg(F.max("newest")).first()[0]
+    state = stored.groupBy("week_date", "job_number").agg(
+        F.bool_or("won").alias("won"),
+        *[F.sum(c).alias(c) for c in ("revenue", "positive_sum", "positive_n")],
+    )
     has_job = F.col("job_number").isNotNull()
     counts = state.groupBy("week_date").agg(
         F.lit(source).alias("source"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnel_kpi.plans import jobs
 from funnel_kpi.schema import RAW_COLUMNS, SNAPSHOT_COL
 from funnel_kpi.sources.export import newest_snapshot_date
+from funnel_kpi.streaming.export_stream import read_checked
 from tests.compare import compare_rows
 
 
@@ -55,5 +56,5 @@ def test_stream_funnel_and_quarantine_equal_batch(spark, data_root, scratch):
     assert not compare_rows(funnel.columns, funnel.collect(), batch.columns, batch.collect())
     bad = jobs.stream_quarantine_export(spark, landing, work_dir=f"{scratch}/quarantine")
     assert _rows(bad) == _rows(jobs.quarantine_bad_export_rows(spark, data_dir))
-    accepted = spark.read.parquet(f"{scratch}/quarantine/accepted").select(*RAW_COLUMNS)
+    accepted = read_checked(spark, f"{scratch}/quarantine/checked", "accepted")
     assert accepted.count() + bad.count() == export.count()
