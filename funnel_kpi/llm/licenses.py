@@ -146,13 +146,17 @@ class TemplateMatcher:
         """Accepted notices ``(label, first word, end)`` and the best share of a template's
         mandatory words met in place: 1 for an accepted text, 0 if nothing begins."""
         found, best = [], 0.0
+        ends: dict[str, int] = {}  # a notice within one of the same label is part of it
         if not self.starts.keys().isdisjoint(words):
             for i, word in enumerate(words):
                 for k in self.starts.get(word, ()):
                     label, _, mandatory = self.automata[k]
                     end, read = self.longest(k, words, i)
+                    if end and i < ends.get(label, 0):
+                        continue
                     if end:
                         found.append((label, i, end))
+                        ends[label] = end
                         best = 1.0
                     elif read > 2:
                         best = max(best, min(0.95, read / mandatory))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.llm.numbering import running_total
-from funnel_kpi.llm.text import WORD_PATTERN, stored
+from funnel_kpi.llm.text import WORD_PATTERN
+from funnel_kpi.sources.tables import stored
 
 MAX_ROUNDS = 40
 CLOSE = 1e-4

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnel_kpi.llm.graph import connected_components
-from funnel_kpi.llm.text import map_texts, stored, words_of
+from funnel_kpi.llm.text import map_texts, words_of
+from funnel_kpi.sources.tables import stored
 
 COORDINATES = 48
 # Two texts at similarity 0.8 agree in fewer of the 48 coordinates once in 100,000 pairs.

@@ -1,4 +1,4 @@
-"""Shared text helpers: word boundaries, stop words, stored intermediate tables.
+"""Shared text helpers: word boundaries, stop words, columns computed from text batches.
 
 A *word* is a run of bytes outside ASCII white space (space, tab to carriage return), after
 lower-casing A-Z only. ``bytes.lower`` and ``bytes.split`` follow exactly these rules.
@@ -9,13 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from funnel_kpi.sources.tables import new_run_dir
-
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Frequent function words per language, to tell running text from labels and to guess a language.
@@ -50,16 +48,6 @@ def id_remainder(id_col: str, modulus: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % modulus, F.lit(0))
 
 
-def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's shared folder and read it back.
-
-    Cuts the lineage, so a lost executor costs at most the tasks it was running.
-    """
-    path = new_run_dir(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def map_texts(
     df: DataFrame, text_col: str, schema: str, columns: dict[str, Callable[[list], list]]
 ) -> DataFrame:
