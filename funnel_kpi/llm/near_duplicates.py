@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ COORDINATES = 48
 # Two texts at similarity 0.8 agree in fewer of the 48 coordinates once in 100,000 pairs.
 MATCHES = 25
 LEADER_ROUNDS = 2
+BLOCK_NODES = 256
 
 _RNG = np.random.default_rng(20240501)
 _MULTIPLIERS = _RNG.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -123,8 +124,8 @@ def near_duplicate_groups(
     Texts with equal sets are one class and stand for each other. Classes are posted under
     their rarest signature coordinates; candidates that agree in enough coordinates are
     confirmed on whole sets. Each class first meets only the leader of a posting list, so that
-    a large group of copies costs one pair per member; afterwards all pairs that still lie in
-    different groups are confirmed too, so no link is lost.
+    a large group of copies costs one pair per member; afterwards texts that still lie in
+    different groups are compared block by block, so no link is lost.
 
     Missing and empty texts, and rows without an id, are linked with nothing: their own id is
     the component and they are kept. Rows sharing an id count as one document.
@@ -163,7 +164,8 @@ def near_duplicate_groups(
         .dropDuplicates(["node"]),
     )
 
-    links = spark.createDataFrame([], f"u {dict(docs.dtypes)[id_col]}, v {dict(docs.dtypes)[id_col]}")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    links = spark.createDataFrame([], f"u {id_type}, v {id_type}")
     groups = candidates.select("node", F.col("node").alias("component"))
     for turn in range(LEADER_ROUNDS + 1):
         placed = postings.join(groups, "node")
@@ -181,10 +183,10 @@ def near_duplicate_groups(
                 .groupBy("u")
                 .agg(F.max_by("v", "n").alias("v"))
             )
-            near = _agreeing(pairs, signatures)
+            links_found = _confirmed(_agreeing(pairs, signatures), sets, percent)
         else:
-            near = _remaining_pairs(placed.join(signatures, "node"), open_lists)
-        found = stored(spark, _confirmed(near, sets, percent))
+            links_found = _remaining_links(spark, placed, sets, percent, id_type)
+        found = stored(spark, links_found)
         if found.isEmpty():
             continue
         links = links.unionByName(found)
@@ -210,44 +212,83 @@ def near_duplicate_groups(
     )
 
 
-def _remaining_pairs(placed: DataFrame, open_lists: DataFrame) -> DataFrame:
-    """All pairs of agreeing signatures on a posting list whose nodes are in different groups.
+def _block_links(percent: int):
+    """Compare every set of one block with every set of another, for nodes of different groups."""
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        links: list[tuple] = []
+        if len(left) and len(right):
+            sizes = right["shingles"].map(len).to_numpy()
+            owners = np.repeat(np.arange(len(right)), sizes)
+            values, places = np.unique(np.concatenate(right["shingles"].to_list()), return_inverse=True)
+            nodes, groups = right["node"].to_numpy(), right["component"].to_numpy()
+            held = np.zeros(len(values) + 1, bool)
+            for node, group, own in zip(left["node"], left["component"], left["shingles"]):
+                at = np.searchsorted(values, own)
+                at = at[values[np.minimum(at, len(values) - 1)] == own]
+                held[at] = True
+                common = np.bincount(owners[held[places]], minlength=len(right))
+                held[at] = False
+                similar = 100 * common >= percent * (len(own) + sizes - common)
+                links += [(node, other) for other in nodes[similar & (groups != group)]]
+        return pd.DataFrame(links, columns=["u", "v"])
+
+    return compare
+
+
+def _remaining_links(
+    spark: SparkSession, placed: DataFrame, sets: DataFrame, percent: int, id_type: str
+) -> DataFrame:
+    """All links between different groups whose nodes meet on a posting list.
 
-    The list's largest group never meets itself: only nodes outside it look for partners.
-    Signatures are compared while the lists are merged, so other pairs are never written.
+    Nodes are dealt into blocks of about ``BLOCK_NODES``: members of one group together, single
+    nodes by the longest list they stand on. Blocks that meet on a list are compared whole within a task,
+    so large groups of almost similar texts never turn into rows of pairs; a group's own
+    blocks are not compared with each other.
     """
-    members = placed.join(open_lists.select("k", "value"), ["k", "value"])
-    largest = (
-        members.groupBy("k", "value", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("k", "value")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    lengths = placed.groupBy("k", "value").agg(F.count("*").alias("length"))
+    nodes = (
+        placed.join(lengths, ["k", "value"])
+        .groupBy("node", "component")
+        .agg(F.max(F.struct("length", "k", "value")).alias("longest"))
     )
-    outside = (
-        members.join(largest, ["k", "value"])
-        .where(F.col("component") != F.col("main"))
-        .select(
-            "k",
-            "value",
-            "main",
-            F.col("node").alias("a"),
-            F.col("component").alias("a_group"),
-            F.col("signature").alias("a_signature"),
-        )
+    sizes = nodes.groupBy("component").agg((F.count("*") > 1).alias("grouped"))
+    keyed = nodes.join(sizes, "component").select(
+        "node",
+        "component",
+        F.when(F.col("grouped"), F.col("component")).alias("whole"),
+        F.when(F.col("grouped"), F.xxhash64("component")).otherwise(F.xxhash64("longest")).alias("key"),
     )
-    others = members.withColumnsRenamed({"k": "k2", "value": "value2"})
-    return (
-        outside.join(
-            others,
-            (F.col("k") == F.col("k2"))
-            & (F.col("value") == F.col("value2"))
-            & (F.col("a_group") != F.col("component"))
-            & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node")))
-            & (_matches("a_signature", "signature") >= MATCHES),
-        )
-        .select(F.greatest("a", "node").alias("u"), F.least("a", "node").alias("v"))
+    cells = keyed.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("cells"))
+    blocks = stored(
+        spark,
+        keyed.join(cells, "key").select(
+            "node",
+            "component",
+            "whole",
+            F.xxhash64("key", F.pmod(F.xxhash64("node"), "cells")).alias("block"),
+        ),
+    )
+    lists = placed.join(blocks.select("node", "whole", "block"), "node").select("k", "value", "whole", "block")
+    lists = stored(spark, lists.distinct())
+    other = lists.select("k", "value", F.col("whole").alias("whole2"), F.col("block").alias("block2"))
+    same_group = F.coalesce(F.col("whole") == F.col("whole2"), F.lit(False))
+    meeting = (
+        lists.join(other, ["k", "value"])
+        .where((F.col("block") <= F.col("block2")) & ~same_group)
+        .select(F.col("block").alias("a"), F.col("block2").alias("b"))
         .distinct()
     )
+    meeting = stored(spark, meeting)
+    members = stored(spark, blocks.join(sets, "node").select("block", "node", "component", "shingles"))
+    columns = ("a", "b", "node", "component", "shingles")
+    left, right = (
+        meeting.join(members, F.col(side) == F.col("block"))
+        .select(*[F.col(c).alias(c) for c in columns])  # new columns, so that both sides differ
+        .groupBy("a", "b")
+        for side in ("a", "b")
+    )
+    return left.cogroup(right).applyInPandas(_block_links(percent), f"u {id_type}, v {id_type}")
 
 
 def drop_near_duplicates(

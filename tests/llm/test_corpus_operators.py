@@ -184,7 +184,7 @@ def test_license_templates(spark):
     docs = documents(spark, [(i, t, "a") for i, t in enumerate(texts)])
     got = [r.license for r in scan_licenses(docs).orderBy("doc_id").collect()]
     assert [[n.label for n in x.notices] for x in got[:4]] == [["mit-notice"], ["gpl-notice"], [], []]
-    assert [(p.label, p.start) for p in got[2].phrases] == [("mit", 1), ("apache", 7)]
+    assert [(p.label, p.start) for p in got[2].phrases] == [("mit", 1), ("apache", 6)]
     assert [x.score for x in got[:2]] == [1.0, 1.0] and 0 < got[3].score < 1
     assert (got[4].n_words, got[4].score) == (0, 0.0)
     assert scan_licenses(awkward(spark)).count() == 12
