@@ -95,6 +95,18 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return near.select("u", "v")
 
 
+def _shingle_sets(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``(node, shingles)`` of the distinct ``nodes``, from their whole ``texts(id, text)``."""
+    wanted = texts.join(nodes, texts["id"] == nodes["node"]).select("node", "text")
+    sets = map_texts(
+        wanted,
+        "text",
+        "shingles array<long>",
+        {"shingles": lambda batch: [shingle_set(text, size).view(np.int64) for text in batch]},
+    )
+    return stored(spark, sets.select("node", "shingles").dropDuplicates(["node"]))
+
+
 def _confirmed(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(u, v)`` whose whole sets are similar."""
     left = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
@@ -123,7 +135,7 @@ def near_duplicate_groups(
 
     Texts with equal sets are one class and stand for each other. Classes are posted under
     their rarest signature coordinates; candidates that agree in enough coordinates are
-    confirmed on whole sets. Each class first meets only the leader of a posting list, so that
+    confirmed on whole sets, which are built for those candidates only. Each class first meets only the leader of a posting list, so that
     a large group of copies costs one pair per member; afterwards texts that still lie in
     different groups are compared block by block, so no link is lost.
 
@@ -152,17 +164,6 @@ def near_duplicate_groups(
     postings = _postings(spark, nodes)
     candidates = postings.select("node").distinct()
     signatures = nodes.join(candidates, "node", "left_semi")
-    sets = stored(
-        spark,
-        map_texts(
-            narrow.join(candidates, narrow["id"] == candidates["node"]).select("node", "text"),
-            "text",
-            "shingles array<long>",
-            {"shingles": lambda texts: [shingle_set(t, shingle_words).view(np.int64) for t in texts]},
-        )
-        .select("node", "shingles")
-        .dropDuplicates(["node"]),
-    )
 
     id_type = docs.schema[id_col].dataType.simpleString()
     links = spark.createDataFrame([], f"u {id_type}, v {id_type}")
@@ -183,9 +184,14 @@ def near_duplicate_groups(
                 .groupBy("u")
                 .agg(F.max_by("v", "n").alias("v"))
             )
-            links_found = _confirmed(_agreeing(pairs, signatures), sets, percent)
+            near = stored(spark, _agreeing(pairs, signatures))
+            ends = near.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+            sets = _shingle_sets(spark, narrow, ends, shingle_words)
+            links_found = _confirmed(near, sets, percent)
         else:
-            links_found = _remaining_links(spark, placed, sets, percent, id_type)
+            near = stored(spark, _agreeing_blocks(spark, placed, signatures, id_type))
+            sets = _shingle_sets(spark, narrow, near.select("node").distinct(), shingle_words)
+            links_found = _block_links(near, sets, percent, id_type)
         found = stored(spark, links_found)
         if found.isEmpty():
             continue
@@ -212,7 +218,22 @@ def near_duplicate_groups(
     )
 
 
-def _block_links(percent: int):
+def _compare_signatures(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of two blocks whose signature agrees with one of another group in the other block."""
+    found = []
+    if len(left) and len(right):
+        values, groups = np.stack(right["signature"]), right["component"].to_numpy()
+        met = np.zeros(len(right), bool)
+        for node, group, own in zip(left["node"], left["component"], left["signature"]):
+            agrees = ((values == own).sum(1) >= MATCHES) & (groups != group)
+            if agrees.any():
+                met |= agrees
+                found.append((*key, True, node, group))
+        found += [(*key, False, *row) for row in right.loc[met, ["node", "component"]].to_numpy()]
+    return pd.DataFrame(found, columns=["a", "b", "first", "node", "component"])
+
+
+def _compare_sets(percent: int):
     """Compare every set of one block with every set of another, for nodes of different groups."""
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -236,10 +257,13 @@ def _block_links(percent: int):
     return compare
 
 
-def _remaining_links(
-    spark: SparkSession, placed: DataFrame, sets: DataFrame, percent: int, id_type: str
+def _agreeing_blocks(
+    spark: SparkSession, placed: DataFrame, signatures: DataFrame, id_type: str
 ) -> DataFrame:
-    """All links between different groups whose nodes meet on a posting list.
+    """Nodes that meet a node of another group on a posting list and agree with its signature.
+
+    Returns ``(a, b, first, node, component)``: the two blocks that meet, and whether the node
+    stands in the first of them.
 
     Nodes are dealt into blocks of about ``BLOCK_NODES``: members of one group together, single
     nodes by the longest list they stand on. Blocks that meet on a list are compared whole within a task,
@@ -280,15 +304,32 @@ def _remaining_links(
         .distinct()
     )
     meeting = stored(spark, meeting)
-    members = stored(spark, blocks.join(sets, "node").select("block", "node", "component", "shingles"))
-    columns = ("a", "b", "node", "component", "shingles")
+    members = blocks.join(signatures, "node").select("block", "node", "component", "signature")
+    members = stored(spark, members)
+    columns = ("a", "b", "node", "component", "signature")
     left, right = (
         meeting.join(members, F.col(side) == F.col("block"))
         .select(*[F.col(c).alias(c) for c in columns])  # new columns, so that both sides differ
         .groupBy("a", "b")
         for side in ("a", "b")
     )
-    return left.cogroup(right).applyInPandas(_block_links(percent), f"u {id_type}, v {id_type}")
+    return left.cogroup(right).applyInPandas(
+        _compare_signatures,
+        f"a long, b long, first boolean, node {id_type}, component {id_type}",
+    )
+
+
+def _block_links(near: DataFrame, sets: DataFrame, percent: int, id_type: str) -> DataFrame:
+    """The links ``(u, v)`` between nodes of meeting blocks, compared on whole sets."""
+    columns = ("a", "b", "node", "component", "shingles")
+    left, right = (
+        near.where(side)
+        .join(sets, "node")
+        .select(*[F.col(c).alias(c) for c in columns])  # new columns, so that both sides differ
+        .groupBy("a", "b")
+        for side in (F.col("first"), ~F.col("first"))
+    )
+    return left.cogroup(right).applyInPandas(_compare_sets(percent), f"u {id_type}, v {id_type}")
 
 
 def drop_near_duplicates(
