@@ -65,7 +65,7 @@ def _describe(size: int):
     return describe
 
 
-def _matches(a: str, b: str) -> Column:
+def _matches(a: Column | str, b: Column | str) -> Column:
     """Number of coordinates in which two signatures agree."""
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
 
@@ -189,7 +189,7 @@ def near_duplicate_groups(
             sets = _shingle_sets(spark, narrow, ends, shingle_words)
             links_found = _confirmed(near, sets, percent)
         else:
-            near = stored(spark, _agreeing_blocks(spark, placed, signatures, id_type))
+            near = stored(spark, _agreeing_blocks(spark, placed, signatures))
             sets = _shingle_sets(spark, narrow, near.select("node").distinct(), shingle_words)
             links_found = _block_links(near, sets, percent, id_type)
         found = stored(spark, links_found)
@@ -218,19 +218,16 @@ def near_duplicate_groups(
     )
 
 
-def _compare_signatures(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """The nodes of two blocks whose signature agrees with one of another group in the other block."""
-    found = []
-    if len(left) and len(right):
-        values, groups = np.stack(right["signature"]), right["component"].to_numpy()
-        met = np.zeros(len(right), bool)
-        for node, group, own in zip(left["node"], left["component"], left["signature"]):
-            agrees = ((values == own).sum(1) >= MATCHES) & (groups != group)
-            if agrees.any():
-                met |= agrees
-                found.append((*key, True, node, group))
-        found += [(*key, False, *row) for row in right.loc[met, ["node", "component"]].to_numpy()]
-    return pd.DataFrame(found, columns=["a", "b", "first", "node", "component"])
+def _agreeing_members(own: str, other: str) -> Column:
+    """Members of one block whose signature agrees with one of another group in the other block."""
+    return F.filter(
+        own,
+        lambda x: F.exists(
+            other,
+            lambda y: (x["component"] != y["component"])
+            & (_matches(x["signature"], y["signature"]) >= MATCHES),
+        ),
+    )
 
 
 def _compare_sets(percent: int):
@@ -257,9 +254,7 @@ def _compare_sets(percent: int):
     return compare
 
 
-def _agreeing_blocks(
-    spark: SparkSession, placed: DataFrame, signatures: DataFrame, id_type: str
-) -> DataFrame:
+def _agreeing_blocks(spark: SparkSession, placed: DataFrame, signatures: DataFrame) -> DataFrame:
     """Nodes that meet a node of another group on a posting list and agree with its signature.
 
     Returns ``(a, b, first, node, component)``: the two blocks that meet, and whether the node
@@ -304,18 +299,24 @@ def _agreeing_blocks(
         .distinct()
     )
     meeting = stored(spark, meeting)
-    members = blocks.join(signatures, "node").select("block", "node", "component", "signature")
-    members = stored(spark, members)
-    columns = ("a", "b", "node", "component", "signature")
-    left, right = (
-        meeting.join(members, F.col(side) == F.col("block"))
-        .select(*[F.col(c).alias(c) for c in columns])  # new columns, so that both sides differ
-        .groupBy("a", "b")
-        for side in ("a", "b")
+    members = stored(
+        spark,
+        blocks.join(signatures, "node")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("node", "component", "signature")).alias("members")),
     )
-    return left.cogroup(right).applyInPandas(
-        _compare_signatures,
-        f"a long, b long, first boolean, node {id_type}, component {id_type}",
+    left = members.select(F.col("block").alias("a"), F.col("members").alias("m"))
+    right = members.select(F.col("block").alias("b"), F.col("members").alias("n"))
+    sides = F.array(
+        F.struct(F.lit(True).alias("first"), _agreeing_members("m", "n").alias("found")),
+        F.struct(F.lit(False).alias("first"), _agreeing_members("n", "m").alias("found")),
+    )
+    return (
+        meeting.join(left, "a")
+        .join(right, "b")
+        .select("a", "b", F.explode(sides).alias("side"))
+        .select("a", "b", "side.first", F.explode("side.found").alias("member"))
+        .select("a", "b", "first", "member.node", "member.component")
     )
 
 
