@@ -8,7 +8,7 @@ receives the hot job's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.functions.dates import month_start
@@ -20,24 +20,34 @@ def distinct_job_counts(
     job: str = "job_number",
     count_name: str = "jobs",
     flags: dict[str, str] | None = None,
+    sums: dict[str, Column] | None = None,
+    lows: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: distinct non-NULL jobs, and for each flag the distinct jobs having a flagged row.
 
     Equivalent to ``count(distinct job)`` and ``count(distinct if(flag, job, null))``,
     computed as a per-job ``bool_or`` (partial-aggregated map-side) followed by
     a count per group, so the hot job never concentrates in one task.
+
+    ``sums`` and ``lows`` add sums and minima over all rows of the group, rows without a job
+    included; they travel with the per-job rows, so the input is read once.
     """
-    flags = flags or {}
-    if flags:
-        per_job = df.groupBy(*keys, job).agg(
-            *[F.bool_or(F.col(f)).alias(f"_{n}") for n, f in flags.items()]
-        )
+    flags, sums, lows = flags or {}, sums or {}, lows or {}
+    measures = [
+        *[F.bool_or(F.col(f)).alias(f"_{n}") for n, f in flags.items()],
+        *[F.sum(c).alias(f"_{n}") for n, c in sums.items()],
+        *[F.min(c).alias(f"_{n}") for n, c in lows.items()],
+    ]
+    if measures:
+        per_job = df.groupBy(*keys, job).agg(*measures)
     else:
         per_job = df.select(*keys, job).distinct()
     job_set = F.col(job).isNotNull()
     return per_job.groupBy(*keys).agg(
         F.count(F.col(job)).alias(count_name),
         *[F.count_if(job_set & F.col(f"_{n}")).alias(n) for n in flags],
+        *[F.sum(f"_{n}").alias(n) for n in sums],
+        *[F.min(f"_{n}").alias(n) for n in lows],
     )
 
 
@@ -80,6 +90,17 @@ def start_cohorts(jobs: DataFrame) -> DataFrame:
     )
 
 
+# Values within about one percent of each other share a range.
+RANGES_PER_DOUBLING = 64
+
+
+def _value_range(value: Column) -> Column:
+    """A whole number that never falls while ``value`` grows; 0 for zero and NULL."""
+    doublings = F.least(F.log2(F.abs(value)), F.lit(2000.0)) + 2000  # positive for every double
+    size = F.floor(doublings * RANGES_PER_DOUBLING)
+    return F.when(value > 0, size).when(value < 0, -size).otherwise(0)
+
+
 def group_statistics(
     df: DataFrame, keys: list[str], values: list[str], percentiles: dict[str, float] | None = None
 ) -> DataFrame:
@@ -92,12 +113,14 @@ def group_statistics(
     two nearest ranks, like ``percentile_cont``; all are NULL when ``n_<v>`` is 0.
 
     Memory stays bounded under a hot group: values are first counted per
-    (group, value), which combines repeats map-side and spreads the shuffle by
-    value; each group's distinct values are then ranked with a running count in
-    a window, which sorts and spills rather than holding the group in a hash
-    map, and the needed ranks are picked. Means come from the same counts.
+    (group, value), which combines repeats map-side. The counts are then summed
+    per range of values, running totals over the ranges tell which of them hold
+    the needed ranks, and only those are ranked, each by itself. Means come from
+    the same sums.
     """
     percentiles = percentiles or {"med": 0.5}
+    group = [*keys, "_measure"]
+    value = F.col("_value")
     stacked = df.select(
         *keys,
         F.inline(
@@ -109,30 +132,56 @@ def group_statistics(
             )
         ),
     )
-    counts = stacked.groupBy(*keys, "_measure", "_value").agg(F.count(F.lit(1)).alias("_n"))
-    present = F.when(F.col("_value").isNotNull(), F.col("_n"))
-    group = Window.partitionBy(*keys, "_measure")
-    running = group.orderBy(F.col("_value").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    counts = stacked.groupBy(*group, "_value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_range", _value_range(value))
+    present = F.when(value.isNotNull(), F.col("_n")).otherwise(0)
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        counts.groupBy(*group, "_range")
+        .agg(
+            F.sum("_n").alias("_rows"),
+            F.sum(present).alias("_held"),
+            F.sum(value * F.col("_n")).alias("_sum"),
+        )
+        .withColumn("_before", F.coalesce(F.sum("_held").over(earlier), F.lit(0)))
+        .withColumn("_total", F.sum("_held").over(whole))
+    )
+    # 1-based position q * (n - 1) + 1 lies between the ranks floor and ceil of it.
+    positions = {n: F.lit(float(q)) * (F.col("_total") - 1) + 1 for n, q in percentiles.items()}
+    needed = F.lit(False)
+    for pos in positions.values():
+        for rank in (F.floor(pos), F.ceil(pos)):
+            needed = needed | ((rank > F.col("_before")) & (rank <= F.col("_before") + F.col("_held")))
+    place = [*group, "_range"]
+    side = ranges.where(needed).select(*[F.col(c).alias(f"_of{c}") for c in place], "_before", "_total")
+    same = F.lit(True)
+    for c in place:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of{c}"))
+    running = (
+        Window.partitionBy(*place)
+        .orderBy(value.asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = counts.withColumn("_cum", F.sum(present).over(running)).withColumn(
-        "_total", F.sum(present).over(group)
+    ranked = counts.join(side, same).select(
+        *group, "_value", "_total", (F.col("_before") + F.sum(present).over(running)).alias("_cum")
     )
-    valued = F.col("_value").isNotNull()
     picks = []
-    for name, q in percentiles.items():
-        # 1-based position q * (n - 1) + 1 between the ranks floor and ceil of it.
-        pos = F.lit(float(q)) * (F.col("_total") - 1) + 1
+    for name, pos in positions.items():
         picks += [
-            F.min(F.when(valued & (F.col("_cum") >= F.floor(pos)), F.col("_value"))).alias(f"_lo_{name}"),
-            F.min(F.when(valued & (F.col("_cum") >= F.ceil(pos)), F.col("_value"))).alias(f"_hi_{name}"),
+            F.min(F.when(F.col("_cum") >= F.floor(pos), value)).alias(f"_lo_{name}"),
+            F.min(F.when(F.col("_cum") >= F.ceil(pos), value)).alias(f"_hi_{name}"),
             F.max(pos - F.floor(pos)).alias(f"_frac_{name}"),
         ]
-    per_measure = ranked.groupBy(*keys, "_measure").agg(
-        F.sum("_n").alias("_rows"),
-        F.coalesce(F.sum(present), F.lit(0)).alias("_count"),
-        F.try_divide(F.sum(F.col("_value") * F.col("_n")), F.sum(present).cast("double")).alias("_avg"),
-        *picks,
+    per_measure = (
+        ranges.unionByName(ranked, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            F.sum("_rows").alias("_rows"),
+            F.sum("_held").alias("_count"),
+            F.try_divide(F.sum("_sum"), F.sum("_held").cast("double")).alias("_avg"),
+            *picks,
+        )
     )
 
     def pick(v: str, c):

@@ -114,21 +114,20 @@ def refresh_reporting_tables(
 ) -> DataFrame:
     """The whole reporting refresh; returns the data-test results of the published tables.
 
-    The clean table is written once and every report reads it back, so the
-    newest export is parsed once. Each published table is replaced in full and
+    The clean table is written once, the enriched one is built from it, and every
+    report reads that back, so the newest export is parsed once. Each published table is replaced in full and
     logged; both forecasts are upserted and logged; then the tests run on the
     stored tables.
     """
     run = Run(spark, data_dir, as_of, branch, warehouse, now)
     clean = S.write_table(run.clean(), run.path("clean_jobs"))
-    base = M.job_base(clean, run.as_of, branch)
-    S.write_table(M.attach_cohort_stats(base), run.path("enriched_jobs"))
-    report = S.stored(spark, M.job_report(base))
+    enriched = S.write_table(M.enriched_jobs(clean, run.as_of, branch), run.path("enriched_jobs"))
+    report = S.stored(spark, M.job_report(enriched))
     stored = {
         "phase_durations": run.publish("phase_durations", M.phase_durations(report)),
         "operations_kpi": run.publish("operations_kpi", M.operations_kpi(report)),
         "job_detail": run.publish("job_detail", M.job_detail(report)),
-        "published_leads": run.publish("published_leads", M.lead_list(base)),
+        "published_leads": run.publish("published_leads", M.lead_list(enriched)),
     }
     forecast = run.publish("forecast_run_rate", run.forecast())
     month_path = seed_store(run, "forecast_by_month", forecast_month_store(spark, data_dir), "week_date")

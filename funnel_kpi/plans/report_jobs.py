@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnel_kpi.functions import dates as D
@@ -17,6 +17,10 @@ from funnel_kpi.sources import tables as S
 from funnel_kpi.plans.run import Run, forecast_month_store
 
 
+def _won_invoiced() -> Column:
+    return F.when(F.col("is_win"), F.col("total_invoiced"))
+
+
 def enriched_jobs(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, branch: str = DEFAULT_BRANCH
 ) -> DataFrame:
@@ -137,14 +141,16 @@ def build_audit(
 def estimator_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per estimator: leads, wins, won invoice total and mean hours to first contact."""
     report = Run(spark, data_dir, as_of).report()
-    counts = distinct_job_counts(report, ["estimator"], count_name="leads", flags={"wins": "is_win"})
-    sums = report.groupBy("estimator").agg(
-        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced"),
-        F.avg("days_to_contact").alias("avg_hours_to_contact"),
-    )
-    return counts.join(sums, counts["estimator"].eqNullSafe(sums["estimator"])).select(
-        counts["estimator"], "leads", "wins", "won_invoiced", "avg_hours_to_contact"
+    hours = F.col("days_to_contact")
+    totals = distinct_job_counts(
+        report,
+        ["estimator"],
+        count_name="leads",
+        flags={"wins": "is_win"},
+        sums={"won_invoiced": _won_invoiced(), "hours": hours, "contacts": hours.isNotNull().cast("long")},
     )
+    mean = F.try_divide(F.col("hours").cast("double"), F.col("contacts").cast("double"))
+    return totals.select("estimator", "leads", "wins", "won_invoiced", mean.alias("avg_hours_to_contact"))
 
 
 def referral_contact_funnel(
@@ -152,13 +158,12 @@ def referral_contact_funnel(
 ) -> DataFrame:
     """Per referring contact on the lead list: leads sent, leads won, won invoice total."""
     leads = Run(spark, data_dir, as_of, branch).leads()
-    key = "referredby_contactname"
-    counts = distinct_job_counts(leads, [key], count_name="leads", flags={"wins": "is_win"})
-    sums = leads.groupBy(key).agg(
-        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced")
-    )
-    return counts.join(sums, counts[key].eqNullSafe(sums[key])).select(
-        counts[key], "leads", "wins", "won_invoiced"
+    return distinct_job_counts(
+        leads,
+        ["referredby_contactname"],
+        count_name="leads",
+        flags={"wins": "is_win"},
+        sums={"won_invoiced": _won_invoiced()},
     )
 
 
@@ -196,12 +201,11 @@ def lead_conversion_funnel(spark: SparkSession, data_dir: str, as_of: dt.date |
 def in_progress_backlog(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Open work per division: started, not closed jobs, their invoiced amount and oldest start."""
     report = Run(spark, data_dir, as_of).report().where(F.col("is_inprogress"))
-    counts = distinct_job_counts(report, ["division"], count_name="jobs")
-    sums = report.groupBy("division").agg(
-        F.sum("total_invoiced").alias("invoiced"), F.min("date_started").alias("oldest_start")
-    )
-    return counts.join(sums, counts["division"].eqNullSafe(sums["division"])).select(
-        counts["division"], "jobs", "invoiced", "oldest_start"
+    return distinct_job_counts(
+        report,
+        ["division"],
+        sums={"invoiced": F.col("total_invoiced")},
+        lows={"oldest_start": F.col("date_started")},
     )
 
 
@@ -347,15 +351,9 @@ def referral_channel_mix(spark: SparkSession, data_dir: str, as_of: dt.date | No
     base = Run(spark, data_dir, as_of).base()
     keys = ["month_date", "referred_by_contact_category", "referred_by_contact_type"]
     rows = base.withColumnRenamed("month_date_received", "month_date")
-    counts = distinct_job_counts(rows, keys, count_name="leads", flags={"wins": "is_win"})
-    sums = rows.groupBy(*keys).agg(
-        F.sum(F.when(F.col("is_win"), F.col("total_invoiced"))).alias("won_invoiced")
+    return distinct_job_counts(
+        rows, keys, count_name="leads", flags={"wins": "is_win"}, sums={"won_invoiced": _won_invoiced()}
     )
-    cond = None
-    for k in keys:
-        c = counts[k].eqNullSafe(sums[k])
-        cond = c if cond is None else cond & c
-    return counts.join(sums, cond).select(*[counts[k] for k in keys], "leads", "wins", "won_invoiced")
 
 
 def forecast_scenario_scorecard(

@@ -83,3 +83,32 @@ def test_run_month_forecast_ignores_mistyped_years(spark, folder, scratch):
     assert {r.forecast_mode for r in plain} == {"Last Month", "Best Month", "Trailing 3 Months"}
     assert {(r.week_date, r.jobs, r.last_month) for r in plain} == {(dt.datetime(2024, 6, 1), 0, 0)}
 
+
+def test_totals_per_estimator_and_referral(spark, folder):
+    assert _rows(jobs.estimator_scorecard(spark, folder), "*") == [
+        ("Kim", 2, 2, 750.0, 2.5), (None, 1, 0, None, None),
+    ]
+    # The two equal lines of invoice A2 are one lead record.
+    assert _rows(jobs.referral_contact_funnel(spark, folder), "*") == [
+        ("Lee", 2, 2, 450.0), ("null", 1, 0, None),
+    ]
+    april, may = dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1)
+    assert _rows(jobs.referral_channel_mix(spark, folder), "*") == [
+        (april, "null", "null", 2, 1, 700.0), (may, "null", "null", 1, 1, 50.0),
+    ]
+
+
+def test_backlog_holds_started_jobs_that_are_not_closed(spark, folder):
+    got = _rows(jobs.in_progress_backlog(spark, folder), "*")
+    assert got == [("water", 1, 50.0, dt.datetime(2024, 5, 6))]
+
+
+def test_conversion_funnel_counts_each_job_once(spark, folder):
+    got = _rows(
+        jobs.lead_conversion_funnel(spark, folder),
+        "month_date", "division", "received", "contacted", "inspected", "started", "closed",
+    )
+    april, may = dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1)
+    assert got == [
+        (april, "mold", 1, 0, 0, 0, 0), (april, "water", 1, 1, 0, 1, 1), (may, "water", 1, 1, 0, 1, 0),
+    ]
