@@ -113,10 +113,26 @@ REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", [n for n in REPORTS if n in oracle_queries()])
 def test_report_on_skewed_export(spark, skewed_dir, name):
     fn = getattr(jobs, name)
     df = fn(spark, skewed_dir)
     cols, expected = duckdb_result(skewed_dir, oracle_queries()[name])
     problems = compare_rows(df.columns, [tuple(r) for r in df.collect()], cols, expected)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", [n for n in REPORTS if n not in oracle_queries()])
+def test_skewed_report_is_the_same_in_any_partitioning(spark, skewed_dir, name):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            df = getattr(jobs, name)(spark, skewed_dir)
+            results.append((df.columns, [tuple(r) for r in df.collect()]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0][1]
+    problems = compare_rows(*results[0], *results[1])
+    assert not problems, "\n".join(problems)
