@@ -12,13 +12,15 @@ from pyspark.sql import types as T
 
 from funnel_kpi.llm.text import words_of
 
-# Each mask reads the word positions marked 1 in a window and ignores the others, so one
-# changed word leaves at least one of the masks intact at any place.
-SEED_MASKS = ("11101100101", "110100110111", "111111")
+# Each mask reads the word positions marked 1 in a window and ignores the others. Wherever up
+# to a fifth of an item's words are changed, at least one mask still fits between them: this
+# holds for 6 to 19 words, and longer items have a part of 10 to 19 words of which it is true.
+SEED_MASKS = ("11111", "101111", "110111", "111011", "111101", "1100111")
 MIN_ITEM_WORDS = 6
 BLOCK_WORDS = 1_000_000
 TABLE_BITS = 22
 GROUP_WORDS = 500_000
+PAIR_WORDS = 2_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MATCH, MISMATCH = 1, -3
 
@@ -54,6 +56,9 @@ class BenchmarkIndex:
                 seeds.append(h)
                 owners.append(np.full(len(h), k, np.int32))
                 offsets.append(np.arange(len(h), dtype=np.int32))
+        self.sizes = np.array([len(words) for words in self.words], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.concatenate(self.words) if items else np.empty(0, np.uint64)
         joined = np.concatenate(seeds) if seeds else np.empty(0, np.uint64)
         order = np.argsort(joined, kind="stable")
         self.seeds = joined[order]
@@ -77,38 +82,67 @@ class BenchmarkIndex:
         return np.concatenate(places), np.concatenate(seeds)
 
     def _best(self, words: np.ndarray, k: int, start: int) -> tuple[int, int, int, int, int]:
-        """Best-scoring stretch of item ``k`` laid over ``words`` from position ``start``."""
+        """Where item ``k``, laid over ``words`` from position ``start``, agrees with them.
+
+        That is from its first to its last equal word if four fifths of the item are equal, else
+        the best-scoring stretch.
+        """
         item = self.words[k]
         a, b = max(0, -start), min(len(item), len(words) - start)
         equal = item[a:b] == words[start + a : start + b]
-        total = np.concatenate(([0], np.cumsum(np.where(equal, MATCH, MISMATCH))))
-        gain = total - np.minimum.accumulate(total)
-        end = int(gain.argmax())
-        begin = int(total[: end + 1].argmin())
+        places = np.flatnonzero(equal)
+        if 5 * len(places) >= 4 * len(item):
+            begin, end = int(places[0]), int(places[-1]) + 1
+        else:
+            total = np.concatenate(([0], np.cumsum(np.where(equal, MATCH, MISMATCH))))
+            gain = total - np.minimum.accumulate(total)
+            end = int(gain.argmax())
+            begin = int(total[: end + 1].argmin())
         matched = int(equal[begin:end].sum())
         return self.ids[k], start + a + begin, end - begin, matched, len(item)
 
+    def _equal_words(self, text: np.ndarray, k: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Equal words per pair of ``size`` words of ``text`` and the items, from ``start`` and ``k``."""
+        ends = np.cumsum(size)
+        out = np.zeros(len(size), np.int64)
+        low = 0
+        while low < len(size):
+            done = ends[low] - size[low]
+            high = max(low + 1, int(np.searchsorted(ends, done + PAIR_WORDS, "right")))
+            part = slice(low, high)
+            pair = np.repeat(np.arange(high - low), size[part])
+            step = np.arange(len(pair)) - (ends[part] - size[part] - done)[pair]
+            equal = text[start[part][pair] + step] == self.flat[k[part][pair] + step]
+            out[part] = np.bincount(pair[equal], minlength=high - low)
+            low = high
+        return out
+
     def _overlaps(self, texts: list[np.ndarray], min_words: int) -> list[list[tuple]]:
         out: list[dict] = [{} for _ in texts]
-        ends = np.cumsum([len(words) for words in texts])
-        places, seeds = self._places(np.concatenate(texts))
+        sizes = np.array([len(words) for words in texts], np.int64)
+        ends = np.cumsum(sizes)
+        joined = np.concatenate(texts)
+        places, seeds = self._places(joined)
         owner = np.searchsorted(ends, places, "right")
-        start = places - self.offsets[seeds] - np.concatenate(([0], ends))[owner]
-        for i, k, at in sorted({*zip(owner.tolist(), self.owners[seeds].tolist(), start.tolist())}):
-            if at + len(self.words[k]) <= 0 or at >= len(texts[i]):
-                continue
+        start = places - self.offsets[seeds] - (ends - sizes)[owner]
+        found = np.unique(np.stack([owner, self.owners[seeds], start], 1), axis=0)
+        i, k, at = found.T
+        low = np.maximum(0, -at)
+        size = np.minimum(self.sizes[k], sizes[i] - at) - low
+        equal = self._equal_words(joined, self.begins[k] + low, (ends - sizes)[i] + at + low, size)
+        least = np.minimum(min_words, -(-4 * self.sizes[k] // 5))
+        for i, k, at, least in np.column_stack([found, least])[equal >= least].tolist():
             hit = self._best(texts[i], k, at)
-            least = min(min_words, -(-4 * hit[4] // 5))
             if hit[3] >= least and (k not in out[i] or hit[3] > out[i][k][3]):
                 out[i][k] = hit
-        return [sorted(found.values()) for found in out]
+        return [sorted(hits.values()) for hits in out]
 
     def overlaps(self, texts: list[bytes | None], min_words: int) -> list[list[tuple]]:
         """Per text, the best overlap with each item: ``(item, start, span, matched, item words)``.
 
-        With an item laid over a text, an equal word scores 1 and a changed one -3; the
-        best-scoring stretch counts if it has ``min_words`` equal words, or four fifths of a
-        shorter item.
+        An item laid over a text counts if four fifths of its words are equal, wherever the
+        others stand. Of an item copied in part, an equal word scores 1 and a changed one -3, and
+        the best-scoring stretch counts if it has ``min_words`` equal words.
         """
         out: list[list[tuple]] = []
         group: list[np.ndarray] = []

@@ -5,12 +5,18 @@ All texts, pages and labels in this file are made up for the tests.
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_kpi.llm.decontamination import drop_contaminated, find_benchmark_overlaps
+from funnel_kpi.llm.decontamination import (
+    BenchmarkIndex,
+    drop_contaminated,
+    find_benchmark_overlaps,
+    word_hashes,
+)
 from funnel_kpi.llm.fingerprints import build_lexicon, lexicon_fingerprints, likeness
 from funnel_kpi.llm.graph import connected_components
 from funnel_kpi.llm.lattice_model import Lattice, read_pieces, score_texts
@@ -221,6 +227,19 @@ def test_benchmark_passages_with_changed_words(spark):
     assert drop_contaminated(awkward(spark), benchmark).count() == 12
 
 
+@pytest.mark.parametrize("size", [6, 9, 10, 15, 16, 18, 20])
+def test_benchmark_items_with_a_fifth_changed_at_any_place(size):
+    item = [f"w{i}" for i in range(size)]
+    index = BenchmarkIndex([(7, word_hashes(" ".join(item).encode()))])
+    for changes in range(1, size // 5 + 1):
+        texts = []
+        for places in combinations(range(size), changes):
+            words = ["x" if i in places else w for i, w in enumerate(item)]
+            texts.append(" ".join(["before", *words, "after"]).encode())
+        found = index.overlaps(texts, 13)
+        assert [[(h[0], h[3], h[4]) for h in hits] for hits in found] == [[(7, size - changes, size)]] * len(texts)
+
+
 def test_fingerprints_of_equal_edited_and_other_texts(spark):
     rng = random.Random(4)
     texts = [_words(rng, 60, 600) for _ in range(80)]
