@@ -1,9 +1,8 @@
 """Text likelihood under a subword lattice: all segmentations of every word count.
 
 The pieces come from an existing vocabulary. Its scores start the piece probabilities, which
-are then refitted to the frequent words of the training texts. A word's probability mixes its
-own frequency in the training texts with the summed probability of all its segmentations, so
-unseen words stay possible and the whole is a proper distribution over texts.
+are then refitted to the frequent words of the training texts. Every word, seen or not, has the
+summed probability of all its segmentations; the end of a text is a piece of its own.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ FLUSH_WORDS = 500_000
 FIT_ROUNDS = 3
 KNOWN_SCORES = 300_000
 END = b" "  # no word holds a space
+END_PIECE = b""
 
 
 def read_pieces(vocabulary: str) -> dict[bytes, float]:
@@ -33,7 +33,8 @@ def read_pieces(vocabulary: str) -> dict[bytes, float]:
 
     Vocabularies that score an entry by its rank get a probability falling with the rank;
     others keep their log-probabilities. Word beginnings are written as a space. All 256
-    single bytes are pieces, so every word has a segmentation.
+    single bytes are pieces, so every word has a segmentation. The end of a text starts out as
+    likely as the likeliest piece.
     """
     import sentencepiece
 
@@ -50,15 +51,11 @@ def read_pieces(vocabulary: str) -> dict[bytes, float]:
     least = min(weights.values(), default=1.0)
     for b in range(256):
         weights.setdefault(bytes([b]), least / 256)
+    weights[END_PIECE] = max(weights.values())
     total = sum(weights.values())
     return {p: math.log(w / total) for p, w in weights.items()}
 
 
-def _add_logs(values: list[float]) -> float:
-    top = max(values)
-    return top if len(values) == 1 else top + math.log(sum([math.exp(v - top) for v in values]))
-
-
 class Lattice:
     """All ways to write a word as pieces, summed by the forward recursion.
 
@@ -95,7 +92,9 @@ class Lattice:
         return sums, logs
 
     def log_probability(self, word: bytes) -> float:
-        """Natural log of the summed probability of all segmentations of ``word``."""
+        """Natural log of the summed probability of all segmentations of ``word``, or of the end."""
+        if word == END:
+            return math.log(self.weights[END_PIECE])
         sums, logs = self._forward(b" " + word)
         return math.log(sums[-1]) + logs[-1]
 
@@ -107,39 +106,51 @@ class Lattice:
         counts: dict[bytes, float] = defaultdict(float)
         # Share of all segmentations that pass each position, handed from the end to the start.
         passing = [0.0] * size + [1.0]
-        for j in range(size, 0, -1):
-            if passing[j]:
-                for i in range(j - 1, max(0, j - self.longest) - 1, -1):
-                    w = weight(text[i:j])
-                    if w and sums[i]:
-                        share = passing[j] * w * sums[i] / sums[j] * math.exp(logs[i] - logs[j])
-                        counts[text[i:j]] += share
-                        passing[i] += share
+        for i in range(size - 1, -1, -1):
+            j = i + 1
+            w = weight(text[i:j]) if sums[i] else None
+            while w is not None:
+                if w and passing[j]:
+                    share = passing[j] * w * sums[i] / sums[j]
+                    if logs[i] != logs[j]:
+                        share *= math.exp(logs[i] - logs[j])
+                    counts[text[i:j]] += share
+                    passing[i] += share
+                j += 1
+                w = weight(text[i:j]) if j <= size else None
         return counts
 
 
-def _refit(words: DataFrame, pieces: dict[bytes, float]) -> dict[bytes, float]:
-    """One round of expectation and maximisation over distinct ``words(word)``."""
+def _refit(counts: DataFrame, pieces: dict[bytes, float]) -> dict[bytes, float]:
+    """One round of expectation and maximisation over ``counts(word, n)``, every token counted."""
     lattice = Lattice(pieces)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+        total: dict[bytes, float] = defaultdict(float)
         for batch in batches:
-            for word in batch.column(0).to_pylist():
-                if word != END:
-                    for piece, n in lattice.expected_pieces(word).items():
-                        total[piece] += n
+            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = {END_PIECE: 1.0} if word == END else lattice.expected_pieces(word)
+                for piece, share in found.items():
+                    total[piece] += n * share
         yield pa.RecordBatch.from_arrays(
             [pa.array(total.keys(), pa.binary()), pa.array(total.values(), pa.float64())],
             names=["piece", "n"],
         )
 
-    counts = words.mapInArrow(expect, "piece binary, n double").groupBy("piece").agg(F.sum("n"))
-    found = {bytes(piece): n for piece, n in counts.collect()}
+    expected = counts.select("word", "n").mapInArrow(expect, "piece binary, n double")
+    found = {bytes(piece): n for piece, n in expected.groupBy("piece").agg(F.sum("n")).collect()}
     total = sum(found.values()) + 0.01 * len(pieces)
     return {p: math.log((found.get(p, 0.0) + 0.01) / total) for p in pieces}
 
 
+def fit_pieces(counts: DataFrame, vocabulary: str) -> dict[bytes, float]:
+    """Log-probabilities of the pieces of ``vocabulary``, fitted to ``counts(word, n)`` if any."""
+    pieces = read_pieces(vocabulary)
+    for _ in range(0 if counts.isEmpty() else FIT_ROUNDS):
+        pieces = _refit(counts, pieces)
+    return pieces
+
+
 def count_words(docs: DataFrame, text_col: str) -> DataFrame:
     """``(word, n)`` over all texts, the end of each text counted as the word ``END``."""
 
@@ -166,11 +177,10 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass
 class WordScores:
-    """Turns a word's training count into its two log10 probabilities."""
+    """The two log10 probabilities of a word: from its training count and from its spelling."""
 
     tokens: int
     distinct: int
-    unseen: float  # probability kept for the lattice
     lattice: Lattice
 
     def __post_init__(self) -> None:
@@ -182,17 +192,13 @@ class WordScores:
     def base(self, count: int) -> float:
         return math.log10((count + 1) / (self.tokens + self.distinct + 1))
 
-    def mixed(self, word: bytes, count: int) -> float:
-        """log10 of the mixture of the word's own frequency and its lattice probability."""
-        seen = (1 - self.unseen) * count / self.tokens if self.tokens else 0.0
-        if word == END:
-            return math.log10(seen) if seen else -1.0
+    def spelled(self, word: bytes) -> float:
+        """log10 of the word's lattice probability."""
         if word not in self.cache:
             if len(self.cache) > KNOWN_SCORES:
                 self.cache.clear()
-            self.cache[word] = self.lattice.log_probability(word)
-        spelled = self.cache[word] + math.log(self.unseen)
-        return (_add_logs([math.log(seen), spelled]) if seen else spelled) / math.log(10)
+            self.cache[word] = self.lattice.log_probability(word) / math.log(10)
+        return self.cache[word]
 
 
 def score_texts(
@@ -207,24 +213,18 @@ def score_texts(
 
     Returns ``id_col``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (word frequencies with one added to each count) and
-    ``score`` (the lattice mixture). Missing and empty texts consist of their end. Rows that
+    ``score`` (all segmentations). Missing and empty texts consist of their end. Rows that
     share an id are scored together as one text. Without training texts only spelling counts.
 
     Frequent words, at most a million by definition, are scored where the text is read; only
     the rare words of each text travel, to meet their counts.
     """
     counts = stored(spark, count_words(training, text_col))
-    tokens, distinct, once = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
-    ).first()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= tokens)
-    pieces = read_pieces(vocabulary)
-    for _ in range(FIT_ROUNDS if distinct > 1 else 0):
-        pieces = _refit(frequent.select("word"), pieces)
-    unseen = min(0.5, max(once, 1) / tokens) if tokens else 1.0
-    scores = WordScores(tokens, distinct, unseen, Lattice(pieces))
+    scores = WordScores(tokens, distinct, Lattice(fit_pieces(frequent, vocabulary)))
     table = {
-        bytes(word): (scores.base(n), scores.mixed(bytes(word), n))
+        bytes(word): (scores.base(n), scores.spelled(bytes(word)))
         for word, n in frequent.toLocalIterator()
     }
     shared = spark.sparkContext.broadcast((table, scores))
@@ -280,7 +280,7 @@ def score_texts(
                 if word == END or word[:1] != b" ":
                     known[i] = n if count else 0
                     base[i] = n * scores.base(count or 0)
-                    score[i] = n * scores.mixed(word, count or 0)
+                    score[i] = n * scores.spelled(word)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),

@@ -19,7 +19,7 @@ from funnel_kpi.llm.decontamination import (
 )
 from funnel_kpi.llm.fingerprints import build_lexicon, lexicon_fingerprints, likeness
 from funnel_kpi.llm.graph import connected_components
-from funnel_kpi.llm.lattice_model import Lattice, read_pieces, score_texts
+from funnel_kpi.llm.lattice_model import Lattice, count_words, fit_pieces, read_pieces, score_texts
 from funnel_kpi.llm.licenses import scan_licenses
 from funnel_kpi.llm.main_text import extract_main_text, main_text
 from funnel_kpi.llm.mixing import mix_documents, mixing_plan
@@ -285,6 +285,15 @@ def test_likelihood_counts_and_awkward_rows(spark):
     assert score_texts(spark, docs, docs.limit(0), PIECES).count() == 4
 
 
+def test_likelihood_of_seen_words_is_their_lattice_sum(spark):
+    docs = documents(spark, [(1, "river river river mill", "x"), (2, "river milling", "x")])
+    pieces = fit_pieces(count_words(docs, "text"), PIECES)
+    assert sum(map(np.exp, pieces.values())) == pytest.approx(1)
+    river, mill, milling = (np.log(_all_ways(w, pieces)) for w in (b" river", b" mill", b" milling"))
+    got = {r.doc_id: r.score * np.log(10) for r in score_texts(spark, docs, docs, PIECES).collect()}
+    assert got == pytest.approx({1: 3 * river + mill + pieces[b""], 2: river + milling + pieces[b""]})
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
