@@ -1,7 +1,7 @@
 """Text likelihood under a subword lattice: all segmentations of every word count.
 
 The pieces come from an existing vocabulary. Its scores start the piece probabilities, which
-are then refitted to the frequent words of the training texts. Every word, seen or not, has the
+are then refitted to all words of the training texts. Every word, seen or not, has the
 summed probability of all its segmentations; the end of a text is a piece of its own.
 """
 
@@ -222,7 +222,7 @@ def score_texts(
     counts = stored(spark, count_words(training, text_col))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= tokens)
-    scores = WordScores(tokens, distinct, Lattice(fit_pieces(frequent, vocabulary)))
+    scores = WordScores(tokens, distinct, Lattice(fit_pieces(counts, vocabulary)))
     table = {
         bytes(word): (scores.base(n), scores.spelled(bytes(word)))
         for word, n in frequent.toLocalIterator()

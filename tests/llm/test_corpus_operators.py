@@ -294,6 +294,15 @@ def test_likelihood_of_seen_words_is_their_lattice_sum(spark):
     assert got == pytest.approx({1: 3 * river + mill + pieces[b""], 2: river + milling + pieces[b""]})
 
 
+def test_rare_words_shape_the_pieces_at_any_corpus_size(spark, monkeypatch):
+    docs = documents(spark, [(1, "river " * 8 + "zyxgloop", "x"), (2, "zyxgloops", "x")])
+    small = {r.doc_id: r.score for r in score_texts(spark, docs, docs, PIECES).collect()}
+    # Now only words that make up half of the tokens count as frequent.
+    monkeypatch.setattr("funnel_kpi.llm.lattice_model.FREQUENT_SHARE", 2)
+    large = {r.doc_id: r.score for r in score_texts(spark, docs, docs, PIECES).collect()}
+    assert large == pytest.approx(small)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
