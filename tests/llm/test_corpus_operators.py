@@ -303,6 +303,25 @@ def test_rare_words_shape_the_pieces_at_any_corpus_size(spark, monkeypatch):
     assert large == pytest.approx(small)
 
 
+def test_toxicity_sample_passes_over_copies_and_too_long_texts(spark):
+    rng = random.Random(8)
+    schema = "text string, toxic int"
+    rows = [(" ".join(_words(rng, 20) + ["vilest"] * (i % 2)), i % 2) for i in range(120)]
+
+    def first(texts):  # the one whose hash comes first, before those of the other rows
+        return spark.createDataFrame([(t, 1) for t in texts], schema).orderBy(F.xxhash64("text")).first()
+
+    short, long = first(f"vilest {i}" for i in range(3000)), first("vilest " * 4000 + str(i) for i in range(1000))
+
+    def embedding(rows, **limits):
+        return train_toxicity(spark.createDataFrame(rows, schema), epochs=1, **limits).embedding
+
+    assert np.array_equal(embedding([*rows, *[short] * 90], max_rows=160), embedding([*rows, short], max_rows=160))
+    assert np.array_equal(embedding([*rows, long], max_bytes=40_000), embedding(rows, max_bytes=40_000))
+    only_long = [row for row in rows if not row[1]] + [long]
+    assert train_toxicity(spark.createDataFrame(only_long, schema), max_bytes=40_000).score(b"vilest") >= 0.5
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
