@@ -33,6 +33,16 @@ FRAME_NAMES = frozenset(
     "widget widgets complementary contentinfo search".split()
 )
 MAIN_NAMES = frozenset(["article", "main"])
+# After one of these words, as in has-sidebar, a name tells what the page has, not what a part is.
+MENTIONS = re.compile(r"(?<![a-z])(has|with|without|no)[-_]\S*")
+# Parts whose names tell that they hold articles other than the page's own.
+OTHER_ARTICLES = frozenset(
+    "ad ads advert adverts advertisement comment comments disqus promo promotion related replies "
+    "reply respond sponsored widget widgets".split()
+)
+# How surely an element is a part around the article: its name holds a word for one, its whole
+# name is that word or tells of other articles, or its tag says so.
+OPEN, MENTIONED, NAMED, TAGGED = range(4)
 # A new element of the first kind ends an open one of the second.
 IMPLIED_ENDS = {"li": {"li", "p"}, "dd": {"dt", "dd", "p"}, "dt": {"dt", "dd", "p"},
                 "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}}
@@ -49,7 +59,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int | None, bool]] = []  # tag, region, hidden
+        self.open: list[tuple[str, int, bool, int]] = []  # tag, region, hidden, how surely frame
         self.blocks: list[tuple[str, int, int]] = []
         self.parts: list[str] = []
         self.link_chars = 0
@@ -73,20 +83,20 @@ class _Blocks(HTMLParser):
                 self._pop()
         if tag in VOID_TAGS:
             return
-        region, hidden = self.open[-1][1:] if self.open else (UNSURE, False)
-        named = {
-            name
-            for key, value in attrs
-            if key in ("class", "id", "role") and value
-            for name in re.split(r"[^a-z]+", value.lower())
-        }
+        region, hidden, frame = self.open[-1][1:] if self.open else (UNSURE, False, OPEN)
+        names = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+        named = set(re.split(r"[^a-z]+", MENTIONS.sub("", names)))
+        is_main = tag == "main" or ("role", "main") in attrs
         if tag in PAGE_FRAME_TAGS or tag == "header" and region != GOOD:
-            region = BAD
-        elif named & FRAME_NAMES and tag not in ("html", "body", "article", "main"):
-            region = BAD
-        elif region != BAD and (tag in MAIN_TAGS or named & MAIN_NAMES):
+            region, frame = BAD, TAGGED
+        elif named & FRAME_NAMES and tag not in ("html", "body", "article") and not is_main:
+            sure = named & OTHER_ARTICLES or FRAME_NAMES.intersection(names.split())
+            region, frame = BAD, max(frame, NAMED if sure else MENTIONED)
+        elif is_main and frame < TAGGED or tag == "article" and frame < NAMED:
+            region, frame = GOOD, OPEN
+        elif region != BAD and named & MAIN_NAMES:
             region = GOOD
-        self.open.append((tag, region, hidden or tag in HIDDEN_TAGS))
+        self.open.append((tag, region, hidden or tag in HIDDEN_TAGS, frame))
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -97,7 +107,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-        if any(tag == name for name, _, _ in self.open):
+        if any(tag == name for name, *_ in self.open):
             while self.open[-1][0] != tag:
                 self._pop()
             self._pop()

@@ -179,6 +179,17 @@ def test_main_text_by_rules_and_neighbours(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == [story, "", ""]
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["layout has-sidebar", "page-with-comments", "layout-sidebar-right", "no_sidebar"]
+)
+def test_articles_in_wrappers_that_mention_page_parts(wrapper):
+    story = "It was in the spring of the year that the people of the village went to the river."
+    aside = f"<div class='sidebar'><article><p>{story}</article></div><div class='related-posts'><article><p>{story}</article></div>"
+    for inner in ("<main><article><p>{}</article></main>", "<article><p>{}</article>", "<main><p>{}</main>"):
+        assert main_text(f"<div class='{wrapper}'>{inner.format(story)}{aside}</div>") == story
+        assert main_text(f"<aside><div class='{wrapper}'>{inner.format(story)}</div></aside>") == ""
+
+
 def test_license_templates(spark):
     texts = [
         "Licensed under the terms of the MIT License.",
