@@ -46,6 +46,8 @@ OPEN, MENTIONED, NAMED, TAGGED = range(4)
 # A new element of the first kind ends an open one of the second.
 IMPLIED_ENDS = {"li": {"li", "p"}, "dd": {"dt", "dd", "p"}, "dt": {"dt", "dd", "p"},
                 "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}}
+# A comment, up to the end of the page if nothing ends it.
+COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>|.*)", re.DOTALL)
 
 ALL_STOP_WORDS = frozenset(w for words in STOP_WORDS.values() for w in words.split())
 SHORT_CHARS, LONG_CHARS = 70, 200
@@ -75,6 +77,9 @@ class _Blocks(HTMLParser):
         tag = self.open.pop()[0]
         self.links -= tag == "a"
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return COMMENT.match(self.rawdata, i).end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
@@ -169,8 +174,6 @@ def _second_pass(labels: list[int], regions: list[int]) -> list[int]:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by one space; empty if there are none."""
-    if html.rfind("<!--") > html.rfind("-->"):
-        html = html[: html.rfind("<!--")]
     last = html.rfind("<")
     if last > html.rfind(">") and re.match(r"<[/!a-zA-Z]", html[last : last + 2]):
         html = html[:last]  # a tag cut off by the end of the page

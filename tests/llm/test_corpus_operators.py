@@ -190,6 +190,15 @@ def test_articles_in_wrappers_that_mention_page_parts(wrapper):
         assert main_text(f"<aside><div class='{wrapper}'>{inner.format(story)}</div></aside>") == ""
 
 
+@pytest.mark.parametrize(
+    "opener",
+    ["<script>var a='<!--'</script>", "<script><!-- a()</script>", "<p title='<!--'></p>", "<!-->", "<!-- a --!>"],
+)
+def test_text_after_a_comment_opener_that_opens_nothing(opener):
+    assert main_text(f"{opener}<article><p>So it was.</article>") == "So it was."
+    assert main_text(f"{opener}<article><p>So it was.</article><!-- <p>cut off</p>") == "So it was."
+
+
 def test_license_templates(spark):
     texts = [
         "Licensed under the terms of the MIT License.",
