@@ -1,10 +1,13 @@
-"""Running totals over ordered rows without a task that sees them all."""
+"""Running totals and row numbers over ordered rows without a task that sees them all."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnel_kpi.llm.text import unused_name
+from funnel_kpi.sources.tables import stored
+
 
 def running_total(
     df: DataFrame, group: list[str], cell: Column, order: list[str], value: str, into: str
@@ -44,3 +47,32 @@ def running_total(
         .withColumn(into, F.col("_start") + F.col("_inside"))
         .drop("_cell", "_inside", "_start")
     )
+
+
+def number_rows(spark: SparkSession, df: DataFrame, order: list[Column], into: str) -> DataFrame:
+    """Append each row's place, from 0, in the order of the whole table.
+
+    Rows are dealt into ranges of the order and numbered within their range; a range then starts
+    after the rows of those before it. No task holds more than a range, and ties are cut apart
+    by the later columns of ``order``. Rows equal in all of it may swap places.
+    """
+    part, row = unused_name(df, "range"), unused_name(df, "row in range")
+    numbered = stored(
+        spark,
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn(part, F.spark_partition_id())
+        .withColumn(row, F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)),
+    )
+    start = 0
+    starts = []  # one entry per range, as many as the session has shuffle partitions
+    for number, rows in sorted(map(tuple, numbered.groupBy(part).count().collect())):
+        starts.append((number, start))
+        start += rows
+    begins = unused_name(numbered, "start")
+    ranges = spark.createDataFrame(starts, f"`{part}` int, `{begins}` long")
+    return (
+        numbered.join(F.broadcast(ranges), part)
+        .withColumn(into, F.col(begins) + F.col(row))
+        .select(*[c for c in df.columns if c != into], into)
+    )

@@ -13,7 +13,9 @@ from funnel_kpi.llm.licenses import scan_licenses
 from funnel_kpi.llm.main_text import extract_main_text
 from funnel_kpi.llm.mixing import mixing_plan
 from funnel_kpi.llm.near_duplicates import near_duplicate_groups
+from funnel_kpi.llm.piece_ids import decode_pieces, encode_pieces
 from funnel_kpi.llm.sharding import assign_shards
+from funnel_kpi.llm.target_resampling import draw_by_weight, weigh_by_target
 from funnel_kpi.llm.text import id_remainder
 from funnel_kpi.llm.token_counts import count_tokens
 from funnel_kpi.llm.toxicity import score_toxicity, train_toxicity
@@ -143,3 +145,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the tenth that is drawn.
+
+    Documents with fewer than 20 words are weighed but never drawn.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = weigh_by_target(docs, table(spark, data_dir, "benchmark"), words=1).drop("text")
+    drawn = draw_by_weight(spark, weighed, percent=10, eligible=F.col("n_words") >= 20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of the text they decode to."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, tokenizer_file()).drop("text")
+    return decode_pieces(encoded, tokenizer_file()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -43,6 +43,28 @@ def terms_of(value: bytes | None) -> list[bytes]:
     return value.lower().translate(_TERM_TABLE).split() if value else []
 
 
+def text_groups(values: list[bytes | None], size: int = 1 << 20) -> Iterator[list[bytes | None]]:
+    """Texts in runs of about ``size`` bytes; a longer text is a run by itself or ends one."""
+    group: list[bytes | None] = []
+    held = 0
+    for value in values:
+        group.append(value)
+        held += len(value or b"")
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_remainder(id_col: str, modulus: int) -> Column:
     """crc32 of the id written as text, modulo ``modulus``; a missing id gives 0."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % modulus, F.lit(0))
