@@ -137,18 +137,16 @@ def with_bad_columns(export: DataFrame) -> DataFrame:
 ROW_STATUS = "row_status"
 
 
-def write_split(export: DataFrame, path: str) -> tuple[str, str]:
-    """Validate the export once and write accepted and quarantined rows in one pass.
-
-    Rows land in ``row_status=accepted`` and ``row_status=quarantined`` folders of
-    one table, so the checks run once per row and no row is read twice.
-    Returns the (accepted, quarantined) folders.
-    """
-    marked = with_bad_columns(export).withColumn(
+def with_row_status(export: DataFrame) -> DataFrame:
+    """Export rows with ``bad_columns`` and a status: ``accepted`` or ``quarantined``."""
+    return with_bad_columns(export).withColumn(
         ROW_STATUS, F.when(F.col("bad_columns") == "", F.lit("accepted")).otherwise(F.lit("quarantined"))
     )
-    marked.write.mode("overwrite").partitionBy(ROW_STATUS).parquet(path)
-    return f"{path}/{ROW_STATUS}=accepted", f"{path}/{ROW_STATUS}=quarantined"
+
+
+def write_split(export: DataFrame, path: str) -> None:
+    """Validate rows once and write accepted and quarantined ones in one pass, replacing ``path``."""
+    with_row_status(export).write.mode("overwrite").partitionBy(ROW_STATUS).parquet(path)
 
 
 def jobs_missing_from_latest(export: DataFrame) -> DataFrame:
@@ -172,8 +170,7 @@ def jobs_missing_from_latest(export: DataFrame) -> DataFrame:
 def export_dates(export: DataFrame) -> DataFrame:
     """Each export date with the export before it (``previous``; NULL for the first).
 
-    The dates are one row per export, so they are read once and kept as a small
-    local table, marked for broadcast when their count is within the broadcast bound.
+    The dates are one row per export, so they are read once and kept as a small local table.
     """
     dates = sorted(r[0] for r in export.select(SNAPSHOT_COL).distinct().collect())
     rows = list(zip(dates, [None] + dates[:-1]))

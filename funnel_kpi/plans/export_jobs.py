@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnel_kpi.operators import profiling as P
@@ -77,22 +78,17 @@ def quarantine_bad_export_rows(
     One pass validates and writes both; returns the quarantined rows as stored.
     """
     run = Run(spark, data_dir, warehouse=warehouse)
-    _, quarantined = P.write_split(run.export, run.path("export_checked"))
-    return _read_folder(spark, quarantined, list(RAW_COLUMNS) + ["bad_columns"])
+    checked = S.write_table(P.with_row_status(run.export), run.path("export_checked"), P.ROW_STATUS)
+    return checked.where(F.col(P.ROW_STATUS) == "quarantined").select(*RAW_COLUMNS, "bad_columns")
 
 
-def accepted_export_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted rows of a split export table, with the 51 export columns."""
-    return _read_folder(spark, folder, list(RAW_COLUMNS))
+def accepted_export_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The accepted rows of a stored split of the export, with the 51 export columns."""
+    status = T.StructField(P.ROW_STATUS, T.StringType())
+    rows = S.read_table(spark, table, T.StructType([*RAW_SCHEMA.fields, status]))
+    return rows.where(F.col(P.ROW_STATUS) == "accepted").drop(P.ROW_STATUS)
 
 
-def _read_folder(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Rows of one partition folder of a split table (empty when no row landed there)."""
-    if not S.folder_exists(spark, folder):
-        fields = RAW_SCHEMA.fields + [T.StructField("bad_columns", T.StringType(), True)]
-        return spark.createDataFrame([], T.StructType(fields)).select(*columns)
-    return spark.read.parquet(folder).select(*columns)
-
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: rows, distinct jobs, distinct rows and invoice numbers, to catch drops and repeats."""
     return P.snapshot_inventory(export_table(spark, data_dir))

@@ -410,32 +410,43 @@ def funnel_rows(export: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     )
 
 
-def monthly_funnel_counts(export: DataFrame, source: str = DEFAULT_BRANCH) -> DataFrame:
-    """Jobs, wins, won revenue and mean positive won ticket per activity month, without filler.
+def job_month_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per activity month, job and further ``keys``: whether it was won, and sums over its rows.
 
-    Every export and every repeated row adds again to revenue. Aggregation is
-    two-level: per (month, job) first, partial-aggregated map-side, then per month.
+    Sums of these rows over any of the keys are those of the export rows behind them.
     """
-    rows = funnel_rows(export)
     won = F.col("is_win")
     amt = F.col("total_invoiced")
     positive_won = won & (amt > 0)
-    per_job = rows.groupBy("week_date", "job_number").agg(
-        F.bool_or(won).alias("_win"),
-        F.sum(F.when(won, amt).otherwise(F.lit(0.0))).alias("_rev"),
-        F.sum(F.when(positive_won, amt)).alias("_pos_sum"),
-        F.count_if(positive_won).alias("_pos_n"),
+    return rows.groupBy(*keys, "week_date", "job_number").agg(
+        F.bool_or(won).alias("won"),
+        F.sum(F.when(won, amt).otherwise(F.lit(0.0))).alias("revenue"),
+        F.sum(F.when(positive_won, amt)).alias("tickets_total"),
+        F.count_if(positive_won).alias("tickets"),
     )
+
+
+def month_totals(per_job: DataFrame, source: str) -> DataFrame:
+    """The monthly funnel from one row per activity month and job."""
     has_job = F.col("job_number").isNotNull()
     return per_job.groupBy("week_date").agg(
         F.lit(source).alias("source"),
         F.count("job_number").alias("jobs"),
-        F.count_if(has_job & F.col("_win")).alias("wins"),
-        F.sum("_rev").alias("total_invoiced"),
-        F.try_divide(F.sum("_pos_sum"), F.sum("_pos_n").cast("double")).alias("avg_total_invoiced"),
+        F.count_if(has_job & F.col("won")).alias("wins"),
+        F.sum("revenue").alias("total_invoiced"),
+        F.try_divide(F.sum("tickets_total"), F.sum("tickets").cast("double")).alias("avg_total_invoiced"),
     ).select("source", "week_date", "jobs", "wins", "total_invoiced", "avg_total_invoiced")
 
 
+def monthly_funnel_counts(export: DataFrame, source: str = DEFAULT_BRANCH) -> DataFrame:
+    """Jobs, wins, won revenue and mean positive won ticket per activity month, without filler.
+
+    Every export and every repeated row adds again to revenue. Aggregation is
+    two-level: per (month, job) first, partial-aggregated map-side, then per month.
+    """
+    return month_totals(job_month_sums(funnel_rows(export), []), source)
+
+
 def monthly_funnel(
     export: DataFrame,
     as_of: dt.date,

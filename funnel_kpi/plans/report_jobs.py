@@ -304,6 +304,61 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Stages of a lead before it is won or lost, in order, with the date that marks each.
+LEAD_STAGES = {
+    "received": "date_received",
+    "contacted": "date_contacted",
+    "inspected": "date_inspected",
+    "estimate_sent": "date_estimate_sent",
+}
+
+
+def open_lead_outlook(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Wins and revenue still to come from open leads, by how past leads that got as far ended.
+
+    Per division and last stage reached. A job is won if any of its rows is, else lost once it
+    has a closing date, else open. The win rate of a stage is that of all decided jobs of the
+    division that reached it; the expected ticket is the mean positive invoice of its won rows.
+    Everything comes from one aggregate per job.
+    """
+    report = Run(spark, data_dir, as_of).report().where(F.col("job_number").isNotNull())
+    ticket = F.when(F.col("is_win") & (F.col("total_invoiced") > 0), F.col("total_invoiced"))
+    jobs = report.groupBy("division", "job_number").agg(
+        F.bool_or("is_win").alias("won"),
+        F.count("date_closed").alias("closed"),
+        F.sum(ticket).alias("invoiced"),
+        F.count(ticket).alias("tickets"),
+        *[(F.count(date) > 0).alias(stage) for stage, date in LEAD_STAGES.items()],
+    )
+    decided = F.col("won") | (F.col("closed") > 0)
+    last = F.coalesce(*[F.when(F.col(s), F.lit(s)) for s in reversed(LEAD_STAGES)])
+    stages = [
+        F.struct(
+            F.lit(s).alias("stage"),
+            (~decided & (last == s)).alias("stands"),
+            (decided & F.col(s)).alias("passed"),
+        )
+        for s in LEAD_STAGES
+    ]
+    return (
+        jobs.select("division", "won", "invoiced", "tickets", F.inline(F.array(*stages)))
+        .groupBy("division", "stage")
+        .agg(
+            F.count_if("stands").alias("open_leads"),
+            F.count_if("passed").alias("past_leads"),
+            F.count_if(F.col("passed") & F.col("won")).alias("past_wins"),
+            F.try_divide(F.sum("invoiced"), F.sum("tickets").cast("double")).alias("avg_ticket"),
+        )
+        .where("open_leads > 0")
+        .withColumn("win_rate", F.try_divide(F.col("past_wins").cast("double"), F.col("past_leads")))
+        .withColumn("expected_wins", F.col("open_leads") * F.col("win_rate"))
+        .select(
+            "division", "stage", "open_leads", "past_leads", "past_wins", "win_rate", "avg_ticket",
+            "expected_wins", (F.col("expected_wins") * F.col("avg_ticket")).alias("expected_revenue"),
+        )
+    )
+
+
 # Milestones measured from received by the cycle-time report.
 CYCLE_MILESTONES = MILESTONES[1:]
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnel_kpi.operators.snapshots import latest_snapshot
 from funnel_kpi.plans import models as M
 from funnel_kpi.schema import (
+    BRANCH_EXPORTS,
     DEFAULT_BRANCH,
     FORECAST_DAY_SCHEMA,
     FORECAST_MONTH_SCHEMA,
@@ -22,9 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_table(spark: SparkSession, data_dir: str, name: str = "job_export") -> DataFrame:
     """Every snapshot of the raw export, with its declared schema."""
-    return read_export(spark, table_path(data_dir, "job_export"))
+    return read_export(spark, table_path(data_dir, name))
 
 
 def build_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,12 @@ class Run:
         branch: str = DEFAULT_BRANCH,
         warehouse: str | None = None,
         now: dt.datetime | None = None,
+        export_name: str = "job_export",
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.export = export_table(spark, data_dir)
+        self.export_path = table_path(data_dir, export_name)
+        self.export = export_table(spark, data_dir, export_name)
         self._newest: dt.date | None = None
         self._as_of = as_of
         self.branch = branch
@@ -65,8 +68,7 @@ class Run:
         """The newest export date: from partition folder names when the export is partitioned,
         else from a one-column aggregate."""
         if self._newest is None:
-            path = table_path(self.data_dir, "job_export")
-            listed = partition_dates(self.spark, path)
+            listed = partition_dates(self.spark, self.export_path)
             if listed:
                 self._newest = listed[-1]
             else:
@@ -106,6 +108,17 @@ class Run:
             self.export if export is None else export, as_of or self.as_of, self.branch
         )
 
+    @classmethod
+    def of_branches(
+        cls, spark: SparkSession, data_dir: str, as_of: dt.date | None = None, warehouse: str | None = None
+    ) -> list[Run]:
+        """One run per branch over its own export; all share the warehouse."""
+        warehouse = warehouse or S.new_run_dir(spark, "warehouse")
+        return [
+            cls(spark, data_dir, as_of, branch, warehouse, export_name=name)
+            for branch, name in BRANCH_EXPORTS.items()
+        ]
+
     def forecast(self) -> DataFrame:
         return M.run_rate_forecast(self.funnel(), self.as_of)
 

@@ -146,6 +146,10 @@ FORECAST_MODES: tuple[str, ...] = ("Last Month", "Best Month", "Trailing 3 Month
 
 # Default labels of the reporting branch.
 DEFAULT_BRANCH = "Northside"
+
+# Every branch with the table that holds its exports.
+BRANCH_EXPORTS: dict[str, str] = {"Northside": "job_export", "Lakeshore": "lakeshore_export"}
+
 REPORT_SOURCE = "Report"
 LEAD_SOURCE = "Base"
 

@@ -48,6 +48,15 @@ def partition_dates(spark: SparkSession, path: str) -> list[dt.date]:
     return sorted(out)
 
 
+def snapshot_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """All export dates in order: from folder names if there are any, else from one column."""
+    listed = partition_dates(spark, path)
+    if not listed:
+        dates = read_export(spark, path).select(SNAPSHOT_COL).distinct()
+        listed = sorted(row[0] for row in dates.collect())  # one row per export
+    return listed
+
+
 def ingest_export(export: DataFrame, target: str) -> None:
     """Store export rows as a Parquet table partitioned by ``snapshot_date``.
 

@@ -1,22 +1,22 @@
 """Table sinks: full replacement, keyed upsert and the build audit log.
 
 Tables are folders addressed by path, so the same code runs on a local disk, HDFS or an
-object store. Every full write makes a new version folder (``v000000001``, ...) inside the
-table's folder. A version counts once Spark has committed it, and readers take the newest
-committed one: a run that fails or stops leaves the table as it was, and a result may read the
-table it replaces. Older versions stay until an operator of the warehouse removes them.
+object store. Every write adds data beside the stored one and becomes the table's state in one
+step (see :mod:`funnel_kpi.sources.commits`): a run that fails or stops leaves the table as it
+was, and a result may read the table it replaces.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnel_kpi.sources.commits import MANIFESTS, VERSION, Change, current_state, entries
+
 # Schema of the audit log: one row per built table.
 BUILD_LOG_SCHEMA = T.StructType(
     [
@@ -53,47 +53,37 @@ def new_run_dir(spark: SparkSession, prefix: str = "run") -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
-VERSION_NAME = re.compile(r"v(\d{9})")
-
-
-def _entries(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in ``path``; none if it does not exist."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a committed table, or a plain one written by other means, is stored at ``path``."""
+    return current_state(spark, path)[1] is not None or _is_plain(spark, path)
 
-def current_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder that holds the table's committed rows, or None if there is no table.
 
-    That is the newest committed version, or ``path`` itself for a plain table written by
-    other means. Hidden leftovers of an interrupted write are no table.
-    """
-    names = _entries(spark, path)
-    for name in sorted(filter(VERSION_NAME.fullmatch, names), reverse=True):
-        if "_SUCCESS" in _entries(spark, f"{path}/{name}"):
-            return f"{path}/{name}"
-    plain = [n for n in names if n[0] not in "._" and not VERSION_NAME.fullmatch(n)]
-    return path if plain else None
+def _is_plain(spark: SparkSession, path: str) -> bool:
+    """True for a folder or file of data without manifests; hidden leftovers are no table."""
+    names = entries(spark, path)
+    return MANIFESTS not in names and any(
+        n[0] not in "._" and not n.startswith(f"{VERSION}=") for n in names
+    )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table is stored at ``path``."""
-    return current_folder(spark, path) is not None
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a stored table with its declared schema, columns in schema order."""
+    _, folders = current_state(spark, path)
+    if folders is None:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return _read_folders(spark, path, folders, schema)
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system the session uses for it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def read_prepared(change: Change, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``change`` will give the table at ``path`` once it is committed."""
+    return _read_folders(change.spark, path, change.states[path][1], schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table with its declared schema, columns in schema order."""
-    folder = current_folder(spark, path) or path
-    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+def _read_folders(spark: SparkSession, path: str, folders: list[str], schema: T.StructType) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    places = [f"{path}/{folder}" for folder in folders]
+    return spark.read.schema(schema).option("basePath", path).parquet(*places).select(*schema.fieldNames())
 
 
 def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -110,16 +100,12 @@ def stored(spark: SparkSession, df: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a table in full (never append) and return its stored rows.
 
-    The new version is visible only once it is complete, so ``df`` may read the table itself.
+    The new rows are visible only once they are complete, so ``df`` may read the table itself.
     """
-    spark = df.sparkSession
-    taken = [int(m[1]) for m in map(VERSION_NAME.fullmatch, _entries(spark, path)) if m]
-    folder = f"{path}/v{max(taken, default=0) + 1:09d}"
-    w = df.write
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    change = Change(df.sparkSession)
+    change.replace_table(df, path, partition_by)
+    change.commit()
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def upsert_rows(target: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -139,40 +125,52 @@ def upsert_rows(target: DataFrame | None, new: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(replaced).unionByName(added)
 
 
-def upsert_table(
-    spark: SparkSession,
-    new: DataFrame,
-    path: str,
-    schema: T.StructType,
-    keys: list[str],
-    partition_by: str,
+def prepare_upsert(
+    change: Change, new: DataFrame, path: str, schema: T.StructType, keys: list[str], partition_by: str
 ) -> None:
-    """Upsert ``new`` into the partitioned table at ``path``; create it on the first run.
+    """Add to ``change`` the upsert of ``new`` into the partitioned table at ``path``.
 
-    Only partitions that receive new rows are rewritten (dynamic partition
-    overwrite); all others are left untouched. The partition column is part of
-    the key, so an upsert never moves a row between partitions. Rerunning with
-    the same rows leaves the table unchanged, also after a stop part way.
+    Only partitions that receive new rows are read and written anew. The partition column is part
+    of the key, so an upsert never moves a row between partitions. A plain table written by other
+    means is copied in full the first time.
     """
     if partition_by not in keys:
         raise ValueError("the partition column must be part of the key")
+    spark = change.spark
     # The new rows are computed once and kept in the shared folder for every step below.
     new = new.select(*schema.fieldNames()).checkpoint(eager=True)
     if new.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError("new rows repeat a key; an upsert needs unique new keys")
-    if not table_exists(spark, path):
-        write_table(new, path, partition_by)
+    _, folders = current_state(spark, path)
+    in_partitions = folders is not None and all(
+        f.rsplit("/", 1)[-1].startswith(f"{partition_by}=") for f in folders
+    )
+    if not in_partitions:
+        target = read_table(spark, path, schema) if table_exists(spark, path) else None
+        change.replace_table(upsert_rows(target, new, keys), path, partition_by)
         return
-    target = read_table(spark, path, schema)
     touched = new.select(F.col(partition_by).alias("_touched")).distinct()
+    target = read_table(spark, path, schema)
     in_scope = target.join(touched, F.col(partition_by).eqNullSafe(F.col("_touched")), "left_semi")
-    result = upsert_rows(in_scope, new, keys).checkpoint(eager=True)
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(current_folder(spark, path))
-    )
+    change.replace_partitions(upsert_rows(in_scope, new, keys), path, partition_by)
+
+
+def upsert_table(
+    spark: SparkSession,
+    new: DataFrame,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    partition_by: str,
+) -> None:
+    """Upsert ``new`` into the partitioned table at ``path``; create it on the first run.
+
+    See :func:`prepare_upsert`. A stop at any point leaves the table with all or none of the new
+    rows, and rerunning with the same rows leaves it unchanged.
+    """
+    change = Change(spark)
+    prepare_upsert(change, new, path, schema, keys, partition_by)
+    change.commit()
 
 
 def audit_build(
@@ -214,6 +212,15 @@ def audit_build(
     return updated.unionByName(inserted)
 
 
+def stored_log(spark: SparkSession, log_path: str, seed_log: DataFrame | None = None) -> DataFrame:
+    """The audit log at ``log_path``; if none is stored yet, ``seed_log`` or an empty log."""
+    if table_exists(spark, log_path):
+        return read_table(spark, log_path, BUILD_LOG_SCHEMA)
+    if seed_log is not None:
+        return seed_log.select(*BUILD_LOG_SCHEMA.fieldNames())
+    return spark.createDataFrame([], BUILD_LOG_SCHEMA)
+
+
 def record_build(
     spark: SparkSession,
     log_path: str,
@@ -223,16 +230,8 @@ def record_build(
     now: dt.datetime,
     seed_log: DataFrame | None = None,
 ) -> None:
-    """Apply :func:`audit_build` to the log stored at ``log_path``.
-
-    When no log is stored yet, ``seed_log`` (or an empty log) is the starting point.
-    """
-    if table_exists(spark, log_path):
-        log = read_table(spark, log_path, BUILD_LOG_SCHEMA)
-    elif seed_log is not None:
-        log = seed_log.select(*BUILD_LOG_SCHEMA.fieldNames())
-    else:
-        log = spark.createDataFrame([], BUILD_LOG_SCHEMA)
+    """Apply :func:`audit_build` to the log stored at ``log_path``, see :func:`stored_log`."""
+    log = stored_log(spark, log_path, seed_log)
     if isinstance(rows, DataFrame):
         rows = rows.count()
     write_table(audit_build(log, dataset, table, rows, now).coalesce(1), log_path)
