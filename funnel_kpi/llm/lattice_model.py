@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from funnel_kpi.sources.tables import stored
 FREQUENT_SHARE = 1_000_000
 FLUSH_WORDS = 500_000
 FIT_ROUNDS = 3
-KNOWN_SCORES = 300_000
+SHORT_BYTES = 40  # longer words, and very unlikely ones, are scored one by one
+LEAST_SUM = 1e-250
 END = b" "  # no word holds a space
 END_PIECE = b""
 
@@ -67,6 +69,7 @@ class Lattice:
         # Probability of each piece, 0 for mere beginnings of pieces.
         self.weights = {p[:n]: 0.0 for p in pieces for n in range(1, len(p))}
         self.weights.update({p: math.exp(score) for p, score in pieces.items()})
+        self.tree = None
 
     def _forward(self, text: bytes) -> tuple[list[float], list[float]]:
         """Per position, the sum over the ways to reach it and the logarithm it is relative to."""
@@ -91,6 +94,87 @@ class Lattice:
         logs[size] = log
         return sums, logs
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"tree": None}
+
+    def _steps(self) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The pieces as a tree: the node after a node and a byte, each node's weight and text."""
+        if self.tree is None:
+            texts = [b"", *(p for p in self.weights if p)]
+            nodes = {text: k for k, text in enumerate(texts)}
+            after = np.full((len(texts) + 1, 256), len(texts), np.int32)  # the last node leads nowhere
+            for text, k in nodes.items():
+                if text:
+                    after[nodes[text[:-1]], text[-1]] = k
+            self.tree = after, np.array([0.0, *(self.weights[t] for t in texts[1:])]), texts
+        return self.tree
+
+    def _side_by_side(self, words: list[bytes]) -> tuple[np.ndarray, list[tuple]]:
+        """The forward recursion over words of equal length at once: sums and the pieces used."""
+        after, weights, _ = self._steps()
+        letters = np.frombuffer(b"".join(b" " + w for w in words), np.uint8).reshape(len(words), -1).T
+        sums = np.zeros((len(letters) + 1, len(words)))
+        sums[0] = 1.0
+        pieces = []
+        for i in range(len(letters)):
+            rows, node = np.arange(len(words)), np.zeros(len(words), np.int32)
+            for j in range(i + 1, len(letters) + 1):
+                node = after[node, letters[j - 1][rows]]
+                found = np.flatnonzero(node < len(weights))
+                rows, node = rows[found], node[found]
+                if not len(rows):
+                    break
+                weight = weights[node]
+                sums[j][rows] += sums[i][rows] * weight
+                pieces.append((i, j, rows, node, weight))
+        return sums, pieces
+
+    def _lots(self, words: list[bytes]) -> Iterator[np.ndarray]:
+        """Places of the short words, those of equal length together."""
+        sizes = np.array([0 if word == END else len(word) for word in words], np.int64)
+        for size in np.unique(sizes[(sizes > 0) & (sizes <= SHORT_BYTES)]):
+            yield np.flatnonzero(sizes == size)
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """:meth:`log_probability` of many words, short ones side by side."""
+        out = np.full(len(words), -np.inf)
+        for lot in self._lots(words):
+            ends = self._side_by_side([words[k] for k in lot])[0][-1]
+            out[lot] = np.where(ends > LEAST_SUM, np.log(np.maximum(ends, LEAST_SUM)), -np.inf)
+        for k, word in enumerate(words):
+            if out[k] == -np.inf:
+                out[k] = self.log_probability(word)
+        return out
+
+    def expected_totals(self, words: list[bytes], times: list[int]) -> dict[bytes, float]:
+        """How often each piece occurs in all words together, each standing ``times`` times."""
+        texts = self._steps()[2]
+        total = np.zeros(len(texts))
+        alone = set(range(len(words)))
+        number = np.array(times, float)
+        for lot in self._lots(words):
+            sums, pieces = self._side_by_side([words[k] for k in lot])
+            good = sums[-1] > LEAST_SUM
+            alone.difference_update(lot[good].tolist())
+            # Occurrences that pass each position, handed from the end to the start.
+            passing = np.zeros_like(sums)
+            passing[-1] = np.where(good, number[lot], 0.0)
+            sums = np.maximum(sums, 1e-300)
+            shares = []
+            for i, j, rows, _, weight in reversed(pieces):
+                share = passing[j][rows] * weight * sums[i][rows] / sums[j][rows]
+                passing[i][rows] += share
+                shares.append(share)
+            nodes = np.concatenate([node for _, _, _, node, _ in reversed(pieces)])
+            total += np.bincount(nodes, np.concatenate(shares), len(texts))
+        counts: dict[bytes, float] = defaultdict(float)
+        for k in np.flatnonzero(total):
+            counts[texts[k]] = float(total[k])
+        for k in alone:
+            for piece, share in self.expected_pieces(words[k]).items():
+                counts[piece] += times[k] * share
+        return counts
+
     def log_probability(self, word: bytes) -> float:
         """Natural log of the summed probability of all segmentations of ``word``, or of the end."""
         if word == END:
@@ -100,6 +184,8 @@ class Lattice:
 
     def expected_pieces(self, word: bytes) -> dict[bytes, float]:
         """How often each piece occurs in a segmentation of ``word``, on average."""
+        if word == END:
+            return {END_PIECE: 1.0}
         text = b" " + word
         sums, logs = self._forward(text)
         size, weight = len(text), self.weights.get
@@ -128,10 +214,9 @@ def _refit(counts: DataFrame, pieces: dict[bytes, float]) -> dict[bytes, float]:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[bytes, float] = defaultdict(float)
         for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = {END_PIECE: 1.0} if word == END else lattice.expected_pieces(word)
-                for piece, share in found.items():
-                    total[piece] += n * share
+            found = lattice.expected_totals(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            for piece, n in found.items():
+                total[piece] += n
         yield pa.RecordBatch.from_arrays(
             [pa.array(total.keys(), pa.binary()), pa.array(total.values(), pa.float64())],
             names=["piece", "n"],
@@ -183,22 +268,14 @@ class WordScores:
     distinct: int
     lattice: Lattice
 
-    def __post_init__(self) -> None:
-        self.cache: dict[bytes, float] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"cache": {}}
-
     def base(self, count: int) -> float:
         return math.log10((count + 1) / (self.tokens + self.distinct + 1))
 
-    def spelled(self, word: bytes) -> float:
-        """log10 of the word's lattice probability."""
-        if word not in self.cache:
-            if len(self.cache) > KNOWN_SCORES:
-                self.cache.clear()
-            self.cache[word] = self.lattice.log_probability(word) / math.log(10)
-        return self.cache[word]
+    def spelled(self, words: list[bytes]) -> dict[bytes, float]:
+        """log10 of each word's lattice probability."""
+        distinct = list(set(words))
+        scores = self.lattice.log_probabilities(distinct) / math.log(10)
+        return dict(zip(distinct, scores.tolist()))
 
 
 def score_texts(
@@ -223,10 +300,8 @@ def score_texts(
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= tokens)
     scores = WordScores(tokens, distinct, Lattice(fit_pieces(counts, vocabulary)))
-    table = {
-        bytes(word): (scores.base(n), scores.spelled(bytes(word)))
-        for word, n in frequent.toLocalIterator()
-    }
+    counted = {bytes(word): n for word, n in frequent.toLocalIterator()}
+    table = {word: (scores.base(counted[word]), spelled) for word, spelled in scores.spelled(counted).items()}
     shared = spark.sparkContext.broadcast((table, scores))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,11 +351,12 @@ def score_texts(
         for batch in batches:
             known, base, score = (batch.column(i).to_pylist() for i in (3, 4, 5))
             words, times, counts = (batch.column(i).to_pylist() for i in (1, 2, 6))
+            spelled = scores.spelled([word for word in words if word == END or word[:1] != b" "])
             for i, (word, n, count) in enumerate(zip(words, times, counts)):
-                if word == END or word[:1] != b" ":
+                if word in spelled:
                     known[i] = n if count else 0
                     base[i] = n * scores.base(count or 0)
-                    score[i] = n * scores.spelled(word)
+                    score[i] = n * spelled[word]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),

@@ -169,9 +169,11 @@ def _phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[
     places = []
     for phrase, label in phrases.items():
         needle = b" " + phrase + b" "
-        at = joined.find(needle)
+        at, number, counted = joined.find(needle), 0, 0
         while at >= 0:
-            places.append((label, joined.count(b" ", 0, at)))
+            number += joined.count(b" ", counted, at)
+            counted = at
+            places.append((label, number))
             at = joined.find(needle, at + 1)
     return places
 

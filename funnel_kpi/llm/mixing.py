@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.llm.numbering import running_total
-from funnel_kpi.llm.text import WORD_PATTERN
+from funnel_kpi.llm.text import WORD_PATTERN, unused_name
 from funnel_kpi.sources.tables import stored
 
 MAX_ROUNDS = 40
@@ -165,13 +165,13 @@ def mixing_plan(
             (F.floor("rate") + F.floor((start + F.col("part")) / MICRO) - F.floor(start / MICRO)).cast("long"),
         ).drop("sum", "part"),
     )
-    return _close_gaps(rounded, max_repeats).select(
+    return _close_gaps(spark, rounded, max_repeats).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col),
         "size", "n_rows", "source_size", "target", "rate", "copies",
     )
 
 
-def _close_gaps(plan: DataFrame, max_repeats: int) -> DataFrame:
+def _close_gaps(spark: SparkSession, plan: DataFrame, max_repeats: int) -> DataFrame:
     """Add or remove one copy of documents, up to the words a source still lacks or exceeds."""
     words = F.col("size") * F.col("n_rows")
     gaps = plan.groupBy("key").agg(
@@ -179,7 +179,8 @@ def _close_gaps(plan: DataFrame, max_repeats: int) -> DataFrame:
     )
     room = F.when(F.col("gap") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
     fits = room & (words > 0) & (words * 2 <= F.abs("gap"))
-    offered = plan.join(gaps, "key").withColumn("step", F.when(fits, words).otherwise(0))
+    # Stored, so that the running total deals a busy source out by cells and not by source.
+    offered = stored(spark, plan.join(gaps, "key").withColumn("step", F.when(fits, words).otherwise(0)))
     cell = F.pmod(F.shiftright("h", 8), F.lit(CELLS))
     summed = running_total(offered, ["key"], cell, ["h", "id"], "step", "sum")
     moved = (F.col("step") > 0) & (F.col("sum") + F.col("step") <= F.abs("gap"))
@@ -196,16 +197,21 @@ def mix_documents(
     source_col: str = "source",
 ) -> DataFrame:
     """The mixed corpus of :func:`mixing_plan`: each document as often as planned, same columns."""
+    own = ("planned id", "planned source", "planned size", "copies", "copy")
+    key, source, words, copies, copy = (unused_name(docs, name) for name in own)
     plan = mixing_plan(spark, docs, pattern, max_repeats, id_col, text_col, source_col).select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")
+        F.col(id_col).alias(key),
+        F.col(source_col).alias(source),
+        F.col("size").alias(words),
+        F.col("copies").alias(copies),
     )
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     same = (
-        F.col(id_col).eqNullSafe(F.col("_id"))
-        & F.col(source_col).eqNullSafe(F.col("_source"))
-        & (size == F.col("_size"))
+        F.col(id_col).eqNullSafe(F.col(key))
+        & F.col(source_col).eqNullSafe(F.col(source))
+        & (size == F.col(words))
     )
-    repeated = docs.join(plan.where("_copies > 0"), same).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    repeated = docs.join(plan.where(F.col(copies) > 0), same).withColumn(
+        copy, F.explode(F.sequence(F.lit(1), F.col(copies)))
     )
     return repeated.select(*docs.columns)

@@ -19,33 +19,25 @@ def running_total(
     at most. ``df`` is read twice; group columns must not hold NULL. Rows that agree in all
     ``order`` columns may swap places.
     """
-    df = df.withColumn("_cell", cell)
+    columns = [c for c in df.columns if c != into]
+    own = {name: unused_name(df, name) for name in ("cell", "sum", "start", "inside")}
+    key, total, start, within = own.values()
+    df = df.withColumn(key, cell)
+    earlier = Window.partitionBy(*group).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        df.groupBy(*group, "_cell")
-        .agg(F.sum(value).alias("_sum"))
-        .select(
-            *group,
-            "_cell",
-            F.coalesce(
-                F.sum("_sum").over(
-                    Window.partitionBy(*group)
-                    .orderBy("_cell")
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ).alias("_start"),
-        )
+        df.groupBy(*group, key)
+        .agg(F.sum(value).alias(total))
+        .select(*group, key, F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias(start))
     )
     inside = (
-        Window.partitionBy(*group, "_cell")
+        Window.partitionBy(*group, key)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        df.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .join(starts, [*group, "_cell"])
-        .withColumn(into, F.col("_start") + F.col("_inside"))
-        .drop("_cell", "_inside", "_start")
+        df.withColumn(within, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .join(starts, [*group, key])
+        .select(*columns, (F.col(start) + F.col(within)).alias(into))
     )
 
 

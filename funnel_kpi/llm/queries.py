@@ -18,7 +18,7 @@ from funnel_kpi.llm.sharding import assign_shards
 from funnel_kpi.llm.target_resampling import draw_by_weight, weigh_by_target
 from funnel_kpi.llm.text import id_remainder
 from funnel_kpi.llm.token_counts import count_tokens
-from funnel_kpi.llm.toxicity import score_toxicity, train_toxicity
+from funnel_kpi.llm.toxicity import ConvClassifier, score_toxicity, train_toxicity
 
 TOKEN_LIMIT = 4096
 SHARDS = 8
@@ -128,18 +128,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents that toxicity may be learned from: four in five, by their id."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+def toxicity_model(spark: SparkSession, data_dir: str) -> ConvClassifier:
+    """A toxicity classifier learned from labelled documents; one in five, by id, is held out."""
     labels = table(spark, data_dir, "labels").where(id_remainder("doc_id", 5) != 0)
-    return docs.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+    return train_toxicity(spark, table(spark, data_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; one in five documents is held out from learning."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train_toxicity(labelled_documents(spark, data_dir))
-    return score_toxicity(docs, model, into="score").select(
+    return score_toxicity(docs, toxicity_model(spark, data_dir), into="score").select(
         "doc_id",
         (id_remainder("doc_id", 5) == 0).alias("held_out"),
         "score",

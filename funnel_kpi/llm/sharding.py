@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnel_kpi.llm.numbering import running_total
+from funnel_kpi.llm.text import unused_name
 
 ROUNDS = 4
-CELLS = 4096
+CELL_ROWS = 4000
 
 
 def _mix(values: np.ndarray, key: int) -> np.ndarray:
@@ -62,13 +63,15 @@ def assign_shards(
         for numbers in batches:
             yield pd.Series(permute(numbers.to_numpy(), count, seed))
 
-    hashed = docs.withColumns({"_hash": F.xxhash64(*order_by), "_one": F.lit(1).cast("long")})
-    numbered = running_total(
-        hashed, [], F.pmod("_hash", F.lit(CELLS)), ["_hash", *order_by], "_one", "_number"
-    )
+    digest, one, number = (unused_name(docs, name) for name in ("hash", "one", "number"))
+    hashed = docs.withColumns({digest: F.xxhash64(*order_by), one: F.lit(1).cast("long")})
+    # Cells are cut from the leading bits, so that their number does not change the order.
+    bits = max(1, (count // CELL_ROWS).bit_length())
+    numbered = running_total(hashed, [], F.shiftright(digest, 64 - bits), [digest, *order_by], one, number)
+    new = ("position", "shard", "slot")
     return (
-        numbered.withColumn("position", shuffled("_number"))
+        numbered.withColumn("position", shuffled(number))
         .withColumn("shard", (F.col("position") % shards).cast("int"))
         .withColumn("slot", F.floor(F.col("position") / shards).cast("long"))
-        .select(*[c for c in docs.columns if c not in ("position", "shard", "slot")], "position", "shard", "slot")
+        .select(*[c for c in docs.columns if c not in new], *new)
     )

@@ -2,9 +2,10 @@
 
 SCHEMA = (
     "doc_id long, text string, lang string, source string, n_chars long, "
-    "size string, score string, word string, n string, id string, node string, position string"
+    "size string, score string, word string, n string, id string, node string, position string, "
+    "_hash string, _cell string, _id string, hash string, cell string, copies string"
 )
-EXTRA = ("own",) * 7  # columns whose names operators use themselves
+EXTRA = ("own",) * 13  # columns whose names operators use themselves
 
 
 def documents(spark, rows):

@@ -5,6 +5,8 @@ All texts, pages and labels in this file are made up for the tests.
 
 import os
 import random
+import time
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +21,7 @@ from funnel_kpi.llm.decontamination import (
 )
 from funnel_kpi.llm.fingerprints import build_lexicon, lexicon_fingerprints, likeness
 from funnel_kpi.llm.graph import connected_components
-from funnel_kpi.llm.lattice_model import Lattice, count_words, fit_pieces, read_pieces, score_texts
+from funnel_kpi.llm.lattice_model import END, Lattice, count_words, fit_pieces, read_pieces, score_texts
 from funnel_kpi.llm.licenses import scan_licenses
 from funnel_kpi.llm.main_text import extract_main_text, main_text
 from funnel_kpi.llm.mixing import mix_documents, mixing_plan
@@ -293,6 +295,19 @@ def test_lattice_sums_all_segmentations():
     assert np.isfinite(lattice.log_probability(b"xq" * 20_000))
 
 
+def test_lattice_scores_many_words_like_single_ones():
+    rng = random.Random(2)
+    lattice = Lattice(read_pieces(PIECES))
+    words = [bytes(rng.choices(b"abcdest", k=rng.randrange(1, 60))) for _ in range(400)] + [END, b"\xff" * 39]
+    assert lattice.log_probabilities(words) == pytest.approx([lattice.log_probability(w) for w in words])
+    times = [rng.randrange(1, 9) for _ in words]
+    single = Counter()
+    for word, n in zip(words, times):
+        for piece, share in lattice.expected_pieces(word).items():
+            single[piece] += n * share
+    assert lattice.expected_totals(words, times) == pytest.approx(dict(single))
+
+
 def test_likelihood_counts_and_awkward_rows(spark):
     docs = documents(spark, [(1, "A b b", "x"), (2, "b c", "x"), (3, "b zz", "x"), (4, None, "x")])
     got = {r.doc_id: r for r in score_texts(spark, docs, docs.where("doc_id < 3"), PIECES).collect()}
@@ -323,6 +338,12 @@ def test_rare_words_shape_the_pieces_at_any_corpus_size(spark, monkeypatch):
     assert large == pytest.approx(small)
 
 
+def _learn(spark, rows, **limits):
+    """A classifier from ``(text, label)`` rows, the labels kept in a table of their own."""
+    both = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return train_toxicity(spark, both.drop("toxic"), both.drop("text"), **limits)
+
+
 def test_toxicity_sample_passes_over_copies_and_too_long_texts(spark):
     rng = random.Random(8)
     schema = "text string, toxic int"
@@ -334,12 +355,12 @@ def test_toxicity_sample_passes_over_copies_and_too_long_texts(spark):
     short, long = first(f"vilest {i}" for i in range(3000)), first("vilest " * 4000 + str(i) for i in range(1000))
 
     def embedding(rows, **limits):
-        return train_toxicity(spark.createDataFrame(rows, schema), epochs=1, **limits).embedding
+        return _learn(spark, rows, epochs=1, **limits).embedding
 
     assert np.array_equal(embedding([*rows, *[short] * 90], max_rows=160), embedding([*rows, short], max_rows=160))
     assert np.array_equal(embedding([*rows, long], max_bytes=40_000), embedding(rows, max_bytes=40_000))
     only_long = [row for row in rows if not row[1]] + [long]
-    assert train_toxicity(spark.createDataFrame(only_long, schema), max_bytes=40_000).score(b"vilest") >= 0.5
+    assert _learn(spark, only_long, max_bytes=40_000).score(b"vilest") >= 0.5
 
 
 def test_toxicity_on_held_out_rows(spark):
@@ -351,12 +372,38 @@ def test_toxicity_on_held_out_rows(spark):
             for _ in range(3):
                 words[rng.randrange(len(words))] = rng.choice(["vileness", "vilest", "scumbag"])
         rows.append((" ".join(words), int(toxic)))
-    train = spark.createDataFrame([*rows[:400], (None, None), ("no label", None)], "text string, toxic int")
-    model = train_toxicity(train)
+    model = _learn(spark, [*rows[:400], (None, None), ("no label", None)])
     test = score_toxicity(spark.createDataFrame(rows[400:], "text string, toxic int"), model).collect()
     assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in test) >= 97
     odd = score_toxicity(awkward(spark), model).collect()
     assert len(odd) == 12 and all(0 <= r.toxicity <= 1 for r in odd)
     assert all(r.toxicity < 0.5 for r in odd if not (r.text or "").strip())
-    silent = train_toxicity(train.limit(0))
+    silent = _learn(spark, [])
     assert score_toxicity(awkward(spark), silent).where("toxicity >= 0.5").count() == 0
+
+
+# ---------------------------------------------------------------- repetitive texts
+
+
+def test_a_million_equal_words_meet_a_benchmark_item_of_the_same_word():
+    same, pair = (word_hashes(word * 30) for word in (b"same same ", b"a b "))
+    index = BenchmarkIndex([(1, same), (2, pair), (3, word_hashes(b"x y z"))])
+    began = time.monotonic()
+    found = index.overlaps([b"same " * 1_000_000, b"a b " * 40_000, b"w x y z", b"x y w z"], 13)
+    assert found == [[(1, 0, 60, 60, 60)], [(2, 0, 60, 60, 60)], [(3, 1, 3, 3, 3)], []]
+    assert time.monotonic() - began < 60
+
+
+def test_a_million_license_phrases(spark):
+    began = time.monotonic()
+    docs = spark.createDataFrame([(1, "mit license " * 1_000_000)], "doc_id long, text string")
+    row = scan_licenses(docs).select(F.size("license.phrases"), F.array_max("license.phrases.start")).first()
+    assert tuple(row) == (1_000_000, 1_999_998)
+    assert time.monotonic() - began < 100
+
+
+def test_short_benchmark_items_are_found_when_asked_for(spark):
+    docs = documents(spark, [(1, "so Alpha beta gamma it is", "a"), (2, "alpha beta delta gamma", "a")])
+    items = spark.createDataFrame([(5, "alpha beta gamma")], "item_id long, text string")
+    assert find_benchmark_overlaps(docs, items).count() == 0
+    assert [r.doc_id for r in find_benchmark_overlaps(docs, items, min_item_words=3).collect()] == [1]
