@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from funnel_kpi.llm.decontamination import drop_contaminated
 from funnel_kpi.llm.mixing import mix_documents
 from funnel_kpi.llm.near_duplicates import drop_near_duplicates
-from funnel_kpi.llm.queries import SHARDS, labelled_documents, table
+from funnel_kpi.llm.queries import SHARDS, table, toxicity_model
 from funnel_kpi.llm.sharding import assign_shards
-from funnel_kpi.llm.toxicity import score_toxicity, train_toxicity
+from funnel_kpi.llm.toxicity import score_toxicity
 from funnel_kpi.sources.tables import stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is below 0.5."""
-    model = train_toxicity(labelled_documents(spark, data_dir))
+    model = toxicity_model(spark, data_dir)
     score = "toxicity of this text"
     return score_toxicity(docs, model, into=score).where(f"`{score}` < 0.5").select(*docs.columns)
 
