@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         for key, value in (("as_of", args.as_of), ("branch", args.branch), ("warehouse", args.warehouse))
         if value is not None and key in accepted
     }
+    logging.basicConfig()
+    logging.getLogger("funnel_kpi").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"funnel_kpi {args.job}").getOrCreate()
     result = fn(spark, args.data_dir, **options)
     if args.output:

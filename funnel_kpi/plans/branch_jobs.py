@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.functions import dates as D
+from funnel_kpi.operators.repeated_leads import repeated_leads
 from funnel_kpi.operators.snapshots import trailing_months
 from funnel_kpi.plans import models as M
 from funnel_kpi.plans.forecast_jobs import seed_store
@@ -117,3 +118,14 @@ def lead_cohort_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = Run.of_branches(spark, data_dir)
     parts = [cohort_maturity(run.clean(), run.branch, run.newest) for run in runs]
     return reduce(DataFrame.unionByName, parts)
+
+
+def branch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows of every branch at its own newest export, with the branch as ``source``."""
+    runs = Run.of_branches(spark, data_dir)
+    return reduce(DataFrame.unionByName, [run.clean().withColumn("source", F.lit(run.branch)) for run in runs])
+
+
+def duplicate_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads entered more than once, in one branch or in several, with the first entry of each."""
+    return repeated_leads(spark, branch_rows(spark, data_dir))

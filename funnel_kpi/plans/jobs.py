@@ -14,103 +14,18 @@ Common parameters:
 * ``branch``: the branch label written on funnel and lead rows.
 * ``now``: the build time recorded in the audit log; defaults to the UTC clock.
 
-The jobs live in modules by concern: ``run`` (shared inputs), ``export_jobs``,
-``job_measures``, ``report_jobs``, ``forecast_jobs``, ``quality_jobs``,
-``estimate_jobs`` and ``stream_jobs``.
+The jobs live in the modules imported here, by concern.
 """
 
-from funnel_kpi.plans.run import (
-    table_path,
-    export_table,
-    build_log_table,
-    forecast_month_store,
-    forecast_day_store,
-    Run,
-)
-from funnel_kpi.plans.export_jobs import (
-    ingest_job_export,
-    latest_snapshot_rows,
-    clean_jobs,
-    parse_export_datetimes,
-    parse_export_amounts,
-    validate_export_values,
-    quarantine_bad_export_rows,
-    accepted_export_rows,
-    snapshot_inventory,
-    jobs_missing_from_latest,
-    late_arriving_jobs,
-    export_grain_duplicates,
-    export_null_profile,
-    label_variants,
-    future_dated_milestones,
-    snapshot_milestone_changes,
-)
-from funnel_kpi.plans.job_measures import (
-    milestone_phase_gaps,
-    calendar_buckets,
-    activity_month,
-    job_status_flags,
-    milestone_completeness,
-    bad_lead_flag,
-    positive_invoice_amounts,
-    retain_recent_years,
-)
-from funnel_kpi.plans.report_jobs import (
-    enriched_jobs,
-    job_report,
-    lead_list,
-    cohort_ticket_stats,
-    cohort_ticket_columns,
-    phase_durations,
-    phase_durations_matched,
-    operations_kpi,
-    job_detail,
-    published_leads,
-    build_audit,
-    estimator_scorecard,
-    referral_contact_funnel,
-    lead_conversion_funnel,
-    in_progress_backlog,
-    start_month_cohorts,
-    phase_duration_summary,
-    forecast_accuracy,
-    division_normalized_kpi,
-    cycle_time_by_division,
-    receivables_aging,
-    referral_channel_mix,
-    forecast_scenario_scorecard,
-)
-from funnel_kpi.plans.forecast_jobs import (
-    monthly_funnel,
-    monthly_funnel_latest_only,
-    current_month_filler,
-    trailing_twelve_months,
-    month_rankings,
-    scenario_rates_by_source,
-    run_month_forecast,
-    run_rate_forecast,
-    seed_store,
-    forecast_by_month,
-    forecast_history,
-    full_refresh_forecast,
-    replay_forecast_history,
-    replay_forecast_by_month,
-)
-from funnel_kpi.plans.quality_jobs import (
-    check_not_null,
-    check_accepted_values,
-    check_composite_unique,
-    quality_tests,
-    quality_report,
-    refresh_reporting_tables,
-)
-from funnel_kpi.plans.estimate_jobs import (
-    approx_monthly_distinct_jobs,
-    approx_cohort_median_ticket,
-    approx_phase_hours_quantiles,
-)
-from funnel_kpi.plans.stream_jobs import (
-    stream_ingest_job_export,
-    stream_quarantine_export,
-    stream_monthly_funnel,
-)
+from funnel_kpi.plans.branch_jobs import *
+from funnel_kpi.plans.estimate_jobs import *
+from funnel_kpi.plans.export_jobs import *
+from funnel_kpi.plans.follow_up_jobs import *
+from funnel_kpi.plans.forecast_jobs import *
+from funnel_kpi.plans.incremental_jobs import *
+from funnel_kpi.plans.invoice_jobs import *
+from funnel_kpi.plans.job_measures import *
+from funnel_kpi.plans.quality_jobs import *
+from funnel_kpi.plans.report_jobs import *
+from funnel_kpi.plans.run import *
+from funnel_kpi.plans.stream_jobs import *
