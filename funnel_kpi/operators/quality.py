@@ -7,6 +7,8 @@ single aggregate over its table (plus one grouped count for uniqueness).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,41 +88,67 @@ def composite_key_duplicates(df: DataFrame, table_name: str, keys: list[str]) ->
     )
 
 
+def _outside(col: str, values: tuple[str, ...]) -> Column:
+    return F.col(col).isNotNull() & ~F.col(col).isin(*values)
+
+
+def failing_rows(
+    not_null: list[str] = (), accepted: dict[str, tuple[str, ...]] | None = None, unique: list[str] | None = None
+) -> dict[str, Column]:
+    """Failing rows per simple test, as aggregates to collect while a table is written.
+
+    Takes the tests of :func:`data_tests`; uniqueness needs a grouped count and has none here.
+    """
+    counts = {f"not_null {c}": F.count_if(F.col(c).isNull()) for c in not_null}
+    return counts | {f"accepted_values {c}": F.count_if(_outside(c, v)) for c, v in (accepted or {}).items()}
+
+
 def data_tests(
     df: DataFrame,
     model: str,
     not_null: list[str] = (),
     accepted: dict[str, tuple[str, ...]] | None = None,
     unique: list[str] | None = None,
+    counted: dict[str, int] | None = None,
 ) -> DataFrame:
     """Failure counts of one table's declared tests: ``(model, test, column_name, failures)``.
 
     not_null counts NULL rows; accepted_values counts distinct non-NULL values
     outside the list; unique counts joined key texts occurring more than once.
+    ``counted`` holds the values of :func:`failing_rows` if they were collected while ``df`` was
+    written. What they settle is not counted again: the table is read only for uniqueness and
+    for the distinct values of a column that has rows outside its list.
     """
-    accepted = accepted or {}
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in not_null]
-    aggs += [
-        F.count_distinct(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*vals), F.col(c))).alias(f"av_{c}")
-        for c, vals in accepted.items()
-    ]
+    counted = counted or {}
+    tests = {("not_null", c): F.count_if(F.col(c).isNull()) for c in not_null}
+    tests |= {
+        ("accepted_values", c): F.count_distinct(F.when(_outside(c, values), F.col(c)))
+        for c, values in (accepted or {}).items()
+    }
+    known = {}
+    for test, c in tests:
+        failing = counted.get(f"{test} {c}")
+        if failing == 0 or (failing and test == "not_null"):
+            known[test, c] = failing
+    open_tests = {key: count for key, count in tests.items() if key not in known}
     parts = []
-    if aggs:
-        wide = df.agg(*aggs)
-        rows = [F.struct(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("failures")) for c in not_null]
-        rows += [
-            F.struct(F.lit("accepted_values").alias("test"), F.lit(c).alias("column_name"), F.col(f"av_{c}").alias("failures"))
-            for c in accepted
-        ]
-        parts.append(wide.select(F.inline(F.array(*rows))))
+    if known:
+        parts.append(_test_rows(df.sparkSession.range(1), {key: F.lit(n) for key, n in known.items()}))
+    if open_tests:
+        wide = df.agg(*[count.alias(" ".join(key)) for key, count in open_tests.items()])
+        parts.append(_test_rows(wide, {key: F.col(f"`{' '.join(key)}`") for key in open_tests}))
     if unique:
         dupes = composite_key_duplicates(df, model, unique).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(
-            dupes.select(
-                F.lit("unique").alias("test"), F.lit(",".join(unique)).alias("column_name"), "failures"
-            )
+        parts.append(_test_rows(dupes, {("unique", ",".join(unique)): F.col("failures")}))
+    return reduce(DataFrame.unionByName, parts).select(F.lit(model).alias("model"), "test", "column_name", "failures")
+
+
+def _test_rows(one_row: DataFrame, failures: dict[tuple[str, str], Column]) -> DataFrame:
+    """One row per ``(test, column)`` with its failures, which are columns of ``one_row``."""
+    rows = [
+        F.struct(
+            F.lit(test).alias("test"), F.lit(column).alias("column_name"), n.cast("long").alias("failures")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(model).alias("model"), "test", "column_name", F.col("failures").cast("long"))
+        for (test, column), n in failures.items()
+    ]
+    return one_row.select(F.inline(F.array(*rows)))

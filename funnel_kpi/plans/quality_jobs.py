@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,33 +51,34 @@ def check_composite_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 MODES = {"forecast_mode": FORECAST_MODES}
 
 
-def quality_tests(tables: dict[str, DataFrame]) -> DataFrame:
-    """The eighteen declared tests over the published tables, one failure count each."""
-    specs = [
-        ("phase_durations", dict(not_null=["job_number"])),
-        (
-            "forecast_by_month",
-            dict(not_null=["source", "forecast_mode"], accepted=MODES, unique=FORECAST_MONTH_KEYS),
-        ),
-        (
-            "forecast_history",
-            dict(not_null=["source", "forecast_mode"], accepted=MODES, unique=FORECAST_DAY_KEYS),
-        ),
-        (
-            "operations_kpi",
-            dict(
-                not_null=["month_date", "division", "bad_lead"],
-                unique=["month_date", "division", "bad_lead"],
-            ),
-        ),
-        ("job_detail", dict(not_null=["division", "job_number"], unique=["division", "job_number"])),
-        ("published_leads", dict(not_null=["job_number", "branch"])),
+# The eighteen declared tests of the published tables.
+DECLARED_TESTS = {
+    "phase_durations": dict(not_null=["job_number"]),
+    "forecast_by_month": dict(
+        not_null=["source", "forecast_mode"], accepted=MODES, unique=FORECAST_MONTH_KEYS
+    ),
+    "forecast_history": dict(not_null=["source", "forecast_mode"], accepted=MODES, unique=FORECAST_DAY_KEYS),
+    "operations_kpi": dict(
+        not_null=["month_date", "division", "bad_lead"], unique=["month_date", "division", "bad_lead"]
+    ),
+    "job_detail": dict(not_null=["division", "job_number"], unique=["division", "job_number"]),
+    "published_leads": dict(not_null=["job_number", "branch"]),
+}
+
+
+def quality_tests(
+    tables: dict[str, DataFrame], counted: dict[str, dict[str, int]] | None = None
+) -> DataFrame:
+    """The declared tests over the published tables, one failure count each.
+
+    ``counted`` holds, per table, what was counted while it was written.
+    """
+    counted = counted or {}
+    parts = [
+        Q.data_tests(tables[model], model, **tests, counted=counted.get(model))
+        for model, tests in DECLARED_TESTS.items()
     ]
-    out = None
-    for model, spec in specs:
-        part = Q.data_tests(tables[model], model, **spec)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(
@@ -117,17 +119,20 @@ def refresh_reporting_tables(
     The clean table is written once, the enriched one is built from it, and every
     report reads that back, so the newest export is parsed once. Each published table is replaced in full and
     logged; both forecasts are upserted and logged; then the tests run on the
-    stored tables.
+    stored tables, which are read again only for what was not counted while they were written.
     """
     run = Run(spark, data_dir, as_of, branch, warehouse, now)
     clean = S.write_table(run.clean(), run.path("clean_jobs"))
     enriched = S.write_table(M.enriched_jobs(clean, run.as_of, branch), run.path("enriched_jobs"))
     report = S.stored(spark, M.job_report(enriched))
+    reports = {
+        "phase_durations": M.phase_durations(report),
+        "operations_kpi": M.operations_kpi(report),
+        "job_detail": M.job_detail(report),
+        "published_leads": M.lead_list(enriched),
+    }
     stored = {
-        "phase_durations": run.publish("phase_durations", M.phase_durations(report)),
-        "operations_kpi": run.publish("operations_kpi", M.operations_kpi(report)),
-        "job_detail": run.publish("job_detail", M.job_detail(report)),
-        "published_leads": run.publish("published_leads", M.lead_list(enriched)),
+        name: run.publish(name, rows, Q.failing_rows(**DECLARED_TESTS[name])) for name, rows in reports.items()
     }
     forecast = run.publish("forecast_run_rate", run.forecast())
     month_path = seed_store(run, "forecast_by_month", forecast_month_store(spark, data_dir), "week_date")
@@ -147,4 +152,4 @@ def refresh_reporting_tables(
     stored["forecast_history"] = S.read_table(spark, day_path, FORECAST_DAY_SCHEMA)
     run.record("forecast_by_month", stored["forecast_by_month"].count())
     run.record("forecast_history", stored["forecast_history"].count())
-    return quality_tests(stored)
+    return quality_tests(stored, run.counted)

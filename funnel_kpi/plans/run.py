@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from funnel_kpi.operators.snapshots import latest_snapshot
 from funnel_kpi.plans import models as M
@@ -62,6 +62,7 @@ class Run:
         self.branch = branch
         self._warehouse = warehouse
         self.now = now or S.utc_now()
+        self.counted: dict[str, dict[str, int]] = {}
 
     @property
     def newest(self) -> dt.date:
@@ -137,8 +138,12 @@ class Run:
             seed_log=build_log_table(self.spark, self.data_dir),
         )
 
-    def publish(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace ``table`` in full, record the build, return the stored table."""
-        stored = S.write_table(df, self.path(table))
-        self.record(table, stored.count())
+    def publish(self, table: str, df: DataFrame, counts: dict[str, Column] | None = None) -> DataFrame:
+        """Replace ``table`` in full, record the build, return the stored table.
+
+        Its rows, and whatever else ``counts`` asks for, are counted while they are written;
+        ``counted`` keeps the counts of every published table.
+        """
+        stored, self.counted[table] = S.write_counted(df, self.path(table), counts or {})
+        self.record(table, self.counted[table]["rows"])
         return stored

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,20 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return read_table(df.sparkSession, path, df.schema)
 
 
+def write_counted(df: DataFrame, path: str, counts: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`write_table`, and aggregates of the rows collected while they are written.
+
+    ``counts`` names aggregates that count rows (none of them distinct); ``rows`` is always
+    added. The counts are taken in the tasks that write, where Spark counts every part of the
+    table once however often a task is run again.
+    """
+    counts = {"rows": F.count(F.lit(1)), **counts}
+    seen = Observation()
+    stored = write_table(df.observe(seen, *[c.alias(name) for name, c in counts.items()]), path)
+    # Spark leaves the counts out where it knows beforehand that there are no rows.
+    return stored, {name: seen.get.get(name) or 0 for name in counts}
+
+
 def upsert_rows(target: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
     """Keyed upsert with plain equality: NULL key parts never match.
 

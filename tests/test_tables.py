@@ -202,3 +202,38 @@ def test_forecast_accuracy_against_actual_months(spark, scratch):
         ("Best Month", 5): (1, 0.0, 50.0, -10.0),
         ("Trailing 3 Months", 3): (0, 3.0, 0.0, 10.0),
     }
+
+
+def test_counts_collected_while_writing(spark, scratch):
+    rows = [("a", "Best Month"), (None, "Other"), ("b", "Other"), ("b", None)]
+    df = spark.createDataFrame(rows, "source string, mode string").repartition(3)
+    tests = dict(not_null=["source", "mode"], accepted={"mode": ("Best Month",), "source": ("a", "b")})
+    stored, counted = S.write_counted(df, f"{scratch}/t", Q.failing_rows(**tests))
+    assert counted == {
+        "rows": 4,
+        "not_null source": 1,
+        "not_null mode": 1,
+        "accepted_values mode": 2,
+        "accepted_values source": 0,
+    }
+    assert stored.count() == 4
+    plain = Q.data_tests(stored, "t", **tests, unique=["source"])
+    saved = Q.data_tests(stored, "t", **tests, unique=["source"], counted=counted)
+    assert saved.schema.simpleString() == plain.schema.simpleString()
+    assert sorted(saved.collect()) == sorted(plain.collect())
+
+
+def test_settled_tests_do_not_read_the_table(spark, scratch):
+    df = spark.createDataFrame([("a",), (None,)], "source string")
+    stored, counted = S.write_counted(df, f"{scratch}/t", Q.failing_rows(not_null=["source"]))
+    saved = Q.data_tests(stored, "t", not_null=["source"], counted=counted)
+    assert not saved.inputFiles()
+    assert [r.failures for r in saved.collect()] == [1]
+
+
+def test_counts_of_empty_tables(spark, scratch):
+    df = spark.createDataFrame([("a",)], "source string")
+    for name, empty in {"known": df.limit(0), "found": df.where("source > 'a'")}.items():
+        stored, counted = S.write_counted(empty, f"{scratch}/{name}", Q.failing_rows(not_null=["source"]))
+        assert counted == {"rows": 0, "not_null source": 0}
+        assert stored.count() == 0
