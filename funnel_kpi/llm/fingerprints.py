@@ -80,13 +80,23 @@ def lexicon_fingerprints(
         F.sort_array(F.collect_list(F.struct("term", "subsets"))).alias("_terms"),
     )
 
-    def part(k: int) -> Column:
-        own = F.filter("_terms", lambda t: t["subsets"].bitwiseAND(F.lit(1 << k)) != 0)
-        return F.when(F.size(own) > 0, F.hash(own["term"]))
+    # Few terms are in any sub-lexicon of a sparse level: each level's are picked out first.
+    levels = grouped.select(
+        *keys,
+        "_whole",
+        F.size("_terms").alias("_size"),
+        *[_kept_terms("_terms", ((1 << PER_LEVEL) - 1) << (v * PER_LEVEL)).alias(f"_{v}") for v in range(LEVELS)],
+    )
 
-    hashes = F.when(F.size("_terms") > 1, F.array(*[part(k) for k in range(SUBSETS)]))
+    own = F.array(*[_kept_terms(f"_{k // PER_LEVEL}", 1 << k) for k in range(SUBSETS)])
+    hashes = F.transform(own, lambda terms: F.when(F.size(terms) > 0, F.hash(terms["term"])))
     whole = F.array_repeat("_whole", SUBSETS)
-    return grouped.select(*keys, F.coalesce(hashes, whole).alias("fingerprint"))
+    return levels.select(*keys, F.when(F.col("_size") > 1, hashes).otherwise(whole).alias("fingerprint"))
+
+
+def _kept_terms(terms: str, subsets: int) -> Column:
+    """The ``terms`` that any of the sub-lexicons, given as bits, keeps."""
+    return F.filter(terms, lambda t: t["subsets"].bitwiseAND(F.lit(subsets)) != 0)
 
 
 def likeness(a: str, b: str) -> Column:
