@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A lexicon term stands in this share of the texts: neither function words nor one-off words.
 LEAST_SHARE, MOST_SHARE = 0.001, 0.05
-# Sub-lexicons keep a term with probability 1/2, 1/4, ... 1/256, so texts of any length have
+# Sub-lexicons keep a term with probability 1/4, 1/8, ... 1/512, so texts of any length have
 # some that hold only one or two of their terms.
 LEVELS, PER_LEVEL = 8, 6
 SUBSETS = LEVELS * PER_LEVEL
@@ -41,7 +41,7 @@ def build_lexicon(
     terms = docs.select(F.explode(distinct_terms(text_col)).alias("term")).where(F.col("term") != _ALWAYS)
     bits = [
         F.shiftleft(
-            (F.pmod(F.xxhash64(F.lit(k), "term"), F.lit(2 << (k // PER_LEVEL))) == 0).cast("long"), k
+            (F.pmod(F.xxhash64(F.lit(k), "term"), F.lit(4 << (k // PER_LEVEL))) == 0).cast("long"), k
         )
         for k in range(SUBSETS)
     ]
@@ -62,7 +62,7 @@ def lexicon_fingerprints(
     """``keys`` and ``fingerprint``, one 32-bit hash per sub-lexicon, for every whole text.
 
     Each hash covers the sorted distinct terms that a text shares with a sub-lexicon; it is
-    NULL where they share none. A text without any lexicon term is hashed as a whole, so equal
+    NULL where they share none. A text without a term in any of them is hashed as a whole, so equal
     texts always have equal fingerprints and unrelated ones differ. Missing texts count as
     empty. ``keys`` must tell texts apart; rows already partitioned by some of them stay put.
     """
@@ -84,14 +84,16 @@ def lexicon_fingerprints(
     levels = grouped.select(
         *keys,
         "_whole",
-        F.size("_terms").alias("_size"),
         *[_kept_terms("_terms", ((1 << PER_LEVEL) - 1) << (v * PER_LEVEL)).alias(f"_{v}") for v in range(LEVELS)],
     )
 
     own = F.array(*[_kept_terms(f"_{k // PER_LEVEL}", 1 << k) for k in range(SUBSETS)])
     hashes = F.transform(own, lambda terms: F.when(F.size(terms) > 0, F.hash(terms["term"])))
     whole = F.array_repeat("_whole", SUBSETS)
-    return levels.select(*keys, F.when(F.col("_size") > 1, hashes).otherwise(whole).alias("fingerprint"))
+    held = F.exists("_hashes", lambda h: h.isNotNull())
+    return levels.select(*keys, "_whole", hashes.alias("_hashes")).select(
+        *keys, F.when(held, F.col("_hashes")).otherwise(whole).alias("fingerprint")
+    )
 
 
 def _kept_terms(terms: str, subsets: int) -> Column:
@@ -100,12 +102,21 @@ def _kept_terms(terms: str, subsets: int) -> Column:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal hashes among the sub-lexicons in which either text has a term."""
-    same = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda e: F.coalesce(e, F.lit(False)))
-    either = F.filter(F.zip_with(a, b, lambda x, y: F.coalesce(x, y)), lambda e: e.isNotNull())
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(
-        F.coalesce(F.try_divide(F.size(same).cast("double"), F.size(either)), F.lit(0.0))
-    )
+    """How much two texts share, from 0 to 1, by the sub-lexicons in which either has a term.
+
+    It is the weight of the equal hashes among them. A sub-lexicon that keeps half as many terms
+    weighs twice as much: where only one term of both texts is left, hashes are equal as often as
+    the texts share terms, while a hash of many terms changes with any of them.
+    """
+    weights = F.array(*[F.lit(float(1 << (k // PER_LEVEL))) for k in range(SUBSETS)])
+
+    def weight(marks: Column) -> Column:
+        counted = F.zip_with(marks, weights, lambda mark, w: F.when(mark, w).otherwise(0.0))
+        return F.aggregate(counted, F.lit(0.0), lambda total, w: total + w)
+
+    same = weight(F.zip_with(a, b, lambda x, y: x == y))
+    either = weight(F.zip_with(a, b, lambda x, y: F.coalesce(x, y).isNotNull()))
+    return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.coalesce(F.try_divide(same, either), F.lit(0.0)))
 
 
 def fingerprint_text(fingerprint: str) -> Column:

@@ -278,6 +278,24 @@ def test_fingerprints_of_equal_edited_and_other_texts(spark):
     assert lexicon_fingerprints(docs.limit(0), lexicon, ["doc_id"]).count() == 0
 
 
+def test_likeness_follows_the_share_of_common_terms(spark):
+    rng = random.Random(14)
+    rows, shares = [], []
+    for i in range(120):
+        words = _words(rng, rng.choice([8, 40, 200]), 3000)
+        edited = words[: -(len(words) // 3)] + _words(rng, len(words) // 3, 3000)
+        rows.append((i, " ".join(words), " ".join(edited)))
+        shares.append(len(set(words) & set(edited)) / len(set(words) | set(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string")
+    lexicon = build_lexicon(docs, least_share=0, most_share=1)
+    a, b = (
+        lexicon_fingerprints(docs, lexicon, ["doc_id"], text).withColumnRenamed("fingerprint", text)
+        for text in ("text", "edited")
+    )
+    near = [r.x for r in a.join(b, "doc_id").select(likeness("text", "edited").alias("x")).collect()]
+    assert len(near) == len(rows) and abs(np.mean(near) - np.mean(shares)) < 0.15
+
+
 def _all_ways(word, pieces):
     if not word:
         return 1.0
