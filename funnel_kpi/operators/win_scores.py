@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnel_kpi.sources.tables import stored
+from funnel_kpi.sources.tables import new_run_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,11 @@ def score_leads(spark: SparkSession, jobs: DataFrame) -> DataFrame:
     n, wins = learning.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     share = (wins + 1) / (n + 2)
     if 0 < wins < n:
-        model = LogisticRegression(regParam=PENALTY_JOBS / n, standardization=False, tol=1e-5).fit(hashed.transform(learning))
+        path = new_run_dir(spark)
+        LogisticRegression(regParam=PENALTY_JOBS / n, standardization=False, tol=1e-5).fit(hashed.transform(learning)).save(path)
+        # A fitted model keeps its training summary and with it the session, which tasks can't
+        # always receive; a loaded one has none.
+        model = LogisticRegressionModel.load(path)
         scored = model.transform(hashed.transform(jobs))
         probability = F.least(F.greatest(vector_to_array("probability")[1], F.lit(MARGIN)), F.lit(1 - MARGIN))
     else:

@@ -8,6 +8,7 @@ from funnel_kpi.operators.repeated_leads import repeated_leads
 from funnel_kpi.operators.win_scores import held_out_loss, lead_outcomes, score_leads
 from funnel_kpi.plans.follow_up_jobs import lead_win_scores, stalled_jobs
 from funnel_kpi.plans.models import clean_jobs
+from funnel_kpi.sources.tables import write_counted
 from tests.builders import export_rows
 
 LEAD_SCHEMA = (
@@ -107,6 +108,13 @@ def test_win_scores_learn_from_labels_known_on_receipt(spark):
     assert loss < 0.9 * constant
 
 
+def test_win_scores_after_a_counted_write_in_the_same_session(spark, scratch):
+    write_counted(spark.range(3), f"{scratch}/counted", {})
+    ends = ["date_started", "date_closed"]
+    rows = [{"job_number": str(i), ends[i % 2]: "2024-03-01"} for i in range(40)]
+    assert score_leads(spark, lead_outcomes(clean_jobs(export_rows(spark, rows)))).count() == 40
+
+
 def test_win_scores_without_both_outcomes(spark, scratch):
     rows = [{"job_number": str(i), "date_started": "2024-03-01"} for i in range(3)] + [{"job_number": "open"}]
     export_rows(spark, rows).coalesce(1).write.parquet(f"{scratch}/job_export.parquet")
