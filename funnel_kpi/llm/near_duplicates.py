@@ -1,27 +1,35 @@
-"""Near-duplicate documents: MinHash signatures joined through an inverted coordinate index."""
+"""Near-duplicate documents: MinHash signatures joined through an inverted index of their coordinates."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.llm.text import map_texts, words_of
 from funnel_kpi.operators.graph import connected_components
 from funnel_kpi.sources.tables import stored
 
+# Texts meet where all coordinates of a band agree. One coordinate is often a common phrase, which
+# ever more texts share as a corpus grows; six at once rarely are. Two texts at similarity 0.8
+# agree in none of the 38 bands once in 100,000 pairs.
+BANDS = 38
+BAND_WIDTH = 6
+# The first coordinates are kept to compare texts that meet. Two texts at similarity 0.8 agree in
+# fewer than 25 of the 48 once in 100,000 pairs.
 COORDINATES = 48
-# Two texts at similarity 0.8 agree in fewer of the 48 coordinates once in 100,000 pairs.
 MATCHES = 25
 LEADER_ROUNDS = 2
+SHORT_LIST = 32
 BLOCK_NODES = 256
 
 _RNG = np.random.default_rng(20240501)
-_MULTIPLIERS = _RNG.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS = _RNG.integers(1, 1 << 31, BANDS * BAND_WIDTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_BAND_KEYS = _RNG.integers(1, 1 << 63, (BANDS, BAND_WIDTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = 8192
+_BLOCK = 128
 
 
 def shingle_set(value: bytes | None, size: int) -> np.ndarray:
@@ -40,12 +48,17 @@ def shingle_set(value: bytes | None, size: int) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Smallest value of every coordinate's hash over the set."""
-    low = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), _BLOCK):
-        part = shingles[start : start + _BLOCK]
-        for k in range(COORDINATES):
-            low[k] = min(low[k], (part * _MULTIPLIERS[k]).min())
-    return (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    values = shingles.astype(np.uint32)
+    low = np.full(len(_MULTIPLIERS), np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(values), _BLOCK):
+        hashes = values[start : start + _BLOCK, None] * _MULTIPLIERS
+        np.minimum(low, hashes.min(axis=0), out=low)
+    return low
+
+
+def band_keys(low: np.ndarray) -> np.ndarray:
+    """One number for each band of a signature; equal where all coordinates of the band are."""
+    return (low.reshape(BANDS, BAND_WIDTH) * _BAND_KEYS).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 def _describe(size: int):
@@ -53,11 +66,16 @@ def _describe(size: int):
         out = []
         for text in texts:
             shingles = shingle_set(text, size)
+            if not len(shingles):
+                out.append({"n_shingles": 0})
+                continue
+            low = signature(shingles)
             out.append(
                 {
                     "n_shingles": len(shingles),
-                    "class": xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None,
-                    "signature": signature(shingles) if len(shingles) else None,
+                    "class": xxhash.xxh3_128_digest(shingles.tobytes()),
+                    "signature": low[:COORDINATES].view(np.int32),
+                    "bands": band_keys(low),
                 }
             )
         return out
@@ -71,20 +89,33 @@ def _matches(a: Column | str, b: Column | str) -> Column:
 
 
 def _postings(spark: SparkSession, nodes: DataFrame) -> DataFrame:
-    """``(k, value, node)`` of the rarest coordinates of each signature.
+    """``(list, node)``: the texts that share each band; bands that no other text has are left out."""
+    posted = nodes.select("node", F.explode("bands").alias("list"))
+    shared = posted.withColumn("texts", F.count("*").over(Window.partitionBy("list"))).where("texts > 1")
+    return stored(spark, shared.select("list", "node"))
 
-    Two signatures that agree in ``MATCHES`` coordinates share one among the rarest
-    ``COORDINATES - MATCHES + 1`` of either. Values no other text has can't meet and are left
-    out after they have used up their places, so most texts post nothing.
-    """
-    posted = nodes.select("node", F.posexplode("signature").alias("k", "value"))
-    shared = posted.groupBy("k", "value").agg(F.count("*").alias("texts")).where("texts > 1")
-    common = posted.join(shared, ["k", "value"]).groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("texts", "k", "value"))).alias("p")
+
+def _leader_pairs(met: DataFrame) -> DataFrame:
+    """``(u, v)``: each node with the leader of another group that it meets on most lists."""
+    return (
+        met.where(F.col("component") != F.col("first.component"))
+        .groupBy(F.col("node").alias("u"), F.col("first.node").alias("v"))
+        .agg(F.count("*").alias("n"))
+        .groupBy("u")
+        .agg(F.max_by("v", "n").alias("v"))
+    )
+
+
+def _short_list_pairs(spark: SparkSession, met: DataFrame) -> DataFrame:
+    """``(u, v)``: all nodes of different groups that meet on a list of at most ``SHORT_LIST``."""
+    short = stored(spark, met.where(F.col("length") <= SHORT_LIST).select("list", "node", "component"))
+    other = short.select("list", F.col("node").alias("v"), F.col("component").alias("component2"))
+    return (
+        short.join(other, "list")
+        .where((F.col("node") < F.col("v")) & (F.col("component") != F.col("component2")))
+        .select(F.col("node").alias("u"), "v")
+        .distinct()
     )
-    places = COORDINATES - MATCHES + 1 - (COORDINATES - F.size("p"))
-    rare = common.where(places > 0).select("node", F.explode(F.slice("p", 1, places)).alias("p"))
-    return stored(spark, rare.select("p.k", "p.value", "node"))
 
 
 def _agreeing(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -97,6 +128,7 @@ def _agreeing(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 def _shingle_sets(spark: SparkSession, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """``(node, shingles)`` of the distinct ``nodes``, from their whole ``texts(id, text)``."""
+    nodes = stored(spark, nodes)  # Spark then knows their size and need not shuffle every text
     wanted = texts.join(nodes, texts["id"] == nodes["node"]).select("node", "text")
     sets = map_texts(
         wanted,
@@ -134,10 +166,11 @@ def near_duplicate_groups(
     own id included) and ``kept`` (``id_col = component_id``), one row per document row.
 
     Texts with equal sets are one class and stand for each other. Classes are posted under
-    their rarest signature coordinates; candidates that agree in enough coordinates are
-    confirmed on whole sets, which are built for those candidates only. Each class first meets only the leader of a posting list, so that
-    a large group of copies costs one pair per member; afterwards texts that still lie in
-    different groups are compared block by block, so no link is lost.
+    bands of signature coordinates; candidates that agree in enough coordinates are
+    confirmed on whole sets, which are built for those candidates only. Each class first meets
+    only the leader of a posting list, so that a large group of copies costs one pair per member.
+    Afterwards texts that still lie in different groups are compared, pair by pair on short lists
+    and block by block on long ones, so no link is lost.
 
     Missing and empty texts, and rows without an id, are linked with nothing: their own id is
     the component and they are kept. Rows sharing an id count as one document.
@@ -146,7 +179,7 @@ def near_duplicate_groups(
     described = map_texts(
         narrow,
         "text",
-        "d struct<n_shingles: long, class: binary, signature: array<int>>",
+        "d struct<n_shingles: long, class: binary, signature: array<int>, bands: array<long>>",
         {"d": _describe(shingle_words)},
     ).select("id", "d.*")
     rows = stored(spark, described)
@@ -158,38 +191,35 @@ def near_duplicate_groups(
     nodes = stored(
         spark,
         rows.join(classes, (rows["id"] == classes["node"]) & (rows["class"] == classes["class"]))
-        .select("node", "signature")
+        .select("node", "signature", "bands")
         .dropDuplicates(["node"]),
     )
     postings = _postings(spark, nodes)
     candidates = postings.select("node").distinct()
-    signatures = nodes.join(candidates, "node", "left_semi")
+    signatures = stored(spark, nodes.join(candidates, "node", "left_semi").select("node", "signature"))
 
     id_type = docs.schema[id_col].dataType.simpleString()
     links = spark.createDataFrame([], f"u {id_type}, v {id_type}")
     groups = candidates.select("node", F.col("node").alias("component"))
-    for turn in range(LEADER_ROUNDS + 1):
+    for turn in range(LEADER_ROUNDS + 2):
         placed = postings.join(groups, "node")
-        lists = placed.groupBy("k", "value").agg(
+        lists = placed.groupBy("list").agg(
             F.min(F.struct("component", "node")).alias("first"),
-            F.max(F.struct("component", "node")).alias("last"),
+            F.max("component").alias("last"),
+            F.count("*").alias("length"),
         )
-        open_lists = lists.where("first.component < last.component")
-        if turn < LEADER_ROUNDS:
-            pairs = (
-                placed.join(open_lists, ["k", "value"])
-                .where(F.col("component") != F.col("first.component"))
-                .groupBy(F.col("node").alias("u"), F.col("first.node").alias("v"))
-                .agg(F.count("*").alias("n"))
-                .groupBy("u")
-                .agg(F.max_by("v", "n").alias("v"))
-            )
+        met = placed.join(lists.where("first.component < last"), "list")
+        if turn <= LEADER_ROUNDS:
+            pairs = _leader_pairs(met) if turn < LEADER_ROUNDS else _short_list_pairs(spark, met)
             near = stored(spark, _agreeing(pairs, signatures))
             ends = near.select(F.explode(F.array("u", "v")).alias("node")).distinct()
             sets = _shingle_sets(spark, narrow, ends, shingle_words)
             links_found = _confirmed(near, sets, percent)
         else:
-            near = stored(spark, _agreeing_blocks(spark, placed, signatures))
+            long = stored(spark, met.where(F.col("length") > SHORT_LIST).select("list", "node", "component"))
+            if long.isEmpty():
+                break
+            near = stored(spark, _agreeing_blocks(spark, long, signatures))
             sets = _shingle_sets(spark, narrow, near.select("node").distinct(), shingle_words)
             links_found = _block_links(near, sets, percent, id_type)
         found = stored(spark, links_found)
@@ -265,11 +295,11 @@ def _agreeing_blocks(spark: SparkSession, placed: DataFrame, signatures: DataFra
     so large groups of almost similar texts never turn into rows of pairs; a group's own
     blocks are not compared with each other.
     """
-    lengths = placed.groupBy("k", "value").agg(F.count("*").alias("length"))
+    lengths = placed.groupBy("list").agg(F.count("*").alias("length"))
     nodes = (
-        placed.join(lengths, ["k", "value"])
+        placed.join(lengths, "list")
         .groupBy("node", "component")
-        .agg(F.max(F.struct("length", "k", "value")).alias("longest"))
+        .agg(F.max(F.struct("length", "list")).alias("longest"))
     )
     sizes = nodes.groupBy("component").agg((F.count("*") > 1).alias("grouped"))
     keyed = nodes.join(sizes, "component").select(
@@ -288,12 +318,12 @@ def _agreeing_blocks(spark: SparkSession, placed: DataFrame, signatures: DataFra
             F.xxhash64("key", F.pmod(F.xxhash64("node"), "cells")).alias("block"),
         ),
     )
-    lists = placed.join(blocks.select("node", "whole", "block"), "node").select("k", "value", "whole", "block")
+    lists = placed.join(blocks.select("node", "whole", "block"), "node").select("list", "whole", "block")
     lists = stored(spark, lists.distinct())
-    other = lists.select("k", "value", F.col("whole").alias("whole2"), F.col("block").alias("block2"))
+    other = lists.select("list", F.col("whole").alias("whole2"), F.col("block").alias("block2"))
     same_group = F.coalesce(F.col("whole") == F.col("whole2"), F.lit(False))
     meeting = (
-        lists.join(other, ["k", "value"])
+        lists.join(other, "list")
         .where((F.col("block") <= F.col("block2")) & ~same_group)
         .select(F.col("block").alias("a"), F.col("block2").alias("b"))
         .distinct()

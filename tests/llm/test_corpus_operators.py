@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from funnel_kpi.llm import near_duplicates
 from funnel_kpi.llm.decontamination import (
     BenchmarkIndex,
     drop_contaminated,
@@ -75,6 +76,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == _brute_force(texts, 2, 80)
 
 
+def test_long_lists_of_near_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEADER_ROUNDS", 0)
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", 2)
+    rng = random.Random(9)
+    texts = []
+    for words in (_words(rng, 80) for _ in range(4)):
+        for _ in range(7):
+            own = list(words)
+            for _ in range(rng.randrange(8)):
+                own[rng.randrange(len(own))] = f"new{rng.randrange(10**6)}"
+            texts.append((len(texts), " ".join(own)))
+    docs = documents(spark, [(i, t, "a") for i, t in texts])
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark, docs, 2).collect()}
+    assert got == _brute_force(texts, 2, 80)
+
+
+def test_texts_that_share_only_common_phrases_do_not_meet(spark):
+    rng = random.Random(10)
+    phrases = [" ".join(_words(rng, 2)) for _ in range(300)]
+    texts = [" ".join(rng.sample(phrases, 30)).encode() for _ in range(500)]
+    described = near_duplicates._describe(2)(texts)
+    nodes = [(i, *(d[c].tolist() for c in ("signature", "bands") if c in d)) for i, d in enumerate(described)]
+    columns = "node long, signature array<int>, bands array<long>".split(", ")[: len(nodes[0])]
+    posted = near_duplicates._postings(spark, spark.createDataFrame(nodes, ", ".join(columns)))
+    assert posted.select("node").distinct().count() < 50
+
+
 def test_near_duplicates_awkward_rows(spark):
     docs = awkward(spark)
     kept = drop_near_duplicates(spark, docs)
