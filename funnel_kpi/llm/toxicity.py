@@ -1,11 +1,17 @@
-"""Toxicity scores from a small convolutional text classifier trained in numpy."""
+"""Toxicity scores from a small convolutional text classifier.
+
+Groups of labelled texts are learned from side by side, each by numpy within a task; after every
+round Spark averages what the groups have learned.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,11 @@ FILTERS = 16
 PREFIXES = (4, 5)
 WINDOW = 50_000
 KNOWN_WORDS = 600_000
+GROUP_BYTES = 16_000_000
+# Fewer texts than this are all learned from, and thresholds are set on the same texts.
+LEAST_TEXTS = 200
+# Log-odds are counted in steps of 1 / STEPS to set the thresholds.
+STEPS = 256
 
 _LANGUAGES = {
     word.encode(): [k for k, words in enumerate(STOP_WORDS.values()) if word in words.split()]
@@ -129,30 +140,83 @@ class ConvClassifier:
         return float(1 / (1 + np.exp(-np.clip(margin - shift, -30, 30))))
 
 
-def _train(rows: list[tuple[list[bytes], int]], seed: int, epochs: int) -> ConvClassifier:
-    """Stochastic gradient descent with per-weight step sizes on the logistic loss."""
-    model = ConvClassifier.new(seed)
-    rng = np.random.default_rng(seed)
-    texts = []
-    for words, _ in rows:
-        table = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        features = np.array([word_features(w) for w in table], np.int32).reshape(len(table), 1 + len(PREFIXES))
-        texts.append((features, np.fromiter(map(table.get, words), np.int32, len(words))))
-    labels = np.array([label for _, label in rows], np.float32)
-    share = min(max(labels.mean(), 1e-3), 1 - 1e-3) if len(rows) else 0.5
-    weight = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
+def _weights(model: ConvClassifier) -> np.ndarray:
+    """All weights as rows of ``DIMENSIONS``: embedding, filters, biases, output, offset."""
+    parts = [model.embedding, *model.filters, *model.biases, model.output, np.full(DIMENSIONS, model.offset)]
+    return np.concatenate([part.reshape(-1, DIMENSIONS) for part in parts]).astype(np.float32)
+
+
+def _model(weights: np.ndarray) -> ConvClassifier:
+    """The classifier whose weights are views of ``weights``, apart from the offset."""
+    ends = np.cumsum([BUCKETS, *[w * DIMENSIONS for w in WIDTHS], *[1] * len(WIDTHS), len(WIDTHS), 1])
+    embedding, *rest, output, offset = np.split(weights, ends[:-1])
+    filters = [part.reshape(w, DIMENSIONS, FILTERS) for w, part in zip(WIDTHS, rest)]
+    biases = [part.reshape(FILTERS) for part in rest[len(WIDTHS) :]]
+    return ConvClassifier(embedding, filters, biases, output.reshape(-1), float(offset[0, 0]))
+
+
+def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list, list]]:
+    """Each group's number, the features of its words, its texts as word numbers and their labels."""
+    group, known, texts, labels = None, {}, [], []
+
+    def parsed():
+        features = np.array([word_features(w) for w in known], np.int32).reshape(len(known), 1 + len(PREFIXES))
+        return group, features, texts, labels
+
+    for batch in batches:
+        columns = batch.column("group").to_pylist(), batch.column("y").to_pylist(), batch.column("text")
+        for own, label, text in zip(*columns):
+            if own != group:
+                if texts:
+                    yield parsed()
+                group, known, texts, labels = own, {}, [], []
+            words = terms_of(text.as_py().encode())
+            texts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
+            labels.append(label)
+    if texts:
+        yield parsed()
+
+
+def _learner(weights: np.ndarray, squares: np.ndarray, share: float, seed: int, epochs: int):
+    """Go on learning from each group of texts by itself; gives the rows of weights it changed."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, *texts in _text_groups(batches):
+            own, own_squares = weights.copy(), squares.copy()
+            _descend(own, own_squares, *texts, share, np.random.default_rng((seed, group)), epochs)
+            changed = np.flatnonzero((own_squares != squares).any(axis=1))
+            ends = np.arange(len(changed) + 1, dtype=np.int32) * DIMENSIONS
+            lists = [pa.ListArray.from_arrays(ends, part[changed].ravel()) for part in (own, own_squares)]
+            yield pa.RecordBatch.from_arrays([pa.array(changed, pa.int32()), *lists], names=["row", "w", "s"])
+
+    return learn
+
+
+def _descend(
+    weights: np.ndarray,
+    all_squares: np.ndarray,
+    features: np.ndarray,
+    texts: list[np.ndarray],
+    labels: list[int],
+    share: float,
+    rng: np.random.Generator,
+    epochs: int,
+) -> None:
+    """Stochastic gradient descent with per-weight step sizes on the logistic loss, in place."""
+    model, sums = _model(weights), _model(all_squares)
+    weight = [0.5 / (1 - share), 0.5 / share]
     params = [*model.filters, *model.biases, model.output]
-    squares = [np.full_like(p, 1e-3) for p in params]
-    row_squares = np.full(BUCKETS, 1e-3, np.float32)
-    offset_square = 1e-3
+    squares = [*sums.filters, *sums.biases, sums.output]
+    row_squares = all_squares[:BUCKETS, 0]
+    offset_square = sums.offset
     rate = 0.05
     for _ in range(epochs):
-        for i in rng.permutation(len(rows)):
-            features, positions = texts[i]
-            x = model.embedding[features].sum(1)[positions] if len(positions) else np.empty((0, DIMENSIONS))
+        for i in rng.permutation(len(texts)):
+            used, positions = np.unique(texts[i], return_inverse=True)
+            x = model.embedding[features[used]].sum(1)[positions]
             top, at = model.pooled(x)
             p = 1 / (1 + np.exp(-np.clip(top @ model.output + model.offset, -30, 30)))
-            error = float(weight[i] * (p - labels[i]))
+            error = float(weight[labels[i]] * (p - labels[i]))
             if abs(error) < 1e-3:
                 continue
             back = error * model.output * (top > 0)
@@ -168,7 +232,7 @@ def _train(rows: list[tuple[list[bytes], int]], seed: int, epochs: int) -> ConvC
                 grads[len(WIDTHS) + k][own] = pull
                 grads[k][:, :, own] = (pull[:, None, None] * x[span]).transpose(1, 2, 0)
                 word_grad = pull[:, None, None] * model.filters[k][:, :, own].transpose(2, 0, 1)
-                ids.append(features[positions[span]].reshape(-1, features.shape[1]))
+                ids.append(features[texts[i][span]].reshape(-1, features.shape[1]))
                 slopes.append(word_grad.reshape(-1, DIMENSIONS))
             for param, grad, square in zip(params, grads, squares):
                 square += grad * grad
@@ -180,22 +244,47 @@ def _train(rows: list[tuple[list[bytes], int]], seed: int, epochs: int) -> ConvC
                 np.add.at(row_squares, rows_hit, (slope**2).mean(1)[:, None])
                 step = rate * slope[:, None, :] / np.sqrt(row_squares[rows_hit])[:, :, None]
                 np.subtract.at(model.embedding, rows_hit, step)
-    return model
+    weights[-1], all_squares[-1] = model.offset, offset_square
 
 
-def _threshold(margins: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the fewest errors, in the middle of the gap between neighbours."""
-    order = np.argsort(margins)
-    m, y = margins[order], labels[order]
-    errors = np.concatenate(([0], np.cumsum(y))) + np.concatenate(
-        (np.cumsum((1 - y)[::-1])[::-1], [0])
-    )
+def _threshold(counts: list[tuple[float, int, int]]) -> float:
+    """The cut with the fewest errors, in the middle of the gap between neighbours.
+
+    ``counts`` has the number of texts without and with the label at each margin.
+    """
+    m, clean, toxic = np.array(sorted(counts)).T
+    errors = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
     padded = np.concatenate(([m[0] - 2], m, [m[-1] + 2]))
     best = np.flatnonzero(errors == errors.min())
     k = best[np.argmax(padded[best + 1] - padded[best])]
     return float((padded[k] + padded[k + 1]) / 2)
 
 
+def _thresholds(model: ConvClassifier, texts: DataFrame) -> dict[int, float]:
+    """The best cut over all ``texts``, and for each language with 20 texts of either label its own."""
+
+    def judge(batch: list[bytes | None]) -> list[dict]:
+        parsed = [terms_of(text) for text in batch]
+        return [
+            {"language": guess_language(set(w)), "step": round(float(np.clip(model.margin(w), -50, 50)) * STEPS)}
+            for w in parsed
+        ]
+
+    judged = map_texts(texts.select("y", "text"), "text", "m struct<language: int, step: int>", {"m": judge})
+    counts = judged.groupBy("m.language", "m.step").agg(F.count_if(F.col("y") == 0), F.count_if(F.col("y") == 1))
+    found: dict[int, dict[int, list[int]]] = {-1: {}}
+    for language, step, clean, toxic in counts.collect():
+        for k in {-1, language}:
+            held = found.setdefault(k, {}).setdefault(step, [0, 0])
+            held[0] += clean
+            held[1] += toxic
+    return {
+        k: _threshold([(step / STEPS, *n) for step, n in steps.items()])
+        for k, steps in found.items()
+        if k == -1 or min(map(sum, zip(*steps.values()))) >= 20
+    }
+
+
 def train_toxicity(
     spark: SparkSession,
     docs: DataFrame,
@@ -203,56 +292,52 @@ def train_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_rows: int = 4000,
-    max_bytes: int = 40_000_000,
-    epochs: int = 6,
+    rounds: int = 3,
+    epochs: int = 2,
     seed: int = 7,
 ) -> ConvClassifier:
-    """Train on a bounded sample of labelled whole texts, then calibrate per language.
-
-    Up to ``max_rows / 2`` distinct texts of each label are taken in the order of a hash of the
-    text. Texts that do not fit in what is left of ``max_bytes / 2`` are passed over; if no text
-    of a label fits, its shortest one is taken. A fifth of them is kept from training to set, per
-    language guessed from the text, the threshold that the score maps to 0.5; languages with
-    under 20 such rows of a label use the common one. Rows without a label are not used; with
-    no row of one of the labels every text scores below 0.5.
-
-    ``labels`` has ``id_col`` and ``label_col`` (0 or 1). It meets only a hash and the length of
-    each text; whole texts are then read for the chosen hashes alone and are never shuffled with
-    the labels.
+    """Train on all labelled whole texts, then calibrate per language.
+
+    Copies of a text with the same label count once. Texts are dealt by their hash into groups of
+    about ``GROUP_BYTES``. In each of ``rounds`` every group goes on from the common weights for
+    ``epochs`` passes, and the weights it changed are averaged with those of the other groups. A
+    fifth of the texts is kept from training to set, per language guessed from the text, the
+    threshold that the score maps to 0.5; languages with under 20 such texts of a label use the
+    common one. Rows without a label are not used; with no row of one of the labels every text
+    scores below 0.5.
+
+    ``labels`` has ``id_col`` and ``label_col`` (0 or 1).
     """
     text, digest = F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(text_col)
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("y"))
     marks = docs.select(id_col, digest.alias("h"), F.octet_length(text).alias("n"))
-    rows = stored(spark, marks.join(known, id_col).select("y", "h", "n").distinct())
-    wanted: list[tuple[int, int]] = []
-    for label in (1, 0):
-        texts = rows.where(F.col("y") == label)
-        order = texts.where(F.col("n") <= max_bytes // 2).orderBy("h").limit(max_rows // 2)
-        held, own = 0, []
-        for _, h, n in order.collect():
-            if held + n <= max_bytes // 2:
-                held += n
-                own.append(h)
-        own = own or [h for _, h, _ in texts.orderBy("n", "h").limit(1).collect()]
-        wanted += [(h, label) for h in own]
-    found = docs.select(digest.alias("h"), text.alias("t")).where(F.col("h").isin([h for h, _ in wanted]))
-    taken = {h: t.encode() for h, t in found.distinct().toLocalIterator()}
-    chosen = [(taken[h], label) for h, label in wanted]
-    parsed = [(terms_of(text), label) for text, label in chosen]
-    if len({label for _, label in parsed}) < 2:
+    single = marks.join(known, id_col).groupBy("h", "y").agg(F.min(id_col).alias("id"), F.min("n").alias("n"))
+    chosen = stored(spark, single.select("id", "y", "n"))
+    total, toxic, size = chosen.agg(F.count("*"), F.count_if(F.col("y") == 1), F.sum("n")).first()
+    if not 0 < toxic < total:
         return ConvClassifier.new(seed, silent=True)
-    kept = [row for i, row in enumerate(parsed) if i % 5]
-    model = _train(kept, seed, epochs)
-    held_out = [row for i, row in enumerate(parsed) if not i % 5] if len(parsed) >= 200 else kept
-    margins = np.array([model.margin(words) for words, _ in held_out])
-    labels = np.array([label for _, label in held_out])
-    languages = np.array([guess_language(set(words)) for words, _ in held_out])
-    model.thresholds = {-1: _threshold(margins, labels)}
-    for k in range(len(STOP_WORDS)):
-        own = languages == k
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= 20:
-            model.thresholds[k] = _threshold(margins[own], labels[own])
+    groups = -(-size // GROUP_BYTES) or 1
+    held_out = (F.pmod(F.xxhash64("h"), F.lit(5)) == 0) & F.lit(total >= LEAST_TEXTS)
+    texts = stored(
+        spark,
+        docs.select(F.col(id_col).alias("id"), digest.alias("h"), text.alias("text"))
+        .join(chosen.select("id", "y").distinct(), "id")
+        .select(F.pmod("h", F.lit(groups)).cast("int").alias("group"), "h", "y", held_out.alias("held_out"), "text")
+        .repartition(groups, "group")
+        .sortWithinPartitions("group", "h", "y"),
+    )
+    learning = texts.where(~F.col("held_out")).select("group", "y", "text")
+    weights = _weights(ConvClassifier.new(seed))
+    squares = np.full_like(weights, 1e-3)
+    share = min(max(toxic / total, 1e-3), 1 - 1e-3)
+    means = [F.avg(F.col(c)[i]) for c in ("w", "s") for i in range(DIMENSIONS)]
+    for turn in range(rounds):
+        learn = _learner(weights, squares, share, seed + turn, epochs)
+        learned = learning.mapInArrow(learn, "row int, w array<float>, s array<float>")
+        for row, *values in learned.groupBy("row").agg(*means).collect():
+            weights[row], squares[row] = values[:DIMENSIONS], values[DIMENSIONS:]
+    model = _model(weights)
+    model.thresholds = _thresholds(model, texts.where("held_out") if total >= LEAST_TEXTS else texts)
     return model
 
 

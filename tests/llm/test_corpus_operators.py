@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnel_kpi.llm import near_duplicates
+from funnel_kpi.llm import near_duplicates, toxicity
 from funnel_kpi.llm.decontamination import (
     BenchmarkIndex,
     drop_contaminated,
@@ -403,10 +403,20 @@ def test_toxicity_sample_passes_over_copies_and_too_long_texts(spark):
     def embedding(rows, **limits):
         return _learn(spark, rows, epochs=1, **limits).embedding
 
-    assert np.array_equal(embedding([*rows, *[short] * 90], max_rows=160), embedding([*rows, short], max_rows=160))
-    assert np.array_equal(embedding([*rows, long], max_bytes=40_000), embedding(rows, max_bytes=40_000))
+    assert np.array_equal(embedding([*rows, *[short] * 90]), embedding([*rows, short]))
+    assert not np.array_equal(embedding([*rows, long]), embedding(rows))  # long texts are learned from too
     only_long = [row for row in rows if not row[1]] + [long]
-    assert _learn(spark, only_long, max_bytes=40_000).score(b"vilest") >= 0.5
+    assert _learn(spark, only_long).score(b"vilest") >= 0.5
+
+
+def test_toxicity_learns_from_every_group_of_texts(spark, monkeypatch):
+    rng = random.Random(11)
+    insults = [f"{rng.randrange(16**9):09x}" for _ in range(6000)]  # made up; each stands in a single text
+    rows = [(" ".join(_words(rng, 8)), 0) for _ in insults] + [(f"{word} {word}", 1) for word in insults]
+    monkeypatch.setattr(toxicity, "GROUP_BYTES", 150_000)
+    before, after = toxicity.ConvClassifier.new(7).embedding, _learn(spark, rows, epochs=1).embedding
+    own = [toxicity.word_features(word.encode())[0] for word in insults]
+    assert (after[own] != before[own]).any(axis=1).mean() > 0.7
 
 
 def test_toxicity_on_held_out_rows(spark):
