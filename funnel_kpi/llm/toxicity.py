@@ -318,10 +318,11 @@ def train_toxicity(
         return ConvClassifier.new(seed, silent=True)
     groups = -(-size // GROUP_BYTES) or 1
     held_out = (F.pmod(F.xxhash64("h"), F.lit(5)) == 0) & F.lit(total >= LEAST_TEXTS)
+    narrow = stored(spark, chosen.select("id", "y").distinct())  # small, to spare whole texts a shuffle
     texts = stored(
         spark,
         docs.select(F.col(id_col).alias("id"), digest.alias("h"), text.alias("text"))
-        .join(chosen.select("id", "y").distinct(), "id")
+        .join(narrow, "id")
         .select(F.pmod("h", F.lit(groups)).cast("int").alias("group"), "h", "y", held_out.alias("held_out"), "text")
         .repartition(groups, "group")
         .sortWithinPartitions("group", "h", "y"),
