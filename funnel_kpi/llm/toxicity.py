@@ -12,7 +12,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnel_kpi.llm.text import STOP_WORDS, map_texts, terms_of
@@ -26,6 +26,9 @@ PREFIXES = (4, 5)
 WINDOW = 50_000
 KNOWN_WORDS = 600_000
 GROUP_BYTES = 16_000_000
+# Size of the bitmap of ids that tells which texts may be labelled: 8 MB at most.
+BITS_PER_ID = 8
+MOST_BITS = 1 << 26
 # Fewer texts than this are all learned from, and thresholds are set on the same texts.
 LEAST_TEXTS = 200
 # Log-odds are counted in steps of 1 / STEPS to set the thresholds.
@@ -285,6 +288,20 @@ def _thresholds(model: ConvClassifier, texts: DataFrame) -> dict[int, float]:
     }
 
 
+def _possibly_in(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    """The rows of ``docs(id, ...)`` whose id stands in ``ids(id)``, and about a tenth of the others.
+
+    A bitmap of the ids' hashes goes to every task, so that an exact match by id that follows need
+    not shuffle every text. Its size is bounded: with over 8 million ids more other rows pass.
+    """
+    bits = min(MOST_BITS, max(64, 1 << (BITS_PER_ID * n_ids - 1).bit_length()))
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bitmap = ids.groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    met = docs.where("id is not null").join(F.broadcast(bitmap), F.shiftright(place, 6) == F.col("_word"))
+    return met.where(F.getbit("_bits", place % 64) == 1).select(docs.columns)
+
+
 def train_toxicity(
     spark: SparkSession,
     docs: DataFrame,
@@ -298,7 +315,7 @@ def train_toxicity(
 ) -> ConvClassifier:
     """Train on all labelled whole texts, then calibrate per language.
 
-    Copies of a text with the same label count once. Texts are dealt by their hash into groups of
+    Copies of a text with the same label count once. Texts are dealt by their id into groups of
     about ``GROUP_BYTES``. In each of ``rounds`` every group goes on from the common weights for
     ``epochs`` passes, and the weights it changed are averaged with those of the other groups. A
     fifth of the texts is kept from training to set, per language guessed from the text, the
@@ -318,13 +335,20 @@ def train_toxicity(
         return ConvClassifier.new(seed, silent=True)
     groups = -(-size // GROUP_BYTES) or 1
     held_out = (F.pmod(F.xxhash64("h"), F.lit(5)) == 0) & F.lit(total >= LEAST_TEXTS)
-    narrow = stored(spark, chosen.select("id", "y").distinct())  # small, to spare whole texts a shuffle
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("group")
+    named = docs.select(F.col(id_col).alias("id"), digest.alias("h"), text.alias("text"))
+    # Labels and texts are dealt into the groups together: the only shuffle of the texts.
+    dealt = (
+        _possibly_in(named, chosen, total)
+        .select(group, "id", "h", "text")
+        .unionByName(chosen.select(group, "id", "y"), allowMissingColumns=True)
+        .repartition(groups, "group")
+    )
     texts = stored(
         spark,
-        docs.select(F.col(id_col).alias("id"), digest.alias("h"), text.alias("text"))
-        .join(narrow, "id")
-        .select(F.pmod("h", F.lit(groups)).cast("int").alias("group"), "h", "y", held_out.alias("held_out"), "text")
-        .repartition(groups, "group")
+        dealt.withColumn("labels", F.collect_set("y").over(Window.partitionBy("group", "id")))
+        .where("h is not null")
+        .select("group", "h", F.explode("labels").alias("y"), held_out.alias("held_out"), "text")
         .sortWithinPartitions("group", "h", "y"),
     )
     learning = texts.where(~F.col("held_out")).select("group", "y", "text")

@@ -419,6 +419,30 @@ def test_toxicity_learns_from_every_group_of_texts(spark, monkeypatch):
     assert (after[own] != before[own]).any(axis=1).mean() > 0.7
 
 
+def test_toxicity_shuffles_no_texts_without_a_label(spark, monkeypatch):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.where("doc_id % 20 = 0").select("doc_id", (F.col("doc_id") % 40 == 0).cast("int").alias("toxic"))
+    plans, stored = [], toxicity.stored
+
+    def planned(session, df):
+        if "text" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(session, df)
+
+    monkeypatch.setattr(toxicity, "stored", planned)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more ids than a broadcast takes
+    try:
+        train_toxicity(spark, docs, labels, rounds=1, epochs=1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+
+    ids = labels.select(F.col("doc_id").alias("id"))
+    passed = {r.id for r in toxicity._possibly_in(docs.select(F.col("doc_id").alias("id")), ids, 1000).collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 4500
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = []
