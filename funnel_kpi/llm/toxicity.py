@@ -213,9 +213,10 @@ def _descend(
     row_squares = all_squares[:BUCKETS, 0]
     offset_square = sums.offset
     rate = 0.05
+    distinct = [np.unique(text, return_inverse=True) for text in texts]
     for _ in range(epochs):
         for i in rng.permutation(len(texts)):
-            used, positions = np.unique(texts[i], return_inverse=True)
+            used, positions = distinct[i]
             x = model.embedding[features[used]].sum(1)[positions]
             top, at = model.pooled(x)
             p = 1 / (1 + np.exp(-np.clip(top @ model.output + model.offset, -30, 30)))
