op6_fingerprints: terms are sorted with a text's keys only

Symptom: Grouping each text's terms spilled 1,430 MB to disk on 0.51 GB of documents.
Evidence: Every term row held seven key columns twice, with a 64-character digest among them, and the whole text was hashed again for each term. One stage made all of the spill.
Fix: lexicon_fingerprints takes columns to carry along; they and the hash of the text go with one row of each text, and only the range, place and kind are sorted with every term.
Effect: at 0.6 GB of input CPU 1510 -> 1090 s, shuffle 0.88 -> 0.88 GB, spill 1.86 -> 1.40 GB, read 1.21 -> 1.21 GB, longest task 91 -> 56 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 12056 -> 7814 s, shuffle 8.21 -> 8.22 GB, spill 22.73 -> 11.71 GB, read 12.12 -> 12.12 GB, longest task 116 -> 64 s, peak JVM execution memory of a task 209 -> 209 MB; with hot keys, at 0.6 GB of input CPU 579 -> 469 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -5,6 +5,8 @@ Only DataFrame expressions are used, so all work runs inside Spark's own engine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,42 +59,45 @@ def build_lexicon(
 
 
 def lexicon_fingerprints(
-    texts: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "text"
+    texts: DataFrame, lexicon: DataFrame, keys: list[str], text_col: str = "text", carried: Sequence[str] = ()
 ) -> DataFrame:
-    """``keys`` and ``fingerprint``, one 32-bit hash per sub-lexicon, for every whole text.
+    """``keys``, ``carried`` and ``fingerprint``, one 32-bit hash per sub-lexicon, for every whole text.
 
     Each hash covers the sorted distinct terms that a text shares with a sub-lexicon; it is
     NULL where they share none. A text without a term in any of them is hashed as a whole, so equal
     texts always have equal fingerprints and unrelated ones differ. Missing texts count as
     empty. ``keys`` must tell texts apart; rows already partitioned by some of them stay put.
+
+    Every term of a text is sorted together with ``keys``, so these should be few and short. Other
+    columns belong in ``carried``: they go with one row of each text.
     """
-    words = texts.select(
-        *keys,
-        F.hash(F.coalesce(text_col, F.lit(""))).alias("_whole"),
-        F.explode(
-            F.array_union(F.coalesce(distinct_terms(text_col), F.array()), F.array(F.lit(_ALWAYS)))
-        ).alias("term"),
-    )
+    whole_text = F.struct(F.hash(F.coalesce(text_col, F.lit(""))).alias("_whole"), *carried)
+    words = texts.withColumn(
+        "_term",
+        F.explode(F.array_union(F.coalesce(distinct_terms(text_col), F.array()), F.array(F.lit(_ALWAYS)))),
+    ).select(*keys, F.when(F.col("_term") == _ALWAYS, whole_text).alias("_text"), F.col("_term").alias("term"))
     always = lexicon.sparkSession.range(1).select(F.lit(_ALWAYS).alias("term"), F.lit(0).cast("long").alias("subsets"))
     found = words.join(F.broadcast(lexicon.unionByName(always)), "term")
     grouped = found.groupBy(*keys).agg(
-        F.first("_whole").alias("_whole"),
+        F.first("_text", ignorenulls=True).alias("_text"),
         F.sort_array(F.collect_list(F.struct("term", "subsets"))).alias("_terms"),
     )
 
     # Few terms are in any sub-lexicon of a sparse level: each level's are picked out first.
     levels = grouped.select(
         *keys,
-        "_whole",
+        "_text",
         *[_kept_terms("_terms", ((1 << PER_LEVEL) - 1) << (v * PER_LEVEL)).alias(f"_{v}") for v in range(LEVELS)],
     )
 
     own = F.array(*[_kept_terms(f"_{k // PER_LEVEL}", 1 << k) for k in range(SUBSETS)])
     hashes = F.transform(own, lambda terms: F.when(F.size(terms) > 0, F.hash(terms["term"])))
-    whole = F.array_repeat("_whole", SUBSETS)
+    whole = F.array_repeat(F.col("_text")["_whole"], SUBSETS)
     held = F.exists("_hashes", lambda h: h.isNotNull())
-    return levels.select(*keys, "_whole", hashes.alias("_hashes")).select(
-        *keys, F.when(held, F.col("_hashes")).otherwise(whole).alias("fingerprint")
+    return levels.select(*keys, "_text", hashes.alias("_hashes")).select(
+        *keys,
+        *[F.col("_text")[c].alias(c) for c in carried],
+        F.when(held, F.col("_hashes")).otherwise(whole).alias("fingerprint"),
     )
 
 

@@ -5,6 +5,7 @@ All texts, pages and labels in this file are made up for the tests.
 
 import os
 import random
+import re
 import time
 from collections import Counter
 from itertools import combinations
@@ -306,6 +307,16 @@ def test_fingerprints_of_equal_edited_and_other_texts(spark):
     assert lexicon_fingerprints(docs.limit(0), lexicon, ["doc_id"]).count() == 0
 
 
+def test_fingerprints_carry_columns_without_sorting_terms_by_them(spark):
+    rows = [(0, "a b c", "x"), (None, "b c d", None), (2, None, "z"), (3, "", "x"), (4, "a b c", None)]
+    docs = documents(spark, rows)
+    lexicon = build_lexicon(docs, least_share=0, most_share=1)
+    carried = lexicon_fingerprints(docs, lexicon, ["doc_id"], carried=["source"])
+    found = sorted(map(str, carried.collect()))
+    assert len(found) == 5 and found == sorted(map(str, lexicon_fingerprints(docs, lexicon, ["doc_id", "source"]).collect()))
+    assert re.search(r"Aggregate \[doc_id#\d+L\], ", carried._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_likeness_follows_the_share_of_common_terms(spark):
     rng = random.Random(14)
     rows, shares = [], []
