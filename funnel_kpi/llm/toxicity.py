@@ -290,17 +290,22 @@ def _thresholds(model: ConvClassifier, texts: DataFrame) -> dict[int, float]:
 
 
 def _possibly_in(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
-    """The rows of ``docs(id, ...)`` whose id stands in ``ids(id)``, and about a tenth of the others.
+    """The rows of ``docs(id, ...)`` whose id stands in ``ids(id)``, and a few in a hundred of the others.
 
     A bitmap of the ids' hashes goes to every task, so that an exact match by id that follows need
-    not shuffle every text. Its size is bounded: with over 8 million ids more other rows pass.
+    not shuffle every text. An id sets three bits of one word, and only one bit where the bounded
+    bitmap has too little room for more. With over 8 million ids more other rows pass.
     """
     bits = min(MOST_BITS, max(64, 1 << (BITS_PER_ID * n_ids - 1).bit_length()))
-    place = F.pmod(F.xxhash64("id"), F.lit(bits))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    bitmap = ids.groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    met = docs.where("id is not null").join(F.broadcast(bitmap), F.shiftright(place, 6) == F.col("_word"))
-    return met.where(F.getbit("_bits", place % 64) == 1).select(docs.columns)
+    hashed = F.xxhash64("id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(bits // 64))
+    places = [F.pmod(F.shiftright(hashed, k), F.lit(64)).cast("int") for k in (0, 40, 50)]
+    marks = F.lit(0).cast("long")
+    for place in places if bits >= 4 * n_ids else places[:1]:
+        marks = marks.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_bits"))
+    met = docs.where("id is not null").join(F.broadcast(bitmap), word == F.col("_word"))
+    return met.where(F.col("_bits").bitwiseAND(marks) == marks).select(docs.columns)
 
 
 def train_toxicity(

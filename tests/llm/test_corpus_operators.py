@@ -450,8 +450,10 @@ def test_toxicity_shuffles_no_texts_without_a_label(spark, monkeypatch):
     assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
 
     ids = labels.select(F.col("doc_id").alias("id"))
-    passed = {r.id for r in toxicity._possibly_in(docs.select(F.col("doc_id").alias("id")), ids, 1000).collect()}
-    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 4500
+    for most_bits, most_passed in ((toxicity.MOST_BITS, 2000), (2048, 10_000)):
+        monkeypatch.setattr(toxicity, "MOST_BITS", most_bits)
+        passed = {r.id for r in toxicity._possibly_in(docs.select(F.col("doc_id").alias("id")), ids, 1000).collect()}
+        assert passed >= set(range(0, 20_000, 20)) and len(passed) < most_passed
 
 
 def test_toxicity_on_held_out_rows(spark):
